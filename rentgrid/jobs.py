@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentgrid.plans import gold, reports, silver
+from rentgrid.plans import activity, diagnostics, gold, market, reports, silver
 from rentgrid.sources.store import TableStore
 from rentgrid.sources.tables import load_raw_inputs
 
@@ -88,3 +88,143 @@ def rent_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of single-listing hosts whose yearly revenue covers the area's yearly rent."""
     enriched, summary = _enriched_and_summary(spark, base_dir)
     return reports.rent_coverage(enriched, summary)
+
+
+# Lookup and data-quality diagnostics.
+
+def suburb_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Suburbs written several ways in the raw listings."""
+    return diagnostics.suburb_spelling_variants(load_raw_inputs(spark, base_dir).listings)
+
+
+def unmapped_suburbs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw suburb values that no lookup row matches."""
+    raw = load_raw_inputs(spark, base_dir)
+    return diagnostics.unmapped_suburbs(raw.listings, raw.suburb_lgas)
+
+
+def ambiguous_suburb_mappings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Suburb keys that match several mapping rows."""
+    raw = load_raw_inputs(spark, base_dir)
+    return diagnostics.ambiguous_suburb_mappings(silver.build_suburb_lga_mapping(raw.suburb_lgas, raw.lga_codes))
+
+
+def census_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Area codes missing from a census table or from the code list."""
+    raw = load_raw_inputs(spark, base_dir)
+    return diagnostics.census_coverage_gaps(raw.census_g01, raw.census_g02, raw.lga_codes)
+
+
+def duplicate_scrape_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw listing rows loaded more than once."""
+    return diagnostics.duplicate_scrape_rows(load_raw_inputs(spark, base_dir).listings)
+
+
+def listing_quality_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rule violation counts over raw listings; violating rows go to ``quarantine_listings``."""
+    raw = load_raw_inputs(spark, base_dir)
+    _store(spark).replace("quarantine_listings", diagnostics.listing_quality_violations(raw.listings, raw.suburb_lgas))
+    return diagnostics.listing_quality_checks(raw.listings, raw.suburb_lgas)
+
+
+def bronze_row_count_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row count of each bronze input; fails when any is empty or missing."""
+    return diagnostics.require_all_ok(diagnostics.bronze_row_count_audit(spark, base_dir))
+
+
+# Market analytics.
+
+def lga_price_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month-over-month change of each area's mean price."""
+    _, summary = _enriched_and_summary(spark, base_dir)
+    return market.lga_price_trend(summary)
+
+
+def price_outliers_by_lga_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows priced outside their area-month's interquartile fences."""
+    enriched, _ = _enriched_and_summary(spark, base_dir)
+    return market.price_outliers_by_lga_month(enriched)
+
+
+def room_type_mix_by_lga(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each room type per area."""
+    enriched, _ = _enriched_and_summary(spark, base_dir)
+    return market.room_type_mix_by_lga(enriched)
+
+
+def review_score_profile_by_lga(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean review sub-scores and unrated share per area."""
+    enriched, _ = _enriched_and_summary(spark, base_dir)
+    return market.review_score_profile_by_lga(enriched)
+
+
+def property_type_price_deciles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact price percentiles per property type."""
+    return market.property_type_price_deciles(silver.clean_listings(load_raw_inputs(spark, base_dir).listings))
+
+
+def lga_demographic_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Census profile per area code."""
+    raw = load_raw_inputs(spark, base_dir)
+    return market.lga_demographic_profile(silver.merge_census(raw.census_g01, raw.census_g02), raw.lga_codes)
+
+
+def rent_break_even_nights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fully booked nights a year needed to earn the area's yearly rent."""
+    _, summary = _enriched_and_summary(spark, base_dir)
+    return market.rent_break_even_nights(summary)
+
+
+def occupancy_revenue_by_lga_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Booked nights, occupancy and revenue estimates per area and month."""
+    enriched, _ = _enriched_and_summary(spark, base_dir)
+    return market.occupancy_revenue_by_lga_month(enriched)
+
+
+def lga_listing_density(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active listings per thousand residents per area and month."""
+    enriched, _ = _enriched_and_summary(spark, base_dir)
+    return market.lga_listing_density(enriched)
+
+
+# Listing and host activity.
+
+def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    return silver.clean_listings(load_raw_inputs(spark, base_dir).listings)
+
+
+def listing_month_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly listing facts, stored as ``gold_listing_month_fact``."""
+    return _store(spark).replace("gold_listing_month_fact", activity.listing_month_fact(_clean(spark, base_dir)))
+
+
+def latest_listing_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each listing's latest scrape and scrape count."""
+    return activity.latest_listing_state(_clean(spark, base_dir))
+
+
+def listing_lifespan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and last month, active and gap months per listing."""
+    return activity.listing_lifespan(_clean(spark, base_dir))
+
+
+def listing_churn_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active, new, returning and departed listings per month."""
+    return activity.listing_churn_by_month(_clean(spark, base_dir))
+
+
+def host_growth_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active, new and multi-listing hosts per month."""
+    return activity.host_growth_by_month(_clean(spark, base_dir))
+
+
+def host_portfolio_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile of every host's portfolio."""
+    enriched, _ = _enriched_and_summary(spark, base_dir)
+    return activity.host_portfolio_summary(enriched)
+
+
+def top_hosts_per_lga(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five hosts with most listings in each area."""
+    enriched, _ = _enriched_and_summary(spark, base_dir)
+    return activity.top_hosts_per_lga(enriched)

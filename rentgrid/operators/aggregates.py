@@ -18,13 +18,14 @@ _POS = DecimalType(38, 10)
 
 
 def quantile_columns(counts: DataFrame, keys: Sequence[str], value: str, weight: str,
-                     percentiles: Mapping[str, float]) -> tuple[DataFrame, list[Column]]:
+                     percentiles: Mapping[str, float], as_double: bool = True) -> tuple[DataFrame, list[Column]]:
     """Annotate value counts with running ranks and return the aggregate expressions.
 
     ``counts`` holds one row per group and distinct non-null ``value`` with its row count in
     ``weight``. The returned expressions, evaluated in ``groupBy(*keys).agg(...)`` on the
     annotated frame, give each percentile ``p`` interpolated linearly at position
-    ``p × (n − 1)`` of the ascending values (counted from 0), as doubles.
+    ``p × (n − 1)`` of the ascending values (counted from 0): exact decimals for decimal
+    values, cast to doubles unless ``as_double`` is false.
     """
     whole = Window.partitionBy(*keys)
     running = whole.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -44,20 +45,22 @@ def quantile_columns(counts: DataFrame, keys: Sequence[str], value: str, weight:
 
         lo_val, hi_val = at(lo_idx), at(hi_idx)
         frac_val = F.max(frac)
-        exprs.append((lo_val + (hi_val - lo_val) * frac_val).cast("double").alias(name))
+        result = lo_val + (hi_val - lo_val) * frac_val
+        exprs.append((result.cast("double") if as_double else result).alias(name))
     return ranked, exprs
 
 
 def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str,
-                      percentiles: Mapping[str, float]) -> DataFrame:
+                      percentiles: Mapping[str, float], as_double: bool = True) -> DataFrame:
     """Exact, linearly interpolated percentiles of ``value`` per group (nulls ignored).
 
     Groups with NULL keys are groups of their own. Groups whose values are all NULL are absent.
+    The result also carries ``n_values``, the number of non-null values of each group.
     """
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_q_rows")))
-    ranked, exprs = quantile_columns(counts, keys, value, "_q_rows", percentiles)
-    return ranked.groupBy(*keys).agg(*exprs)
+    ranked, exprs = quantile_columns(counts, keys, value, "_q_rows", percentiles, as_double)
+    return ranked.groupBy(*keys).agg(*exprs, F.sum("_q_rows").alias("n_values"))
 
 
 def pearson(y, x) -> Column:
