@@ -8,9 +8,13 @@ that the caller collects, writes or shows.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rentgrid.plans import activity, diagnostics, gold, market, reports, silver
+from rentgrid.plans import activity, diagnostics, gold, history, market, reports, silver
 from rentgrid.sources.store import TableStore
 from rentgrid.sources.tables import load_raw_inputs
 
@@ -228,3 +232,79 @@ def top_hosts_per_lga(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five hosts with most listings in each area."""
     enriched, _ = _enriched_and_summary(spark, base_dir)
     return activity.top_hosts_per_lga(enriched)
+
+
+# History (type-2) tables.
+
+def _mapping(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = load_raw_inputs(spark, base_dir)
+    return silver.build_suburb_lga_mapping(raw.suburb_lgas, raw.lga_codes)
+
+
+def _dimension_rows(spark: SparkSession, base_dir: str, dimension: str) -> DataFrame:
+    clean = _clean(spark, base_dir)
+    if dimension == "host":
+        return history.host_rows(clean)
+    if dimension == "property":
+        return history.property_rows(clean)
+    return history.suburb_rows(clean, _mapping(spark, base_dir))
+
+
+def _listing_history(spark: SparkSession, base_dir: str, dimension: str) -> DataFrame:
+    table = history.history_table(spark, f"history_{dimension}", history.DIMENSIONS[dimension], base_dir)
+    return table.apply(_dimension_rows(spark, base_dir, dimension), persist_each=False)
+
+
+def host_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Host history: a version whenever the name or superhost flag changes between months."""
+    return _listing_history(spark, base_dir, "host")
+
+
+def property_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Property combination history: a version per month in which the combination occurs."""
+    return _listing_history(spark, base_dir, "property")
+
+
+def suburb_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Suburb spelling history with the area it maps to, a version per month it occurs."""
+    return _listing_history(spark, base_dir, "suburb")
+
+
+def lga_history(spark: SparkSession, base_dir: str, run_dates: Sequence[dt.date] | None = None) -> DataFrame:
+    """Census history per area code, one version per code and distinct run date (default today)."""
+    raw = load_raw_inputs(spark, base_dir)
+    census = silver.merge_census(raw.census_g01, raw.census_g02)
+    dates = sorted(set(run_dates or [dt.date.today()]))
+    rows = None
+    for d in dates:
+        run = history.lga_rows(census, d).withColumn("batch", F.lit(d))
+        rows = run if rows is None else rows.unionByName(run)
+    table = history.history_table(spark, "history_lga", history.LGA, base_dir)
+    return table.apply(rows, batches=[str(d) for d in dates], persist_each=False)
+
+
+def snapshot_replay_all_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replay host, property and suburb history month by month, storing each month's result,
+    and report versions opened, open and total after every month."""
+    reports_by_dim = []
+    for dimension, dim in history.DIMENSIONS.items():
+        rows = _dimension_rows(spark, base_dir, dimension)
+        table = history.history_table(spark, f"replay_{dimension}", dim, base_dir)
+        final = table.apply(rows, persist_each=True)
+        months = rows.select(F.col("batch").alias("month")).distinct()
+        reports_by_dim.append(history.replay_counts(final, dimension, months))
+    out = reports_by_dim[0]
+    for more in reports_by_dim[1:]:
+        out = out.unionByName(more)
+    return out
+
+
+def superhost_transitions_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hosts gaining or losing superhost status, or renamed, per month."""
+    return history.transitions_by_month(host_history(spark, base_dir))
+
+
+def host_state_as_of(spark: SparkSession, base_dir: str,
+                     as_of: dt.datetime = dt.datetime(2020, 12, 31)) -> DataFrame:
+    """Each host's recorded name and superhost flag at a moment."""
+    return history.state_as_of(host_history(spark, base_dir), as_of)
