@@ -14,9 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentgrid.plans import activity, diagnostics, gold, history, market, reports, silver
+from rentgrid.plans import activity, diagnostics, gold, history, ingest, market, reports, silver
 from rentgrid.sources.store import TableStore
-from rentgrid.sources.tables import load_raw_inputs
+from rentgrid.sources.tables import load_raw_inputs, read_table
 
 
 def _store(spark: SparkSession) -> TableStore:
@@ -308,3 +308,65 @@ def host_state_as_of(spark: SparkSession, base_dir: str,
                      as_of: dt.datetime = dt.datetime(2020, 12, 31)) -> DataFrame:
     """Each host's recorded name and superhost flag at a moment."""
     return history.state_as_of(host_history(spark, base_dir), as_of)
+
+
+# Landing area and bronze loads.
+
+def _landing(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "landing_files")
+
+
+def landing_object_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every uploaded object with its CSV shape and health."""
+    return ingest.landing_object_inventory(_landing(spark, base_dir))
+
+
+def csv_header_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every header field of every loadable upload, normalised."""
+    return ingest.csv_header_catalog(_landing(spark, base_dir))
+
+
+def listing_header_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Column-set changes between consecutive listing files."""
+    return ingest.listing_header_drift(_landing(spark, base_dir))
+
+
+def infer_csv_column_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inferred type, missing and altered cells per listing file column."""
+    return ingest.infer_csv_column_types(_landing(spark, base_dir))
+
+
+def bronze_load_prefix(spark: SparkSession, base_dir: str, prefix: str = ingest.L.LISTING_PREFIX) -> DataFrame:
+    """Append listing files into one bronze table, rebuilding on column-set changes.
+
+    The table is stored as ``bronze_listings_prefix``; a rerun appends the same rows again.
+    """
+    store = _store(spark)
+    name = f"bronze_listings_prefix_{history.source_id(base_dir)}"
+    existing = store.read(name) if store.exists(name) else None
+    report, table = ingest.bronze_load_prefix(_landing(spark, base_dir), prefix,
+                                              existing.columns if existing is not None else None)
+    report = report.cache()
+    rebuilt = report.where(F.col("status") == "rebuilt").limit(1).count() > 0
+    if existing is not None and not rebuilt:
+        table = existing.unionByName(table, allowMissingColumns=True)
+    store.replace(name, table)
+    return report
+
+
+def bronze_load_fixed_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load five named objects verbatim into bronze tables ``bronze_<table>``; report each."""
+    report, tables = ingest.bronze_load_fixed_files(_landing(spark, base_dir))
+    store = _store(spark)
+    for table, df in tables.items():
+        store.replace(f"bronze_{table}", df)
+    return report
+
+
+def quarantine_landing_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failing cells of current listing uploads (stored as ``quarantine_landing``); passing
+    records are typed and stored as ``silver_landing_listings``."""
+    records = ingest.listing_upload_records(_landing(spark, base_dir))
+    store = _store(spark)
+    store.replace("silver_landing_listings", ingest.passing_records(records))
+    return store.replace("quarantine_landing", ingest.record_failures(records))

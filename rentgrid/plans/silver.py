@@ -6,6 +6,8 @@ Each function is a pure DataFrame transformation; storing the result is left to
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,13 +33,14 @@ G02_MEASURES = [
 ]
 
 
-def type_listings(raw: DataFrame) -> DataFrame:
-    """Rename and type the 20 raw listing columns (no row filter).
+def type_listings(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Rename and type the 20 raw listing columns (no row filter), after the ``keep`` columns.
 
     Blank cells of typed columns become NULL; any other text that is not a number or a
     year-month-day date fails the job, because ANSI casts are on.
     """
     return raw.select(
+        *keep,
         to_bigint("listing_id").alias("listing_id"),
         to_bigint("host_id").alias("host_id"),
         F.col("host_name"),
