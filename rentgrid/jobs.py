@@ -370,3 +370,41 @@ def quarantine_landing_records(spark: SparkSession, base_dir: str) -> DataFrame:
     store = _store(spark)
     store.replace("silver_landing_listings", ingest.passing_records(records))
     return store.replace("quarantine_landing", ingest.record_failures(records))
+
+
+# Streams.
+
+def incremental_landing_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listing uploads streamed in once each, a re-upload replacing the earlier records."""
+    from rentgrid.streaming import landing as stream_landing
+    return stream_landing.incremental_landing_ingest(spark, base_dir)
+
+
+def stream_late_file_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Late and out-of-order listing uploads, flagged as they arrive."""
+    from rentgrid.streaming import landing as stream_landing
+    return stream_landing.stream_late_file_report(spark, base_dir)
+
+
+def stream_landing_quality_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running per-month upload, record and quarantined-cell counts."""
+    from rentgrid.streaming import landing as stream_landing
+    return stream_landing.stream_landing_quality_counts(spark, base_dir)
+
+
+def stream_dedup_scrapes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct raw listing row passed on once."""
+    from rentgrid.streaming import listings as stream_listings
+    return stream_listings.stream_dedup_scrapes(spark, base_dir)
+
+
+def stream_host_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Host history maintained from the streamed scrapes."""
+    from rentgrid.streaming import listings as stream_listings
+    return stream_listings.stream_host_history(spark, base_dir)
+
+
+def stream_lga_month_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Area-by-month summary maintained from the streamed scrapes."""
+    from rentgrid.streaming import listings as stream_listings
+    return stream_listings.stream_lga_month_summary(spark, base_dir)

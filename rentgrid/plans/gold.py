@@ -75,18 +75,11 @@ def enriched_from_raw(raw: RawInputs) -> DataFrame:
                            merge_census(raw.census_g01, raw.census_g02))
 
 
-def lga_month_summary_exact(enriched: DataFrame) -> DataFrame:
-    """Area-by-month summary with its means as exact decimals (see ``lga_month_summary``).
-
-    One pass over the facts: rows are first combined per (area, month, price), which keeps
-    every later step proportional to distinct prices rather than rows even when one group
-    holds a large share of the data. A running count over each group's ordered prices then
-    gives the exact interpolated median, and the final aggregation reuses that partitioning.
-    """
+def summary_parts(enriched: DataFrame) -> DataFrame:
+    """Partial sums per (area code, area name, month, price), from which the summary is built."""
     rows = enriched.where(F.col("price") > 0).withColumn("month", month_start("scraped_date"))
-    one = F.lit(1)
-    parts = rows.groupBy(*SUMMARY_KEYS, "price").agg(
-        F.count(one).alias("_rows"),
+    return rows.groupBy(*SUMMARY_KEYS, "price").agg(
+        F.count(F.lit(1)).alias("_rows"),
         F.sum("review_rating").alias("_rating_sum"), F.count("review_rating").alias("_rating_n"),
         F.sum(F.when(F.col("host_is_superhost") == "t", 1).otherwise(0)).alias("_super_n"),
         F.sum("num_reviews").alias("_reviews_sum"),
@@ -95,6 +88,10 @@ def lga_month_summary_exact(enriched: DataFrame) -> DataFrame:
         F.sum("median_rent").alias("_rent_sum"), F.count("median_rent").alias("_rent_n"),
         F.sum("avg_household_size").alias("_hh_sum"), F.count("avg_household_size").alias("_hh_n"),
     )
+
+
+def summary_from_parts(parts: DataFrame) -> DataFrame:
+    """The exact summary of the groups present in ``parts`` (see ``summary_parts``)."""
     ranked, (median,) = quantile_columns(parts, SUMMARY_KEYS, "price", "_rows", {"median_price": 0.5})
     total = F.sum("_rows")
     summary = ranked.groupBy(*SUMMARY_KEYS).agg(
@@ -114,6 +111,17 @@ def lga_month_summary_exact(enriched: DataFrame) -> DataFrame:
     return summary.select(*SUMMARY_COLUMNS)
 
 
+def lga_month_summary_exact(enriched: DataFrame) -> DataFrame:
+    """Area-by-month summary with its means as exact decimals (see ``lga_month_summary``).
+
+    One pass over the facts: rows are first combined per (area, month, price), which keeps
+    every later step proportional to distinct prices rather than rows even when one group
+    holds a large share of the data. A running count over each group's ordered prices then
+    gives the exact interpolated median, and the final aggregation reuses that partitioning.
+    """
+    return summary_from_parts(summary_parts(enriched))
+
+
 def publish_summary(exact: DataFrame) -> DataFrame:
     """Cast the exact summary's means to doubles, the published form."""
     return exact.select(*[F.col(c).cast("double").alias(c) if c in SUMMARY_MEANS else F.col(c)

@@ -232,8 +232,8 @@ DECIMAL_FIELDS = ["price", "review_scores_rating", "review_scores_accuracy", "re
                   "review_scores_checkin", "review_scores_communication", "review_scores_value"]
 
 
-def record_failures(records: DataFrame) -> DataFrame:
-    """One row per record and failing column: the cell text and the reason."""
+def record_failures(records: DataFrame, keys: tuple[str, ...] = ("object_name", "record_no")) -> DataFrame:
+    """One row per record (identified by ``keys``) and failing column: the cell text and reason."""
     checks = []
     for c in ["listing_id", "host_id"]:
         checks.append((c, F.when(F.col(c) == "", "missing_required").when(~_digits(c), "not_integer")))
@@ -246,8 +246,8 @@ def record_failures(records: DataFrame) -> DataFrame:
         F.when(F.col(c).isNotNull() & reason.isNotNull(),
                F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), reason.alias("reason")))
         for c, reason in checks]))
-    return (records.select("object_name", "record_no", F.explode(failures).alias("_f"))
-            .select("object_name", "record_no", "_f.column_name", "_f.value", "_f.reason"))
+    return (records.select(*keys, F.explode(failures).alias("_f"))
+            .select(*keys, "_f.column_name", "_f.value", "_f.reason"))
 
 
 def passing_records(records: DataFrame) -> DataFrame:
