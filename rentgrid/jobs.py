@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentgrid.plans import activity, diagnostics, gold, history, ingest, market, reports, silver
+from rentgrid.plans import activity, approx, diagnostics, gold, history, ingest, market, reports, silver
 from rentgrid.sources.store import TableStore
 from rentgrid.sources.tables import load_raw_inputs, read_table
 
@@ -408,3 +408,33 @@ def stream_lga_month_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Area-by-month summary maintained from the streamed scrapes."""
     from rentgrid.streaming import listings as stream_listings
     return stream_listings.stream_lga_month_summary(spark, base_dir)
+
+
+# Estimates.
+
+def approx_distinct_hosts_by_lga_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct hosts per area and month."""
+    enriched, _ = _enriched_and_summary(spark, base_dir)
+    return approx.approx_distinct_hosts_by_lga_month(enriched)
+
+
+def approx_median_price_by_lga_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated median price per area and month."""
+    enriched, _ = _enriched_and_summary(spark, base_dir)
+    return approx.approx_median_price_by_lga_month(enriched)
+
+
+def approx_price_percentiles_by_room_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated price quartiles per area and room type."""
+    enriched, _ = _enriched_and_summary(spark, base_dir)
+    return approx.approx_price_percentiles_by_room_type(enriched)
+
+
+def heavy_hitter_hosts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hosts holding at least one percent of all raw listing rows."""
+    return approx.heavy_hitter_hosts(load_raw_inputs(spark, base_dir).listings)
+
+
+def sampled_listing_rows(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A reproducible uniform sample of raw listing rows."""
+    return approx.sampled_listing_rows(load_raw_inputs(spark, base_dir).listings, fraction, seed)
