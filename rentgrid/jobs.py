@@ -14,7 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentgrid.plans import activity, approx, diagnostics, gold, history, ingest, market, reports, silver
+from rentgrid.plans import activity, approx, diagnostics, gold, history, ingest, market, pipeline, reports, silver, upserts
+from rentgrid.session import fresh_folder, job_folder
+from rentgrid.sources import sinks
 from rentgrid.sources.store import TableStore
 from rentgrid.sources.tables import load_raw_inputs, read_table
 
@@ -438,3 +440,55 @@ def heavy_hitter_hosts(spark: SparkSession, base_dir: str) -> DataFrame:
 def sampled_listing_rows(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible uniform sample of raw listing rows."""
     return approx.sampled_listing_rows(load_raw_inputs(spark, base_dir).listings, fraction, seed)
+
+
+# Sinks, incremental maintenance and the whole run.
+
+def export_gold_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enriched listings and the area-month summary as headed CSV folders in a new export folder."""
+    enriched = gold.enriched_from_raw(load_raw_inputs(spark, base_dir))
+    tables = {"enriched_listings": enriched, "lga_month_summary": gold.lga_month_summary(enriched)}
+    return sinks.export_csv(spark, tables, fresh_folder(spark, "exports"))
+
+
+def write_listings_by_month(spark: SparkSession, base_dir: str, months=None) -> DataFrame:
+    """Enriched listings stored partitioned by scrape month; rows per stored month."""
+    path = job_folder(spark, "tables", f"listings_by_month_{history.source_id(base_dir)}")
+    sinks.write_by_month(gold.enriched_from_raw(load_raw_inputs(spark, base_dir)), path, months)
+    return sinks.partition_counts(spark, path)
+
+
+def _monthly_batches(spark: SparkSession, base_dir: str) -> tuple[list, DataFrame]:
+    raw = load_raw_inputs(spark, base_dir)
+    month = F.trunc(silver.parse_ymd("scraped_date"), "month")
+    listed = raw.listings.withColumn("_batch", month)
+    months = [r[0] for r in listed.select("_batch").distinct().orderBy(F.col("_batch").asc_nulls_last()).collect()]
+    return months, listed
+
+
+def _merge_all_months(spark: SparkSession, base_dir: str) -> upserts.MonthlyGold:
+    raw = load_raw_inputs(spark, base_dir)
+    mapping = silver.build_suburb_lga_mapping(raw.suburb_lgas, raw.lga_codes)
+    census = silver.merge_census(raw.census_g01, raw.census_g02)
+    store = upserts.MonthlyGold(spark, job_folder(spark, "tables", f"gold_monthly_{history.source_id(base_dir)}"))
+    months, listed = _monthly_batches(spark, base_dir)
+    for m in months:
+        batch = listed.where(F.col("_batch").eqNullSafe(F.lit(m))).drop("_batch")
+        store.merge(gold.enrich_listings(silver.clean_listings(batch), mapping, census))
+    return store
+
+
+def enriched_listings_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gold listing rows maintained by merging one month of raw scrapes at a time."""
+    return _merge_all_months(spark, base_dir).enriched()
+
+
+def lga_summary_incremental_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Area-month summary maintained by recomputing only the months each merge touches."""
+    return _merge_all_months(spark, base_dir).summary()
+
+
+def full_elt_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the whole job in order and report rows stored per step."""
+    store = TableStore(spark, job_folder(spark, "runs", history.source_id(base_dir)))
+    return pipeline.run_all(spark, base_dir, store)

@@ -13,6 +13,7 @@ from rentgrid.functions import fold_key, parse_ymd, strip_code_prefix, title_cas
 from rentgrid.operators.joins import checked_broadcast
 from rentgrid.plans.silver import SUBURB_LGA_MAPPING_SQL, title_case_sql
 from rentgrid.sources.tables import LISTING_COLUMNS, RAW_TABLES, table_path
+from rentgrid.streaming.runner import path_exists
 
 # A decimal number as the listing export writes it: optional minus, digits, optional fraction.
 NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
@@ -183,12 +184,8 @@ def bronze_row_count_audit(spark: SparkSession, base_dir: str, tables=RAW_TABLES
     """
     rows = []
     for name in tables:
-        try:
-            n = spark.read.parquet(table_path(base_dir, name)).count()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            n = None
+        path = table_path(base_dir, name)
+        n = spark.read.parquet(path).count() if path_exists(spark, path) else None
         status = "missing" if n is None else ("ok" if n > 0 else "empty")
         rows.append((name, n, status))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, status string")

@@ -12,6 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentgrid.functions import parse_ymd, title_case, to_bigint, to_decimal, to_int
+
+__all__ = [
+    "CLEAN_LISTING_COLUMNS", "build_suburb_lga_mapping", "clean_listings", "merge_census", "parse_ymd",
+    "type_listings",
+]
 from rentgrid.operators.joins import checked_broadcast
 
 # Silver listing columns, in order.

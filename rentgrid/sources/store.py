@@ -40,12 +40,11 @@ class TableStore:
     def manifest(self, name: str) -> DataFrame | None:
         """Committed versions of ``name`` (one row each), or None before the first write."""
         path = self._manifest_dir(name)
-        try:
-            return self.spark.read.schema(_MANIFEST_SCHEMA).json(path)
-        except Exception as exc:  # a missing folder is reported as an analysis error
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        if not hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+            return None
+        return self.spark.read.schema(_MANIFEST_SCHEMA).json(path)
 
     def latest(self, name: str) -> tuple[int, str, str | None] | None:
         """(version, path, tag) of the newest committed version, or None."""

@@ -15,16 +15,21 @@ from pyspark.sql import functions as F
 
 from rentgrid.sources.tables import table_path
 
-# Streaming state (seen rows, running aggregates) is kept in RocksDB so that it spills to local
-# disk and checkpoints incrementally instead of living on the executor heap.
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _is_directory(spark: SparkSession, path: str) -> bool:
+def _status(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+    return fs.getFileStatus(hpath) if fs.exists(hpath) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (Hadoop-compatible) file system."""
+    return _status(spark, path) is not None
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    status = _status(spark, path)
+    return status is not None and status.isDirectory()
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -57,12 +62,9 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
 
 def read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """The Parquet table at ``path``, or an empty frame shaped like ``like`` before the first write."""
-    try:
-        return spark.read.schema(like.schema).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return like.limit(0)
-        raise
+    if not path_exists(spark, path):
+        return like.limit(0)
+    return spark.read.schema(like.schema).parquet(path)
 
 
 def bucket_of(cols: list[str], buckets: int) -> F.Column:
