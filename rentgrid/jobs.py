@@ -492,3 +492,38 @@ def full_elt_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the whole job in order and report rows stored per step."""
     store = TableStore(spark, job_folder(spark, "runs", history.source_id(base_dir)))
     return pipeline.run_all(spark, base_dir, store)
+
+
+# Models.
+
+def price_prediction_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted nightly price of every test-period row; the model (with its training cutoff)
+    and the model and baseline errors are stored."""
+    from rentgrid.plans import models
+    enriched = gold.enriched_from_raw(load_raw_inputs(spark, base_dir))
+    model, data = models.train_price_model(enriched)
+    cutoff = models.PRICE_CUTOFF.isoformat()
+    model.write().overwrite().save(job_folder(spark, "models", f"price_{history.source_id(base_dir)}_before_{cutoff}"))
+    predictions = _store(spark).replace(f"price_predictions_{history.source_id(base_dir)}",
+                                        models.price_predictions(model, data))
+    _store(spark).replace("price_model_report", models.price_errors(predictions).withColumn("cutoff", F.lit(cutoff)))
+    return predictions.select("listing_id", "scraped_date", "price", "predicted_price")
+
+
+def superhost_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Superhost scores of test-period host-months; the model and its test AUC are stored."""
+    from rentgrid.plans import models
+    units = models.superhost_units(_clean(spark, base_dir)).checkpoint()
+    model = models.train_superhost_model(units)
+    model.write().overwrite().save(job_folder(spark, "models", f"superhost_{history.source_id(base_dir)}"))
+    scores = _store(spark).replace(f"superhost_scores_{history.source_id(base_dir)}", models.superhost_scores(model, units))
+    auc = models.superhost_auc(scores)
+    _store(spark).replace("superhost_model_report", spark.createDataFrame([(auc,)], "test_auc double"))
+    return scores
+
+
+def lga_market_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Areas grouped into market segments by price, occupancy, size and census profile."""
+    from rentgrid.plans import models
+    enriched, summary = _enriched_and_summary(spark, base_dir)
+    return models.lga_market_segments(summary, enriched)
