@@ -527,3 +527,10 @@ def lga_market_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     from rentgrid.plans import models
     enriched, summary = _enriched_and_summary(spark, base_dir)
     return models.lga_market_segments(summary, enriched)
+
+
+def suburb_name_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Closest known suburb name (edit distance up to 2) for each unmapped raw suburb."""
+    from rentgrid.plans import reconcile
+    raw = load_raw_inputs(spark, base_dir)
+    return reconcile.suburb_name_reconciliation(raw.listings, raw.suburb_lgas)

@@ -9,7 +9,7 @@ from compare import assert_same_rows, duck_over
 from rows import listings
 
 from rentgrid import jobs
-from rentgrid.plans import activity, diagnostics, market, silver
+from rentgrid.plans import activity, diagnostics, market, reconcile, silver
 
 CASES = [
     ("suburb_spelling_variants", diagnostics.SUBURB_SPELLING_VARIANTS_SQL),
@@ -35,6 +35,7 @@ CASES = [
     ("host_growth_by_month", activity.HOST_GROWTH_BY_MONTH_SQL),
     ("host_portfolio_summary", activity.HOST_PORTFOLIO_SUMMARY_SQL),
     ("top_hosts_per_lga", activity.TOP_HOSTS_PER_LGA_SQL),
+    ("suburb_name_reconciliation", reconcile.SUBURB_NAME_RECONCILIATION_SQL),
 ]
 
 
@@ -76,3 +77,13 @@ def test_audit_fails_when_a_table_is_missing(spark, tmp_path):
     assert {r.status for r in audit.collect()} == {"missing"}
     with pytest.raises(diagnostics.AuditFailed):
         diagnostics.require_all_ok(audit)
+
+
+def test_reconciliation_finds_nearest_name_with_ties_and_gives_up_past_two_edits(spark):
+    # Made-up suburb names.
+    raw = listings(spark, {"listing_neighbourhood": " Bayvew "}, {"listing_neighbourhood": "Ab"},
+                   {"listing_neighbourhood": "Zzzzzz"}, {"listing_neighbourhood": "Bayview"})
+    suburbs = spark.createDataFrame([("BAYVIEW", "X"), ("BAYVIEX", "X"), ("AC", "X"), ("AD", "X"), (None, "X")],
+                                    "suburb_name string, lga_name string")
+    got = {r.unmapped: (r.candidate, r.distance) for r in reconcile.suburb_name_reconciliation(raw, suburbs).collect()}
+    assert got == {"bayvew": ("bayview", 1), "ab": ("ac", 1), "zzzzzz": (None, None)}
