@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rentgrid.functions import fold_key, month_start
 from rentgrid.operators.aggregates import decimal_mean, exact_mean
+from rentgrid.operators.relational import dedupe_latest
 from rentgrid.plans.gold import ENRICH_LISTINGS_SQL
 from rentgrid.plans.silver import CLEAN_LISTING_COLUMNS, CLEAN_LISTINGS_SQL
 
@@ -45,10 +46,8 @@ def listing_month_fact(listings: DataFrame) -> DataFrame:
 
 def latest_listing_state(listings: DataFrame) -> DataFrame:
     """Each listing's latest cleaned scrape (all silver columns) and its number of scrapes."""
-    latest = listings.groupBy("listing_id").agg(_latest(_LATEST_ORDER).alias("_r"),
-                                                F.count(F.lit(1)).alias("scrape_count"))
-    return latest.select("listing_id", *[F.col(f"_r.{c}").alias(c) for c in CLEAN_LISTING_COLUMNS[1:]],
-                         "scrape_count")
+    return dedupe_latest(listings.select(*CLEAN_LISTING_COLUMNS), ["listing_id"], _LATEST_ORDER,
+                         extra=[F.count(F.lit(1)).alias("scrape_count")])
 
 
 def listing_lifespan(listings: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rentgrid.functions import month_start, strip_code_prefix, title_case, to_decimal
 from rentgrid.operators.aggregates import decimal_mean, exact_mean, quantile_columns
 from rentgrid.operators.joins import checked_broadcast
+from rentgrid.operators.relational import share_of_total
 from rentgrid.plans.gold import ENRICH_LISTINGS_SQL, LGA_MONTH_SUMMARY_SQL, SUMMARY_KEYS
 from rentgrid.plans.silver import CLEAN_LISTINGS_SQL, MERGE_CENSUS_SQL, title_case_sql
 
@@ -60,9 +61,7 @@ def room_type_mix_by_lga(enriched: DataFrame) -> DataFrame:
     """Share of each room type among listing rows per area name (NULL name a group)."""
     counts = enriched.groupBy("lga_name", "room_type").agg(F.count(F.lit(1)).alias("row_count"))
     # A partition holds one row per room type of the area.
-    area_total = F.sum("row_count").over(Window.partitionBy("lga_name"))
-    return counts.select("lga_name", "room_type", "row_count",
-                         decimal_mean(F.col("row_count") * 100, area_total, 0).cast("double").alias("share"))
+    return counts.select("lga_name", "room_type", "row_count", share_of_total("row_count", ["lga_name"]).alias("share"))
 
 
 def review_score_profile_by_lga(enriched: DataFrame) -> DataFrame:

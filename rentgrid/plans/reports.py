@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rentgrid.functions import fold_key, round_decimal, round_half_up
 from rentgrid.operators.aggregates import decimal_mean, exact_mean, pearson
 from rentgrid.operators.joins import checked_broadcast
+from rentgrid.operators.relational import top_k
 from rentgrid.plans.gold import ENRICH_LISTINGS_SQL, LGA_MONTH_SUMMARY_SQL
 
 # Summary means carry 12 fraction digits (see ``decimal_mean``).
@@ -61,9 +62,8 @@ def best_property_mix(enriched: DataFrame, k: int = 5, n: int = 10) -> DataFrame
     """In the ``k`` suburbs (exact raw text) with the highest mean price, the ``n`` best
     property and room type combinations by rounded mean price, then mean reviews."""
     rows = enriched.where(F.col("price") > 0)
-    top_suburbs = (rows.groupBy("suburb").agg(exact_mean("price").alias("_mean"))
-                   .orderBy(F.col("_mean").desc_nulls_first(), F.col("suburb").asc_nulls_last())
-                   .limit(k).select("suburb"))
+    means = rows.groupBy("suburb").agg(exact_mean("price").alias("_mean"))
+    top_suburbs = top_k(means, [F.col("_mean").desc_nulls_first(), F.col("suburb").asc_nulls_last()], k).select("suburb")
     # The semi-join side is exactly ``k`` rows, so broadcasting it is always safe.
     in_top = rows.join(F.broadcast(top_suburbs), "suburb", "left_semi")
     mix = in_top.groupBy("suburb", "property_type", "room_type").agg(
@@ -71,10 +71,9 @@ def best_property_mix(enriched: DataFrame, k: int = 5, n: int = 10) -> DataFrame
         round_half_up(exact_mean("price"), 2).alias("avg_revenue"),
         round_half_up(exact_mean("num_reviews", 0), 2).alias("avg_reviews"),
     )
-    return (mix.orderBy(F.col("avg_revenue").desc_nulls_first(), F.col("avg_reviews").desc_nulls_first(),
-                        F.col("suburb").asc_nulls_last(), F.col("property_type").asc_nulls_last(),
-                        F.col("room_type").asc_nulls_last())
-            .limit(n)
+    order = [F.col("avg_revenue").desc_nulls_first(), F.col("avg_reviews").desc_nulls_first(),
+             F.col("suburb").asc_nulls_last(), F.col("property_type").asc_nulls_last(), F.col("room_type").asc_nulls_last()]
+    return (top_k(mix, order, n)
             .select(F.col("suburb").alias("listing_neighbourhood"), "property_type", "room_type",
                     "total_listings", "avg_revenue", "avg_reviews"))
 
