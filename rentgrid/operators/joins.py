@@ -11,12 +11,26 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+# Row counts of lookups already checked in this process, keyed by the lookup's plan and the
+# files it reads; a lookup whose files change gets a new key and is counted again.
+_checked: dict[tuple, int] = {}
+
+
+def _lookup_rows(lookup: DataFrame, max_rows: int) -> int:
+    key = (lookup.semanticHash(), tuple(sorted(lookup.inputFiles())))
+    if key not in _checked:
+        # Counting at most max_rows + 1 rows proves the bound without scanning past it.
+        _checked[key] = lookup.limit(max_rows + 1).count()
+    return _checked[key]
+
+
 def checked_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Return ``lookup`` with a broadcast hint if it has at most ``max_rows`` rows.
 
-    The row count is taken on the lookup itself (a small job), so the hint is never placed on a
-    side whose size grows with the facts.
+    The rows are counted on the lookup itself (a small job, once per lookup plan and input
+    files), so the hint is never placed on a side whose size grows with the facts; the join
+    result is the same either way, only its strategy depends on the check.
     """
-    if lookup.count() <= max_rows:
+    if _lookup_rows(lookup, max_rows) <= max_rows:
         return F.broadcast(lookup)
     return lookup

@@ -51,6 +51,25 @@ def export_csv(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: st
     return spark.createDataFrame(report, "table_name string, row_count bigint, status string")
 
 
+def append_table(df: DataFrame, path: str) -> None:
+    """Append rows to a text table, binding columns by name and keeping duplicates.
+
+    Cells are stored as text; columns the table has but ``df`` lacks are NULL. Spark's append
+    mode only adds files, so earlier rows are never rewritten.
+    """
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    exists = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    columns = spark.read.parquet(path).columns if exists else df.columns
+    missing = [c for c in df.columns if c not in columns]
+    if missing:
+        raise ValueError(f"columns not in the table: {missing}")
+    rows = df.select(*[(F.col(f"`{c}`").cast("string") if c in df.columns else F.lit(None).cast("string")).alias(c)
+                       for c in columns])
+    rows.write.mode("append").parquet(path)
+
+
 def write_by_month(df: DataFrame, path: str, months: Iterable | None = None, date_col: str = "scraped_date") -> None:
     """Store ``df`` partitioned by month of ``date_col``, rewriting only the months written.
 

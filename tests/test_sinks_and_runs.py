@@ -109,3 +109,14 @@ def test_whole_run_counts_rerun_and_failure(spark, small_dir, tmp_path):
     with pytest.raises(pipeline.StepFailed) as failed:
         pipeline.run_all(spark, str(tmp_path / "nowhere"), TableStore(spark, str(tmp_path / "other")), day)
     assert failed.value.step == "bronze_row_count_audit"
+
+
+def test_append_binds_by_name_and_keeps_duplicates(spark, tmp_path):
+    path = str(tmp_path / "t")
+    sinks.append_table(spark.createDataFrame([("1", "x")], "a string, b string"), path)
+    sinks.append_table(spark.createDataFrame([("x", "1")], "b string, a string"), path)
+    sinks.append_table(spark.createDataFrame([(2,)], "a int"), path)
+    rows = sorted(tuple(r) for r in spark.read.parquet(path).select("a", "b").collect())
+    assert rows == [("1", "x"), ("1", "x"), ("2", None)]
+    with pytest.raises(ValueError):
+        sinks.append_table(spark.createDataFrame([("z",)], "c string"), path)
