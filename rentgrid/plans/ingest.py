@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from rentgrid.operators.joins import checked_broadcast
 from rentgrid.plans.silver import type_listings
 from rentgrid.sources import landing as L
 from rentgrid.sources.tables import LISTING_COLUMNS
@@ -116,8 +117,8 @@ def infer_csv_column_types(landing: DataFrame) -> DataFrame:
     inferred = (F.when((F.col("missing_cells") == 0) & (F.col("_not_int") == 0), "bigint")
                 .when(F.col("_not_num") == 0, "double").otherwise("string"))
     types = typed.select("object_name", "column_name", inferred.alias("inferred"), "missing_cells")
-    # Altered cells need the column's type; the per-column types are few and are broadcast.
-    judged = cells.where(~missing).join(F.broadcast(types.select("object_name", "column_name", "inferred")),
+    # Altered cells need the column's type: one row per object and column, broadcast after a size check.
+    judged = cells.where(~missing).join(checked_broadcast(types.select("object_name", "column_name", "inferred")),
                                         ["object_name", "column_name"])
     as_int = F.col("cell").try_cast("decimal(38,0)").cast("string")
     altered = (F.when(F.col("inferred") == "bigint", F.col("cell") != as_int)
@@ -184,12 +185,12 @@ def bronze_load_fixed_files(landing: DataFrame, listing_object: str | None = Non
         raise LookupError("no listing object under the landing prefix")
     files = {"listings": listing_object, **files}
     chosen = L.latest_uploads(landing, F.col("object_name").isin(*files.values()))
-    objects = L.parsed(chosen).select("object_name", "header", "data").cache()
+    objects = L.parsed(chosen).select("object_name", "header", "data")
+    # Only each object's header and record count reach the driver.
     found = {r["object_name"]: r for r in objects.select(
         "object_name", "header", F.size("data").alias("n")).collect()}
     missing = [name for name in files.values() if name not in found]
     if missing:
-        objects.unpersist()
         raise LookupError(f"landing objects not found: {missing}")
     tables, report = {}, []
     for table, name in files.items():

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentgrid.operators.joins import checked_broadcast
 from rentgrid.sources.landing import _parse_one, normalise_name
 
 # Reader options that keep every cell as the text written: quoted fields may hold commas,
@@ -110,10 +111,10 @@ def scan_csv_prefix(spark: SparkSession, prefix: str) -> DataFrame:
     out = parts[0]
     for more in parts[1:]:
         out = out.unionByName(more, allowMissingColumns=True)
-    # One row per file: metadata-sized, so shipping it to every task is cheap.
+    # One row per file, broadcast after a size check.
     order = spark.createDataFrame([(p, i + 1) for i, p in enumerate(sorted(paths))],
                                   "source_file string, load_order int")
-    return out.join(F.broadcast(order), "source_file")
+    return out.join(checked_broadcast(order), "source_file")
 
 
 __all__ = ["csv_files", "drop_unnamed", "file_headers", "normalize_headers", "normalise_name", "read_csv_inferred",

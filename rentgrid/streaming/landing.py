@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rentgrid.operators.joins import checked_broadcast
 from rentgrid.plans import history, ingest
 from rentgrid.session import job_folder
 from rentgrid.sources import landing as L
@@ -65,7 +66,7 @@ def incremental_landing_ingest(spark: SparkSession, base_dir: str, folder: str |
         known = log.state()
         if known is not None:
             k = known.select("object_name", F.col("uploaded_at").alias("_known_at"))
-            newest = (newest.join(F.broadcast(k), "object_name", "left")
+            newest = (newest.join(checked_broadcast(k), "object_name", "left")
                       .where(F.col("_known_at").isNull() | (F.col("uploaded_at") > F.col("_known_at")))
                       .drop("_known_at"))
         newest = newest.checkpoint()
@@ -80,7 +81,7 @@ def incremental_landing_ingest(spark: SparkSession, base_dir: str, folder: str |
     if catalog is None:
         return L.records_by_name(L.parsed(read_table(spark, base_dir, "landing_files").limit(0)))
     records = spark.read.parquet(records_path)
-    return records.join(F.broadcast(catalog), ["object_name", "uploaded_at"]).select(*columns)
+    return records.join(checked_broadcast(catalog), ["object_name", "uploaded_at"]).select(*columns)
 
 
 def file_month(name: F.Column) -> F.Column:
