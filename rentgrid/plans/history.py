@@ -116,7 +116,9 @@ class HistoryTable:
             history = (scd2.history_from_batches(batch.withColumn("batch", F.lit(b)), self.dim, "batch")
                        if history is None else scd2.merge_batch(history, batch, self.dim))
             done = [*done, b]
-            history = self.save(history, done) if persist_each else history
+            # Either store the step or cut its lineage, so a long backlog never builds one
+            # ever-growing plan.
+            history = self.save(history, done) if persist_each else history.checkpoint()
         return history if persist_each else self.save(history, done)
 
 

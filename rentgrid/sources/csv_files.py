@@ -54,7 +54,7 @@ def read_csv_inferred(spark: SparkSession, path: str | Sequence[str]) -> DataFra
 
 def drop_unnamed(df: DataFrame) -> DataFrame:
     """Drop index and blank-named columns (named ``Unnamed...``, blank, or Spark's ``_c<n>``)."""
-    keep = [c for c in df.columns if c.strip() and not c.strip().startswith("Unnamed")
+    keep = [c for c in df.columns if c.strip() and not c.startswith("Unnamed")
             and not (c.startswith("_c") and c[2:].isdigit())]
     return df.select(*[F.col(f"`{c}`") for c in keep])
 
@@ -87,7 +87,7 @@ def file_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[st
 
 
 def _kept(raw: str) -> bool:
-    return bool(raw.strip()) and not raw.strip().startswith("Unnamed")
+    return bool(raw.strip()) and not raw.startswith("Unnamed")
 
 
 def scan_csv_prefix(spark: SparkSession, prefix: str) -> DataFrame:

@@ -64,9 +64,9 @@ def normalise_name(raw: Column) -> Column:
 
 
 def is_kept_name(raw: Column) -> Column:
-    """Blank fields and fields starting with ``Unnamed`` (index columns) are dropped."""
-    stripped = F.trim(raw)
-    return (stripped != "") & ~stripped.startswith("Unnamed")
+    """Blank fields and fields starting with ``Unnamed`` (index columns) are dropped; the
+    test is made on the field as written, before its outer spaces are stripped."""
+    return (F.trim(raw) != "") & ~raw.startswith("Unnamed")
 
 
 def with_superseded(landing: DataFrame) -> DataFrame:
