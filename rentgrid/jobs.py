@@ -466,11 +466,12 @@ def _monthly_batches(spark: SparkSession, base_dir: str) -> tuple[list, DataFram
     return months, listed
 
 
-def _merge_all_months(spark: SparkSession, base_dir: str) -> upserts.MonthlyGold:
+def _merge_all_months(spark: SparkSession, base_dir: str, job: str) -> upserts.MonthlyGold:
     raw = load_raw_inputs(spark, base_dir)
     mapping = silver.build_suburb_lga_mapping(raw.suburb_lgas, raw.lga_codes)
     census = silver.merge_census(raw.census_g01, raw.census_g02)
-    store = upserts.MonthlyGold(spark, job_folder(spark, "tables", f"gold_monthly_{history.source_id(base_dir)}"))
+    # Each job keeps its own stored tables, so two jobs never rewrite the same partitions.
+    store = upserts.MonthlyGold(spark, job_folder(spark, "tables", f"{job}_{history.source_id(base_dir)}"))
     months, listed = _monthly_batches(spark, base_dir)
     for m in months:
         batch = listed.where(F.col("_batch").eqNullSafe(F.lit(m))).drop("_batch")
@@ -480,12 +481,12 @@ def _merge_all_months(spark: SparkSession, base_dir: str) -> upserts.MonthlyGold
 
 def enriched_listings_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gold listing rows maintained by merging one month of raw scrapes at a time."""
-    return _merge_all_months(spark, base_dir).enriched()
+    return _merge_all_months(spark, base_dir, "enriched_listings_upsert").enriched()
 
 
 def lga_summary_incremental_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Area-month summary maintained by recomputing only the months each merge touches."""
-    return _merge_all_months(spark, base_dir).summary()
+    return _merge_all_months(spark, base_dir, "lga_summary_incremental_upsert").summary()
 
 
 def full_elt_run(spark: SparkSession, base_dir: str) -> DataFrame:
