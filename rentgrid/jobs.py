@@ -14,11 +14,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentgrid.plans import activity, approx, diagnostics, gold, history, ingest, market, pipeline, reports, silver, upserts
+from rentgrid.plans import (
+    activity,
+    approx,
+    diagnostics,
+    gold,
+    history,
+    ingest,
+    market,
+    models,
+    pipeline,
+    reconcile,
+    reports,
+    silver,
+    upserts,
+)
 from rentgrid.session import fresh_folder, job_folder
 from rentgrid.sources import sinks
 from rentgrid.sources.store import TableStore
 from rentgrid.sources.tables import load_raw_inputs, read_table
+from rentgrid.streaming import landing as stream_landing
+from rentgrid.streaming import listings as stream_listings
 
 
 def _store(spark: SparkSession) -> TableStore:
@@ -378,37 +394,31 @@ def quarantine_landing_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def incremental_landing_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listing uploads streamed in once each, a re-upload replacing the earlier records."""
-    from rentgrid.streaming import landing as stream_landing
     return stream_landing.incremental_landing_ingest(spark, base_dir)
 
 
 def stream_late_file_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Late and out-of-order listing uploads, flagged as they arrive."""
-    from rentgrid.streaming import landing as stream_landing
     return stream_landing.stream_late_file_report(spark, base_dir)
 
 
 def stream_landing_quality_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running per-month upload, record and quarantined-cell counts."""
-    from rentgrid.streaming import landing as stream_landing
     return stream_landing.stream_landing_quality_counts(spark, base_dir)
 
 
 def stream_dedup_scrapes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct raw listing row passed on once."""
-    from rentgrid.streaming import listings as stream_listings
     return stream_listings.stream_dedup_scrapes(spark, base_dir)
 
 
 def stream_host_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Host history maintained from the streamed scrapes."""
-    from rentgrid.streaming import listings as stream_listings
     return stream_listings.stream_host_history(spark, base_dir)
 
 
 def stream_lga_month_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Area-by-month summary maintained from the streamed scrapes."""
-    from rentgrid.streaming import listings as stream_listings
     return stream_listings.stream_lga_month_summary(spark, base_dir)
 
 
@@ -500,7 +510,6 @@ def full_elt_run(spark: SparkSession, base_dir: str) -> DataFrame:
 def price_prediction_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted nightly price of every test-period row; the model (with its training cutoff)
     and the model and baseline errors are stored."""
-    from rentgrid.plans import models
     enriched = gold.enriched_from_raw(load_raw_inputs(spark, base_dir))
     model, data = models.train_price_model(enriched)
     cutoff = models.PRICE_CUTOFF.isoformat()
@@ -513,7 +522,6 @@ def price_prediction_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def superhost_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Superhost scores of test-period host-months; the model and its test AUC are stored."""
-    from rentgrid.plans import models
     units = models.superhost_units(_clean(spark, base_dir)).checkpoint()
     model = models.train_superhost_model(units)
     model.write().overwrite().save(job_folder(spark, "models", f"superhost_{history.source_id(base_dir)}"))
@@ -525,13 +533,11 @@ def superhost_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lga_market_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Areas grouped into market segments by price, occupancy, size and census profile."""
-    from rentgrid.plans import models
     enriched, summary = _enriched_and_summary(spark, base_dir)
     return models.lga_market_segments(summary, enriched)
 
 
 def suburb_name_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Closest known suburb name (edit distance up to 2) for each unmapped raw suburb."""
-    from rentgrid.plans import reconcile
     raw = load_raw_inputs(spark, base_dir)
     return reconcile.suburb_name_reconciliation(raw.listings, raw.suburb_lgas)
