@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files rentgrid.zip -m rentgrid JOB BASE_DIR [--show N] [--out PATH]
+    spark-submit --py-files rentgrid.zip rentgrid/__main__.py JOB BASE_DIR [--show N] [--out PATH]
     python -m rentgrid top_bottom_lgas /data/raw --show 20
 
 ``JOB`` is any public function of ``rentgrid.jobs``; ``BASE_DIR`` holds the raw tables. The
