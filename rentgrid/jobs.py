@@ -209,6 +209,12 @@ def lga_listing_density(spark: SparkSession, base_dir: str) -> DataFrame:
     return market.lga_listing_density(enriched)
 
 
+def review_velocity_by_lga_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews gained per listing and month in each area."""
+    enriched, _ = _enriched_and_summary(spark, base_dir)
+    return market.review_velocity_by_lga_month(enriched)
+
+
 # Listing and host activity.
 
 def _clean(spark: SparkSession, base_dir: str) -> DataFrame:

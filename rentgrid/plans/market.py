@@ -156,6 +156,27 @@ def lga_listing_density(enriched: DataFrame) -> DataFrame:
                           per_1000.cast("double").alias("listings_per_1000"))
 
 
+def review_velocity_by_lga_month(enriched: DataFrame) -> DataFrame:
+    """Reviews gained per listing and month in each area, from cumulative review counts.
+
+    A listing's count in a month is its largest count that month; reviews gained is the rise
+    since its previous observed month in the same area (months may be skipped, falls count as
+    0). Per area and month: listings with a count, listings with an earlier month, reviews
+    gained in total and per such listing.
+    """
+    per_listing = (_with_month(enriched).where(F.col("month").isNotNull() & F.col("num_reviews").isNotNull())
+                   .groupBy(*SUMMARY_KEYS, "listing_id").agg(F.max("num_reviews").alias("_reviews")))
+    # One row per listing and month meets this window.
+    w = Window.partitionBy("lga_code", "lga_name", "listing_id").orderBy("month")
+    gained = F.greatest(F.col("_reviews") - F.lag("_reviews").over(w), F.lit(0))
+    marked = per_listing.withColumn("_gained", gained)
+    return marked.groupBy(*SUMMARY_KEYS).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count("_gained").alias("listings_with_history"),
+        F.coalesce(F.sum("_gained"), F.lit(0)).cast("bigint").alias("reviews_gained"),
+        decimal_mean(F.sum("_gained"), F.count("_gained"), 0).cast("double").alias("avg_reviews_gained"))
+
+
 # Reference SQL (DuckDB).
 
 LGA_PRICE_TREND_SQL = f"""
@@ -241,3 +262,16 @@ SELECT lga_code, lga_name, CAST(date_trunc('month', scraped_date) AS DATE) AS mo
        1000.0 * COUNT(DISTINCT listing_id) / NULLIF(CAST(MAX(total_population) AS DOUBLE), 0) AS listings_per_1000
 FROM ({ENRICH_LISTINGS_SQL}) WHERE lga_code IS NOT NULL GROUP BY 1, 2, 3
 """
+
+REVIEW_VELOCITY_BY_LGA_MONTH_SQL = f"""
+WITH m AS (
+  SELECT lga_code, lga_name, CAST(date_trunc('month', scraped_date) AS DATE) AS month, listing_id,
+         MAX(num_reviews) AS reviews
+  FROM ({ENRICH_LISTINGS_SQL}) WHERE scraped_date IS NOT NULL AND num_reviews IS NOT NULL GROUP BY 1, 2, 3, 4),
+g AS (SELECT *, greatest(reviews - lag(reviews) OVER (PARTITION BY lga_code, lga_name, listing_id ORDER BY month), 0)
+               AS gained FROM m)
+SELECT lga_code, lga_name, month, COUNT(*) AS listings, COUNT(gained) AS listings_with_history,
+       CAST(COALESCE(SUM(gained), 0) AS BIGINT) AS reviews_gained,
+       CAST(SUM(gained) AS DOUBLE) / NULLIF(COUNT(gained), 0) AS avg_reviews_gained
+FROM g GROUP BY 1, 2, 3
+"""

@@ -28,6 +28,7 @@ CASES = [
     ("rent_break_even_nights", market.RENT_BREAK_EVEN_NIGHTS_SQL),
     ("occupancy_revenue_by_lga_month", market.OCCUPANCY_REVENUE_BY_LGA_MONTH_SQL),
     ("lga_listing_density", market.LGA_LISTING_DENSITY_SQL),
+    ("review_velocity_by_lga_month", market.REVIEW_VELOCITY_BY_LGA_MONTH_SQL),
     ("listing_month_fact", activity.LISTING_MONTH_FACT_SQL),
     ("latest_listing_state", activity.LATEST_LISTING_STATE_SQL),
     ("listing_lifespan", activity.LISTING_LIFESPAN_SQL),
@@ -87,3 +88,15 @@ def test_reconciliation_finds_nearest_name_with_ties_and_gives_up_past_two_edits
                                     "suburb_name string, lga_name string")
     got = {r.unmapped: (r.candidate, r.distance) for r in reconcile.suburb_name_reconciliation(raw, suburbs).collect()}
     assert got == {"bayvew": ("bayview", 1), "ab": ("ac", 1), "zzzzzz": (None, None)}
+
+
+def test_review_velocity_counts_rises_across_skipped_months_and_floors_falls(spark):
+    from rows import raw_inputs
+    from rentgrid.plans import gold
+    rows = [{"number_of_reviews": "5", "scraped_date": "2020-05-10"},
+            {"number_of_reviews": "8", "scraped_date": "2020-06-10"},
+            {"number_of_reviews": "7", "scraped_date": "2020-08-10"},
+            {"listing_id": "2", "number_of_reviews": "1", "scraped_date": "2020-06-11"}]
+    got = market.review_velocity_by_lga_month(gold.enriched_from_raw(raw_inputs(spark, rows))).orderBy("month").collect()
+    assert [(str(r.month), r.listings, r.listings_with_history, r.reviews_gained, r.avg_reviews_gained) for r in got] == [
+        ("2020-05-01", 1, 0, 0, None), ("2020-06-01", 2, 1, 3, 3.0), ("2020-08-01", 1, 1, 0, 0.0)]
