@@ -168,7 +168,8 @@ def review_velocity_by_lga_month(enriched: DataFrame) -> DataFrame:
                    .groupBy(*SUMMARY_KEYS, "listing_id").agg(F.max("num_reviews").alias("_reviews")))
     # One row per listing and month meets this window.
     w = Window.partitionBy("lga_code", "lga_name", "listing_id").orderBy("month")
-    gained = F.greatest(F.col("_reviews") - F.lag("_reviews").over(w), F.lit(0))
+    previous = F.lag("_reviews").over(w)
+    gained = F.when(previous.isNotNull(), F.greatest(F.col("_reviews") - previous, F.lit(0)))
     marked = per_listing.withColumn("_gained", gained)
     return marked.groupBy(*SUMMARY_KEYS).agg(
         F.count(F.lit(1)).alias("listings"),
@@ -268,8 +269,8 @@ WITH m AS (
   SELECT lga_code, lga_name, CAST(date_trunc('month', scraped_date) AS DATE) AS month, listing_id,
          MAX(num_reviews) AS reviews
   FROM ({ENRICH_LISTINGS_SQL}) WHERE scraped_date IS NOT NULL AND num_reviews IS NOT NULL GROUP BY 1, 2, 3, 4),
-g AS (SELECT *, greatest(reviews - lag(reviews) OVER (PARTITION BY lga_code, lga_name, listing_id ORDER BY month), 0)
-               AS gained FROM m)
+g AS (SELECT *, CASE WHEN lag(reviews) OVER w IS NOT NULL THEN greatest(reviews - lag(reviews) OVER w, 0) END AS gained
+      FROM m WINDOW w AS (PARTITION BY lga_code, lga_name, listing_id ORDER BY month))
 SELECT lga_code, lga_name, month, COUNT(*) AS listings, COUNT(gained) AS listings_with_history,
        CAST(COALESCE(SUM(gained), 0) AS BIGINT) AS reviews_gained,
        CAST(SUM(gained) AS DOUBLE) / NULLIF(COUNT(gained), 0) AS avg_reviews_gained
