@@ -118,13 +118,13 @@ def infer_csv_column_types(landing: DataFrame) -> DataFrame:
                 .when(F.col("_not_num") == 0, "double").otherwise("string"))
     types = typed.select("object_name", "column_name", inferred.alias("inferred"), "missing_cells")
     # Altered cells need the column's type: one row per object and column, broadcast after a size check.
-    judged = cells.where(~missing).join(checked_broadcast(types.select("object_name", "column_name", "inferred")),
+    typed_cells = cells.where(~missing).join(checked_broadcast(types.select("object_name", "column_name", "inferred")),
                                         ["object_name", "column_name"])
     as_int = F.col("cell").try_cast("decimal(38,0)").cast("string")
     altered = (F.when(F.col("inferred") == "bigint", F.col("cell") != as_int)
                .when(F.col("inferred") == "double", F.col("cell") != printed_as_double(F.col("cell")))
                .otherwise(F.lit(False)))
-    changed = judged.groupBy("object_name", "column_name").agg(F.count_if(altered).alias("altered_cells"))
+    changed = typed_cells.groupBy("object_name", "column_name").agg(F.count_if(altered).alias("altered_cells"))
     return (types.join(changed, ["object_name", "column_name"], "left")
             .select("object_name", "column_name", "inferred", F.col("missing_cells").cast("bigint"),
                     F.coalesce("altered_cells", F.lit(0)).cast("bigint").alias("altered_cells")))
