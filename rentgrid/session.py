@@ -19,6 +19,9 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Files written by checkpoint() (used to cut lineage between stream batches) are removed
+    # once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (rows seen, running aggregates) lives in RocksDB, which spills to local
     # disk and checkpoints incrementally instead of holding everything on the executor heap.
     "spark.sql.streaming.stateStore.providerClass":
