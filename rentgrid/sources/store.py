@@ -85,5 +85,6 @@ class TableStore:
 
     def _record(self, name: str, version: int, path: str, tag: str | None) -> None:
         row = [(name, version, path, tag, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+        # The manifest entry is a single row, written as a single small file.
         (self.spark.createDataFrame(row, _MANIFEST_SCHEMA).coalesce(1)
          .write.mode("append").json(self._manifest_dir(name)))
