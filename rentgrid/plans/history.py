@@ -108,11 +108,14 @@ class HistoryTable:
         if not todo:
             return history if history is not None else one_shot(rows.limit(0), self.dim)
         done = self.applied()
+        chosen = rows.where(F.col("batch").cast("string").isin(todo))
         if history is None and not persist_each:
-            chosen = rows.where(F.col("batch").cast("string").isin(todo))
             return self.save(one_shot(chosen, self.dim), todo)
+        # Reduce the rows to one representative per key and batch once (cutting the lineage),
+        # so each batch step reads that small table instead of scanning all rows again.
+        reps = scd2.representatives(chosen, self.dim, ["batch"]).checkpoint()
         for b in todo:
-            batch = scd2.representatives(rows.where(F.col("batch").cast("string") == b), self.dim)
+            batch = reps.where(F.col("batch").cast("string") == b).drop("batch")
             history = (scd2.history_from_batches(batch.withColumn("batch", F.lit(b)), self.dim, "batch")
                        if history is None else scd2.merge_batch(history, batch, self.dim))
             done = [*done, b]

@@ -33,6 +33,9 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or job_folder(spark, "tables")).rstrip("/")
+        # Newest committed version per table as seen by this store; a store is short-lived
+        # (one job), so its own writes are the only ones it needs to follow.
+        self._latest: dict[str, tuple[int, str, str | None] | None] = {}
 
     def _manifest_dir(self, name: str) -> str:
         return f"{self.root}/{name}/_manifest"
@@ -48,11 +51,12 @@ class TableStore:
 
     def latest(self, name: str) -> tuple[int, str, str | None] | None:
         """(version, path, tag) of the newest committed version, or None."""
-        manifest = self.manifest(name)
-        if manifest is None:
-            return None
-        row = manifest.orderBy(F.col("version").desc()).select("version", "path", "tag").first()
-        return (row["version"], row["path"], row["tag"]) if row else None
+        if name not in self._latest:
+            manifest = self.manifest(name)
+            row = (manifest.orderBy(F.col("version").desc()).select("version", "path", "tag").first()
+                   if manifest is not None else None)
+            self._latest[name] = (row["version"], row["path"], row["tag"]) if row else None
+        return self._latest[name]
 
     def exists(self, name: str) -> bool:
         return self.latest(name) is not None
@@ -81,6 +85,7 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         self._record(name, version, path, tag)
+        self._latest[name] = (version, path, tag)
         return self.spark.read.parquet(path)
 
     def _record(self, name: str, version: int, path: str, tag: str | None) -> None:
