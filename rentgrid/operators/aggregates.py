@@ -9,13 +9,12 @@ for its rows, and the sort in the window spills to disk when a group is large.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-_POS = DecimalType(38, 10)
-
 
 def quantile_columns(counts: DataFrame, keys: Sequence[str], value: str, weight: str,
                      percentiles: Mapping[str, float], as_double: bool = True) -> tuple[DataFrame, list[Column]]:
@@ -26,6 +25,9 @@ def quantile_columns(counts: DataFrame, keys: Sequence[str], value: str, weight:
     annotated frame, give each percentile ``p`` interpolated linearly at position
     ``p × (n − 1)`` of the ascending values (counted from 0): exact decimals for decimal
     values, cast to doubles unless ``as_double`` is false.
+
+    Positions are computed in integers (``p`` as an exact fraction), so each row only compares
+    longs; the one decimal interpolation happens per group, after aggregation.
     """
     whole = Window.partitionBy(*keys)
     running = whole.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -34,18 +36,20 @@ def quantile_columns(counts: DataFrame, keys: Sequence[str], value: str, weight:
               .withColumn("_q_n", F.sum(weight).over(whole))
               .withColumn("_q_start", F.col("_q_end") - F.col(weight)))
     exprs = []
-    for name, p in percentiles.items():
-        pos = F.lit(str(p)).cast(_POS) * (F.col("_q_n") - 1)
-        lo_idx, hi_idx = F.floor(pos), F.ceil(pos)
-        frac = pos - lo_idx
+    for i, (name, p) in enumerate(percentiles.items()):
+        share = Fraction(str(p))
+        num, den = share.numerator, share.denominator
+        scaled = f"(CAST({num} AS BIGINT) * (_q_n - 1))"
+        ranked = (ranked.withColumn(f"_q_lo{i}", F.expr(f"{scaled} div {den}"))
+                  .withColumn(f"_q_rem{i}", F.expr(f"{scaled} % {den}")))
+        lo_idx = F.col(f"_q_lo{i}")
+        hi_idx = lo_idx + F.when(F.col(f"_q_rem{i}") > 0, 1).otherwise(0)
 
         def at(idx):
-            hit = (F.col("_q_start") <= idx) & (idx < F.col("_q_end"))
-            return F.max(F.when(hit, F.col(value)))
+            return F.max(F.when((F.col("_q_start") <= idx) & (idx < F.col("_q_end")), F.col(value)))
 
         lo_val, hi_val = at(lo_idx), at(hi_idx)
-        frac_val = F.max(frac)
-        result = lo_val + (hi_val - lo_val) * frac_val
+        result = lo_val + (hi_val - lo_val) * F.max(f"_q_rem{i}") / F.lit(den)
         exprs.append((result.cast("double") if as_double else result).alias(name))
     return ranked, exprs
 
