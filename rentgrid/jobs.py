@@ -252,6 +252,12 @@ def host_portfolio_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.host_portfolio_summary(enriched)
 
 
+def host_area_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hosts active, entering and leaving each area per month."""
+    enriched, _ = _enriched_and_summary(spark, base_dir)
+    return activity.host_area_churn(enriched)
+
+
 def top_hosts_per_lga(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five hosts with most listings in each area."""
     enriched, _ = _enriched_and_summary(spark, base_dir)

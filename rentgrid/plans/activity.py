@@ -97,6 +97,32 @@ def host_growth_by_month(listings: DataFrame) -> DataFrame:
         F.max("_listings").alias("listings_of_top_host")))
 
 
+def host_area_churn(enriched: DataFrame) -> DataFrame:
+    """Hosts active, entering and leaving each area per calendar month.
+
+    Months run from the area's first to its last month with activity, gaps included. A host
+    enters when active in the area but not in the previous calendar month; it leaves in the
+    month after its last consecutive month there.
+    """
+    active = (enriched.where(F.col("lga_name").isNotNull() & F.col("scraped_date").isNotNull())
+              .select("lga_name", "host_id", month_start("scraped_date").alias("month")).distinct())
+    # One row per area, host and active month meets this window.
+    w = Window.partitionBy("lga_name", "host_id").orderBy("month")
+    marked = active.select("lga_name", "host_id", "month",
+                           F.lag("month").over(w).alias("_prev"), F.lead("month").over(w).alias("_next"))
+    arrivals = marked.groupBy("lga_name", "month").agg(
+        F.count(F.lit(1)).alias("active_hosts"),
+        F.count_if(F.col("_prev").isNull() | (F.col("_prev") != F.add_months("month", -1))).alias("entering"))
+    departures = (marked.where(F.col("_next").isNull() | (F.col("_next") != F.add_months("month", 1)))
+                  .groupBy("lga_name", F.add_months("month", 1).alias("month"))
+                  .agg(F.count(F.lit(1)).alias("leaving")))
+    calendar = (active.groupBy("lga_name").agg(F.min("month").alias("_lo"), F.max("month").alias("_hi"))
+                .select("lga_name", F.explode(F.sequence("_lo", "_hi", F.expr("interval 1 month"))).alias("month")))
+    return (calendar.join(arrivals, ["lga_name", "month"], "left").join(departures, ["lga_name", "month"], "left")
+            .select("lga_name", "month", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                                           for c in ["active_hosts", "entering", "leaving"]]))
+
+
 def host_portfolio_summary(enriched: DataFrame) -> DataFrame:
     """Per host: listings, areas, suburbs, rows, mean price, last scrape and latest name and flag."""
     return enriched.groupBy("host_id").agg(
@@ -205,3 +231,18 @@ SELECT r.lga_name, CAST(r.position AS INTEGER) AS position, r.host_id, r.listing
        100.0 * r.listings / a.total AS share
 FROM r JOIN a USING (lga_name) WHERE r.position <= 5
 """
+
+HOST_AREA_CHURN_SQL = f"""
+WITH a AS (SELECT DISTINCT lga_name, host_id, CAST(date_trunc('month', scraped_date) AS DATE) AS month
+           FROM ({ENRICH_LISTINGS_SQL}) WHERE lga_name IS NOT NULL AND scraped_date IS NOT NULL),
+span AS (SELECT lga_name, MIN(month) AS lo, MAX(month) AS hi FROM a GROUP BY 1),
+cal AS (SELECT lga_name, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS month FROM span)
+SELECT c.lga_name, c.month,
+       (SELECT COUNT(*) FROM a WHERE a.lga_name = c.lga_name AND a.month = c.month) AS active_hosts,
+       (SELECT COUNT(*) FROM a WHERE a.lga_name = c.lga_name AND a.month = c.month AND NOT EXISTS
+          (SELECT 1 FROM a p WHERE p.lga_name = a.lga_name AND p.host_id = a.host_id
+             AND p.month = c.month - INTERVAL 1 MONTH)) AS entering,
+       (SELECT COUNT(*) FROM a WHERE a.lga_name = c.lga_name AND a.month = c.month - INTERVAL 1 MONTH AND NOT EXISTS
+          (SELECT 1 FROM a p WHERE p.lga_name = a.lga_name AND p.host_id = a.host_id AND p.month = c.month)) AS leaving
+FROM cal c
+"""

@@ -36,6 +36,7 @@ CASES = [
     ("host_growth_by_month", activity.HOST_GROWTH_BY_MONTH_SQL),
     ("host_portfolio_summary", activity.HOST_PORTFOLIO_SUMMARY_SQL),
     ("top_hosts_per_lga", activity.TOP_HOSTS_PER_LGA_SQL),
+    ("host_area_churn", activity.HOST_AREA_CHURN_SQL),
     ("suburb_name_reconciliation", reconcile.SUBURB_NAME_RECONCILIATION_SQL),
 ]
 
@@ -100,3 +101,13 @@ def test_review_velocity_counts_rises_across_skipped_months_and_floors_falls(spa
     got = market.review_velocity_by_lga_month(gold.enriched_from_raw(raw_inputs(spark, rows))).orderBy("month").collect()
     assert [(str(r.month), r.listings, r.listings_with_history, r.reviews_gained, r.avg_reviews_gained) for r in got] == [
         ("2020-05-01", 1, 0, 0, None), ("2020-06-01", 2, 1, 3, 3.0), ("2020-08-01", 1, 1, 0, 0.0)]
+
+
+def test_host_area_churn_counts_entries_and_exits_across_gaps(spark):
+    from rows import raw_inputs
+    from rentgrid.plans import gold
+    rows = [{"host_id": "10", "scraped_date": "2020-05-10"}, {"host_id": "10", "scraped_date": "2020-07-10"},
+            {"host_id": "11", "listing_id": "2", "scraped_date": "2020-06-10"}]
+    got = activity.host_area_churn(gold.enriched_from_raw(raw_inputs(spark, rows))).orderBy("month").collect()
+    assert [(str(r.month), r.active_hosts, r.entering, r.leaving) for r in got] == [
+        ("2020-05-01", 1, 1, 0), ("2020-06-01", 1, 1, 1), ("2020-07-01", 1, 1, 1)]
