@@ -93,7 +93,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: st
     A document ends with the end id, so a null or empty text is one piece of one token.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(tokenizer)
+        encode = encoder(tokenizer).encode
         for batch in batches:
             rows = []
             for doc, ids in zip(batch["doc_id"], encode(batch["text"].tolist())):

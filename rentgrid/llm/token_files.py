@@ -50,7 +50,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, key: str = "do
     rows that share a key keep no particular order among themselves.
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode_texts, ids, docs, size = encoder(tokenizer), [], [], 0
+        encode_texts, ids, docs, size = encoder(tokenizer).encode, [], [], 0
 
         def chunk() -> pd.DataFrame:
             data, lengths = pack_ids(np.frombuffer(b"".join(ids), "<u4"))

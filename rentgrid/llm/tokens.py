@@ -13,52 +13,63 @@ import numpy as np
 from tokenizers import Tokenizer
 
 END_ID = 1
-_CACHED_PIECES = 1_000_000
-_TEXTS_AT_ONCE = 500
+_CACHED_PIECES = 600_000
 # Separators that Python's white space includes and the tokenizers' does not.
 _CONTROL = re.compile("[\x1c-\x1f]")
 _PIECE = re.compile(r" ?\S+|\s+(?!\S)|\s")
 _TAIL = ".,!?*#$%&|"
 
 
-class PieceEncoder:
-    """Encodes texts to little-endian 32-bit ids."""
+def _byte_letters() -> dict[int, str]:
+    """The character that stands for each byte in byte-level vocabularies: itself if printable, else one from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: chr(256 + i) for i, byte in enumerate(others)}
+
+
+class PieceEncoder(dict):
+    """Encodes texts to little-endian 32-bit ids; as a dictionary, holds the ids of pieces seen so far."""
 
     def __init__(self, path: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model, self.letters = self.tokenizer.model, _byte_letters()
         self.drops_spaces = not self.tokenizer.encode(" ", add_special_tokens=False).ids
-        self.ids: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(found.ids, "<u4").tobytes()
-                for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Encode new pieces; a letter and the punctuation after it are always separate tokens."""
-        split = {}
-        for piece in pieces:
-            stem = piece.rstrip(_TAIL)
-            split[piece] = (stem, piece[len(stem):]) if stem and stem[-1].isalpha() else (piece, "")
-        new = list({part for pair in split.values() for part in pair} - self.ids.keys() - {""})
-        self.ids.update(zip(new, self._encode(new)))
-        self.ids[""] = b""
-        self.ids.update({piece: self.ids[stem] + self.ids[tail] for piece, (stem, tail) in split.items()})
-
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
+        self.lowers = self._whole("Word") == self._whole("word")
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _word(self, word: str) -> bytes:
+        """Ids of a Latin word, perhaps after a space: always a single unit for the tokenizer's merges."""
+        word = (word.lower() if self.lowers else word).encode().decode("latin-1").translate(self.letters)
+        return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(word)])
+
+    def __missing__(self, piece: str) -> bytes:
+        """Encode a new piece; a letter and the punctuation after it are always separate tokens."""
+        stem = piece.rstrip(_TAIL)
+        if stem != piece and stem[-1:].isalpha():
+            ids = self[stem] + self[piece[len(stem):]]
+        elif piece.lower().removeprefix(" ").isalpha() and max(piece) < "\u0180":
+            ids = self._word(piece)
+        else:
+            ids = self._whole(piece)
+        self[piece] = ids
+        return ids
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text (null: empty), each followed by the end id."""
-        end, result = np.array([END_ID], "<u4").tobytes(), []
-        for start in range(0, len(texts), _TEXTS_AT_ONCE):
-            some = [text or "" for text in texts[start : start + _TEXTS_AT_ONCE]]
-            pieces = [None if _CONTROL.search(text) else text.split() if self.drops_spaces else _PIECE.findall(text)
-                      for text in some]
-            new = set().union(*filter(None, pieces)) - self.ids.keys()
-            if len(self.ids) + len(new) > _CACHED_PIECES:
-                self.ids.clear()
-                new = set().union(*filter(None, pieces))
-            self._learn(new)
-            result += [(self._encode([text])[0] if own is None else b"".join(map(self.ids.__getitem__, own))) + end
-                       for text, own in zip(some, pieces)]
+        end, result = END_ID.to_bytes(4, "little"), []
+        for text in texts:
+            text = text or ""
+            if len(self) > _CACHED_PIECES:
+                self.clear()
+            if _CONTROL.search(text):
+                result.append(self._whole(text) + end)
+            else:
+                pieces = text.split() if self.drops_spaces else _PIECE.findall(text)
+                result.append(b"".join(map(self.__getitem__, pieces)) + end)
         return result
 
 
