@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -27,16 +28,28 @@ def _byte_letters() -> dict[int, str]:
     return {byte: chr(256 + i) for i, byte in enumerate(others)}
 
 
-class PieceEncoder(dict):
-    """Encodes texts to little-endian 32-bit ids; as a dictionary, holds the ids of pieces seen so far."""
+class Pieces(dict):
+    """The ids of pieces seen so far; looking up a new one encodes it, after the text `before` it."""
 
-    def __init__(self, path: str):
+    def __init__(self, encode: Callable[[str], bytes], before: str = ""):
         super().__init__()
+        self.encode, self.before = encode, before
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = self.encode(self.before + piece)
+        return ids
+
+
+class PieceEncoder:
+    """Encodes texts to little-endian 32-bit ids."""
+
+    def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.model, self.letters = self.tokenizer.model, _byte_letters()
         self.drops_spaces = not self.tokenizer.encode(" ", add_special_tokens=False).ids
         self.lowers = self._whole("Word") == self._whole("word")
+        self.bare, self.spaced = Pieces(self._piece), Pieces(self._piece, " ")
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -46,30 +59,37 @@ class PieceEncoder(dict):
         word = (word.lower() if self.lowers else word).encode().decode("latin-1").translate(self.letters)
         return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(word)])
 
-    def __missing__(self, piece: str) -> bytes:
-        """Encode a new piece; a letter and the punctuation after it are always separate tokens."""
+    def _piece(self, piece: str) -> bytes:
+        """Ids of one piece; a letter and the punctuation after it are always separate tokens."""
         stem = piece.rstrip(_TAIL)
         if stem != piece and stem[-1:].isalpha():
-            ids = self[stem] + self[piece[len(stem):]]
-        elif piece.lower().removeprefix(" ").isalpha() and max(piece) < "\u0180":
-            ids = self._word(piece)
-        else:
-            ids = self._whole(piece)
-        self[piece] = ids
-        return ids
+            return (self.spaced[stem[1:]] if stem[0] == " " else self.bare[stem]) + self.bare[piece[len(stem):]]
+        if piece.lower().removeprefix(" ").isalpha() and max(piece) < "\u0180":
+            return self._word(piece)
+        return self._whole(piece)
+
+    def _ids(self, text: str) -> bytes:
+        if _CONTROL.search(text):
+            return self._whole(text)
+        words = text.split()
+        if self.drops_spaces:
+            return b"".join(map(self.bare.__getitem__, words))
+        if len(words) != text.count(" ") + text.count("\n") + 1:
+            return b"".join(map(self.bare.__getitem__, _PIECE.findall(text)))
+        found = []  # single spaces and line breaks between words, the common case
+        for line in text.split("\n"):
+            first, *others = line.split(" ")
+            found += [self.bare["\n"], self.bare[first], *map(self.spaced.__getitem__, others)]
+        return b"".join(found[1:])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text (null: empty), each followed by the end id."""
         end, result = END_ID.to_bytes(4, "little"), []
         for text in texts:
-            text = text or ""
-            if len(self) > _CACHED_PIECES:
-                self.clear()
-            if _CONTROL.search(text):
-                result.append(self._whole(text) + end)
-            else:
-                pieces = text.split() if self.drops_spaces else _PIECE.findall(text)
-                result.append(b"".join(map(self.__getitem__, pieces)) + end)
+            if len(self.bare) + len(self.spaced) > _CACHED_PIECES:
+                self.bare.clear()
+                self.spaced.clear()
+            result.append(self._ids(text or "") + end)
         return result
 
 
