@@ -87,8 +87,13 @@ def heavy_hitter_hosts(listings: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def sampled_listing_rows(listings: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A reproducible Bernoulli sample: each row occurrence kept independently with ``fraction``."""
-    return listings.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A Bernoulli sample of a stored table: each row is kept with chance ``fraction``.
+
+    The choice hashes the row's file name and place in the file with the seed, so it does not
+    depend on how Spark splits the files.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return listings.where(F.pmod(place, F.lit(1_000_000)) < round(fraction * 1_000_000))
 
 
 # Reference SQL (DuckDB) for the exact part of the heavy-hitter report.

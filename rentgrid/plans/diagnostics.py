@@ -6,6 +6,8 @@ which raw cells break the typing rules, so the lookups and sources can be correc
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,6 @@ from rentgrid.functions import fold_key, parse_ymd, strip_code_prefix, title_cas
 from rentgrid.operators.joins import checked_broadcast
 from rentgrid.plans.silver import SUBURB_LGA_MAPPING_SQL, title_case_sql
 from rentgrid.sources.tables import LISTING_COLUMNS, RAW_TABLES, table_path
-from rentgrid.streaming.runner import path_exists
 
 # A decimal number as the listing export writes it: optional minus, digits, optional fraction.
 NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
@@ -184,8 +185,11 @@ def bronze_row_count_audit(spark: SparkSession, base_dir: str, tables=RAW_TABLES
     """
     rows = []
     for name in tables:
-        path = table_path(base_dir, name)
-        n = spark.read.parquet(path).count() if path_exists(spark, path) else None
+        try:
+            n = spark.read.parquet(table_path(base_dir, name)).count()
+        except Exception:
+            logging.getLogger(__name__).warning("table %s cannot be read", name, exc_info=True)
+            n = None
         status = "missing" if n is None else ("ok" if n > 0 else "empty")
         rows.append((name, n, status))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, status string")

@@ -96,33 +96,42 @@ class HistoryTable:
         return self.store.replace(self.name, history, tag=",".join(sorted(set(batches))))
 
     def apply(self, rows: DataFrame, batches: Sequence[str] | None = None, persist_each: bool = True) -> DataFrame:
-        """Apply the not yet applied batches of ``rows`` (all by default) in ascending order.
+        """Bring the history up to date with ``rows`` and return it.
 
-        With no stored history yet the whole backfill is computed in one pass; otherwise each
-        new batch is merged into the open versions and, if ``persist_each``, stored before the
-        next one so that a restart resumes at the first batch not yet applied.
+        Without ``batches``, ``rows`` are all rows known: late rows and late months change the
+        history just as if they had been there from the start. With ``batches``, only those named
+        and not yet applied are taken. ``persist_each`` stores the history after each new batch,
+        in ascending order, so that a restart resumes at the first one missing.
         """
-        todo = sorted(b for b in (batches if batches is not None else batch_values(rows))
-                      if b not in set(self.applied()))
+        done = set(self.applied())
+        if batches is not None or persist_each:
+            todo = sorted(b for b in (batches if batches is not None else batch_values(rows)) if b not in done)
+            for part in ([b] for b in todo) if persist_each else [todo] if todo else []:
+                self._merge(rows.where(F.col("batch").cast("string").isin(part)), part)
+        if batches is None:
+            self._merge(rows, batch_values(rows))
         history = self.read()
-        if not todo:
-            return history if history is not None else one_shot(rows.limit(0), self.dim)
-        done = self.applied()
-        chosen = rows.where(F.col("batch").cast("string").isin(todo))
-        if history is None and not persist_each:
-            return self.save(one_shot(chosen, self.dim), todo)
-        # Reduce the rows to one representative per key and batch once (cutting the lineage),
-        # so each batch step reads that small table instead of scanning all rows again.
-        reps = scd2.representatives(chosen, self.dim, ["batch"]).checkpoint()
-        for b in todo:
-            batch = reps.where(F.col("batch").cast("string") == b).drop("batch")
-            history = (scd2.history_from_batches(batch.withColumn("batch", F.lit(b)), self.dim, "batch")
-                       if history is None else scd2.merge_batch(history, batch, self.dim))
-            done = [*done, b]
-            # Either store the step or cut its lineage, so a long backlog never builds one
-            # ever-growing plan.
-            history = self.save(history, done) if persist_each else history.checkpoint()
-        return history if persist_each else self.save(history, done)
+        return history if history is not None else one_shot(rows.limit(0), self.dim)
+
+    def _merge(self, rows: DataFrame, batches: Sequence[str]) -> None:
+        """Rebuild the history of the keys whose representative row of some batch is new or changed."""
+        name, key = f"{self.name}_rows", self.dim.key
+        fresh = scd2.representatives(rows, self.dim, ["batch"])
+        history = self.read()
+        if history is None or not self.store.exists(name):
+            known = fresh.checkpoint()
+            history = scd2.history_from_batches(known, self.dim, "batch")
+        else:
+            before = self.store.read(name)
+            known = scd2.representatives(before.unionByName(fresh), self.dim, ["batch"]).checkpoint()
+            changed = known.exceptAll(before).select(*[F.col(k).alias(f"_changed_{k}") for k in key]).distinct().checkpoint()
+            if changed.isEmpty():
+                return
+            same = [F.col(k).eqNullSafe(F.col(f"_changed_{k}")) for k in key]
+            rebuilt = scd2.history_from_batches(known.join(changed, same, "left_semi"), self.dim, "batch")
+            history = history.join(changed, same, "left_anti").unionByName(rebuilt)
+        self.save(history, [*self.applied(), *batches])
+        self.store.replace(name, known)
 
 
 def batch_values(rows: DataFrame) -> list[str]:

@@ -67,9 +67,10 @@ def listing_objects(landing: DataFrame, prefix: str = L.LISTING_PREFIX) -> DataF
     """Latest upload of each listing CSV under ``prefix``, parsed, with its 1-based load order
     (ascending byte order of name) and its normalised kept column names."""
     current = L.latest_uploads(landing, F.col("object_name").startswith(prefix) & L.is_loadable(F.col("object_name")))
-    # One row per object reaches this window: the number of files, never the number of records.
-    order = F.row_number().over(Window.orderBy("object_name"))
-    return (L.parsed(current).withColumn("load_order", order.cast("int"))
+    # Only the names reach this window; the contents join back to their number.
+    order = F.row_number().over(Window.orderBy("object_name")).cast("int")
+    numbers = current.select("object_name").distinct().select("object_name", order.alias("load_order"))
+    return (L.parsed(current).join(numbers, "object_name")
             .withColumn("columns", F.filter(L.kept_header(F.col("header")), lambda c: c.isNotNull())))
 
 
@@ -145,8 +146,8 @@ def bronze_load_prefix(landing: DataFrame, prefix: str = L.LISTING_PREFIX,
     the last rebuild on, bound by name, with blank and ``NA`` cells stored as NULL.
     """
     objects = listing_objects(landing, prefix).withColumn("_set", F.array_sort(F.array_distinct("columns")))
-    accepted = objects.where(~F.col("unterminated"))
-    # Metadata only (one row per object) meets these windows.
+    # Names and column sets alone meet these windows, not the contents.
+    accepted = objects.where(~F.col("unterminated")).select("object_name", "load_order", "_set")
     w = Window.orderBy("load_order")
     start = (F.array_sort(F.array(*[F.lit(c) for c in sorted(set(existing_columns))])) if existing_columns
              else F.lit(None).cast("array<string>"))
@@ -161,7 +162,7 @@ def bronze_load_prefix(landing: DataFrame, prefix: str = L.LISTING_PREFIX,
         "object_name", "load_order", F.coalesce("status", F.lit("rejected")).alias("status"),
         F.when(F.col("status").isNotNull(), F.size("data")).cast("bigint").alias("rows_loaded"),
         F.when(F.col("_kept"), F.size("data")).otherwise(0).cast("bigint").alias("rows_kept"))
-    kept = decided.where(F.col("_kept"))
+    kept = objects.join(decided.where(F.col("_kept")).select("object_name"), "object_name", "left_semi")
     final_cols = [r["c"] for r in kept.orderBy(F.col("load_order").desc()).limit(1)
                   .select(F.explode("columns").alias("c")).collect()]
     table = L.records_by_name(kept, final_cols).select(*[_missing_to_null(F.col(c)).alias(c) for c in final_cols])

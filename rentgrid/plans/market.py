@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +28,8 @@ def lga_price_trend(summary_exact: DataFrame) -> DataFrame:
     # One row per area and month reaches this window, so a partition holds at most the months.
     w = Window.partitionBy("lga_code", "lga_name").orderBy("month")
     prev_price = F.lag("avg_price").over(w)
-    change = F.try_divide((F.col("avg_price") - F.col("_prev")) * 100, F.col("_prev"))
+    now, before = F.col("avg_price").cast("double"), F.col("_prev").cast("double")
+    change = F.try_divide((now - before) * 100, before)
     return (rows.select("lga_code", "lga_name", "month", "avg_price",
                         F.lag("month").over(w).alias("prev_month"), prev_price.alias("_prev"))
             .select("lga_code", "lga_name", "month", F.col("avg_price").cast("double").alias("avg_price"),
@@ -48,9 +51,9 @@ def price_outliers_by_lga_month(enriched: DataFrame) -> DataFrame:
         *[F.col(k).alias(f"_f_{k}") for k in SUMMARY_KEYS], "_q1", "_q3")
     cond = [F.col(k).eqNullSafe(F.col(f"_f_{k}")) for k in SUMMARY_KEYS]
     joined = rows.join(checked_broadcast(fences), cond, "inner")
-    iqr = F.col("_q3") - F.col("_q1")
-    direction = (F.when(F.col("price") < F.col("_q1") - iqr * 1.5, "low")
-                 .when(F.col("price") > F.col("_q3") + iqr * 1.5, "high"))
+    reach = (F.col("_q3") - F.col("_q1")) * F.lit(Decimal("1.5"))  # exact, as prices on the fence are no outliers
+    direction = (F.when(F.col("price") < F.col("_q1") - reach, "low")
+                 .when(F.col("price") > F.col("_q3") + reach, "high"))
     return (joined.withColumn("direction", direction).where(F.col("direction").isNotNull())
             .select("listing_id", "scraped_date", "lga_code", "lga_name", "month", "price",
                     F.col("_q1").cast("double").alias("q1"), F.col("_q3").cast("double").alias("q3"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rentgrid.plans import diagnostics, gold, history, reports, silver
 from rentgrid.sources.store import TableStore
-from rentgrid.sources.tables import load_raw_inputs
+from rentgrid.sources.tables import RAW_TABLES, load_raw_inputs, table_path
 
 
 class StepFailed(RuntimeError):
@@ -90,9 +90,16 @@ STEPS: list[tuple[str, Callable[[Run], DataFrame]]] = [
 ]
 
 
+def input_version(spark: SparkSession, base_dir: str) -> str:
+    """Short id of the raw files' names, sizes and times, so that changed input starts a new run."""
+    paths = [table_path(base_dir, name) for name in RAW_TABLES]
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+    return f"{files.agg(F.bit_xor(F.xxhash64('*'))).first()[0] & (1 << 64) - 1:x}"
+
+
 def run_all(spark: SparkSession, base_dir: str, store: TableStore, run_date: dt.date | None = None) -> DataFrame:
     """Run every step in order and return one row per stored result with its row count."""
-    run_id = f"{history.source_id(base_dir)}@{(run_date or dt.date.today()).isoformat()}"
+    run_id = f"{history.source_id(base_dir)}-{input_version(spark, base_dir)}@{(run_date or dt.date.today()).isoformat()}"
     run = Run(spark, base_dir, store, run_id, {})
     counts = []
     for name, build in STEPS:

@@ -20,6 +20,8 @@ from rentgrid.sources.landing import _parse_one, normalise_name
 # doubled quotes and line breaks; nothing is trimmed or inferred.
 VERBATIM = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"', "inferSchema": "false",
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# What an inferring reader takes for a number (a plain cast would also accept codes such as 12D).
+NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # Cells an inferring reader treats as missing, besides the blank cell.
 MISSING_TOKENS = ["NA", "N/A", "NaN", "null"]
 
@@ -43,7 +45,7 @@ def read_csv_inferred(spark: SparkSession, path: str | Sequence[str]) -> DataFra
     cleaned = text.select(*[F.when(c.isin(*MISSING_TOKENS), None).otherwise(c).alias(n)
                             for c, n in zip(cols, text.columns)])
     cols = [F.col(f"`{c}`") for c in cleaned.columns]
-    fails = cleaned.agg(*[F.count_if(c.isNotNull() & c.try_cast(t).isNull()).alias(f"{t}_{i}")
+    fails = cleaned.agg(*[F.count_if(c.isNotNull() & (c.try_cast(t).isNull() | ~c.rlike(NUMBER_TEXT))).alias(f"{t}_{i}")
                           for t in ("bigint", "double") for i, c in enumerate(cols)]).first()
     typed = []
     for i, (c, name) in enumerate(zip(cols, cleaned.columns)):
@@ -68,9 +70,11 @@ def normalize_headers(df: DataFrame) -> DataFrame:
 
 
 def csv_files(spark: SparkSession, prefix: str) -> DataFrame:
-    """Files under ``prefix`` whose name ends with ``.csv`` (case-sensitive), in name order."""
+    """Files under ``prefix`` whose name ends with ``.csv`` (case-sensitive), in name order: the
+    ``path`` to read it by, and the ``uri`` that Spark reports for its rows (spaces escaped)."""
     listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-              .option("pathGlobFilter", "*.csv").load(prefix).select("path"))
+              .option("pathGlobFilter", "*.csv").load(prefix)
+              .select("path", F.col("_metadata.file_path").alias("uri")))
     return listed.orderBy("path")
 
 
@@ -94,27 +98,27 @@ def scan_csv_prefix(spark: SparkSession, prefix: str) -> DataFrame:
     """All CSV files under ``prefix`` as text, blank and index columns dropped and the rest named
     as normalised, aligned by name (one scan per distinct header), with each row's source file
     and the file's 1-based load order in name order."""
-    paths = [r["path"] for r in csv_files(spark, prefix).collect()]
-    if not paths:
+    files = csv_files(spark, prefix).collect()
+    if not files:
         raise FileNotFoundError(f"no .csv files under {prefix}")
-    headers = file_headers(spark, paths)
+    headers = file_headers(spark, [file["path"] for file in files])
     groups: dict[tuple, list[str]] = {}
-    for path in paths:
-        groups.setdefault(tuple(headers.get(path, [])), []).append(path)
+    for file in files:
+        groups.setdefault(tuple(headers.get(file["uri"], [])), []).append(file["path"])
     parts = []
     for header, members in groups.items():
         df = read_csv_verbatim(spark, members)
         named = [F.col(f"`{c}`").alias(normalised)
                  for c, raw in zip(df.columns, header) if _kept(raw)
                  for normalised in [raw.strip().replace(" ", "_").lower()]]
-        parts.append(df.select(*named, F.col("_metadata.file_path").alias("source_file")))
+        parts.append(df.select(*named, F.col("_metadata.file_path").alias("_uri")))
     out = parts[0]
     for more in parts[1:]:
         out = out.unionByName(more, allowMissingColumns=True)
     # One row per file, broadcast after a size check.
-    order = spark.createDataFrame([(p, i + 1) for i, p in enumerate(sorted(paths))],
-                                  "source_file string, load_order int")
-    return out.join(checked_broadcast(order), "source_file")
+    order = spark.createDataFrame([(file["uri"], file["path"], i + 1) for i, file in enumerate(files)],
+                                  "_uri string, source_file string, load_order int")
+    return out.join(checked_broadcast(order), "_uri").drop("_uri")
 
 
 __all__ = ["csv_files", "drop_unnamed", "file_headers", "normalize_headers", "normalise_name", "read_csv_inferred",

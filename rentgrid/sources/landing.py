@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +22,7 @@ from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, S
 from rentgrid.sources.tables import LISTING_COLUMNS
 
 LISTING_PREFIX = "landing/listings/"
+_MARK = "end"
 
 PARSED = StructType([
     StructField("records", ArrayType(ArrayType(StringType()))),
@@ -31,15 +33,17 @@ PARSED = StructType([
 def _parse_one(body: str | None) -> tuple[list[list[str]], bool]:
     """Non-empty records of one body, and whether the body ends inside a quoted field.
 
-    The strict reading detects an unterminated quote; the lenient one then keeps what was
-    uploaded, the open field running to the end of the body.
+    A record appended to the body becomes part of its last field exactly when that field is
+    still open; the open field runs to the end of the body. Cells may have any length.
     """
     if not body:
         return [], False
-    try:
-        return [r for r in csv.reader(io.StringIO(body, newline=""), strict=True) if r], False
-    except csv.Error:
-        return [r for r in csv.reader(io.StringIO(body, newline=""), strict=False) if r], True
+    csv.field_size_limit(sys.maxsize)
+    *records, last = csv.reader(io.StringIO(f"{body}\n{_MARK}", newline=""))
+    unterminated = last != [_MARK]
+    if unterminated:
+        records.append([*last[:-1], last[-1].removesuffix(f"\n{_MARK}")])
+    return [r for r in records if r], unterminated
 
 
 @F.pandas_udf(PARSED)

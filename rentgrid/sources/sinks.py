@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -47,6 +49,7 @@ def export_csv(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: st
         try:
             report.append((name, write_csv_counted(df, f"{out_dir.rstrip('/')}/{name}"), "ok"))
         except Exception:
+            logging.getLogger(__name__).exception("export of %s failed", name)
             report.append((name, None, "failed"))
     return spark.createDataFrame(report, "table_name string, row_count bigint, status string")
 

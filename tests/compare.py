@@ -19,7 +19,7 @@ def duck_over(base_dir: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(value, places: int):
     if isinstance(value, (float, decimal.Decimal)):
-        return round(float(value), places)
+        return float(f"{float(value):.{places}g}")
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
     if isinstance(value, (list, tuple)):
@@ -31,12 +31,12 @@ def _key(row):
     return tuple((v is None, str(v)) for v in row)
 
 
-def normalised(rows, places: int = 6):
+def normalised(rows, places: int = 10):
     return sorted((tuple(_norm(v, places) for v in row) for row in rows), key=_key)
 
 
-def assert_same_rows(df, con, sql: str, places: int = 6) -> None:
-    """Spark rows equal DuckDB rows as a multiset, numbers compared to ``places`` decimals."""
+def assert_same_rows(df, con, sql: str, places: int = 10) -> None:
+    """Spark rows equal DuckDB rows as a multiset, numbers compared to ``places`` significant digits."""
     got = normalised(df.collect(), places)
     want = normalised(con.execute(sql).fetchall(), places)
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from DuckDB"
