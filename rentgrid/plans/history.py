@@ -119,19 +119,21 @@ class HistoryTable:
         fresh = scd2.representatives(rows, self.dim, ["batch"])
         history = self.read()
         if history is None or not self.store.exists(name):
-            known = fresh.checkpoint()
+            known = fresh.persist()
             history = scd2.history_from_batches(known, self.dim, "batch")
         else:
             before = self.store.read(name)
-            known = scd2.representatives(before.unionByName(fresh), self.dim, ["batch"]).checkpoint()
-            changed = known.exceptAll(before).select(*[F.col(k).alias(f"_changed_{k}") for k in key]).distinct().checkpoint()
+            known = scd2.representatives(before.unionByName(fresh), self.dim, ["batch"]).persist()
+            changed = known.exceptAll(before).select(*[F.col(k).alias(f"_changed_{k}") for k in key]).distinct().persist()
             if changed.isEmpty():
+                known.unpersist()
                 return
             same = [F.col(k).eqNullSafe(F.col(f"_changed_{k}")) for k in key]
             rebuilt = scd2.history_from_batches(known.join(changed, same, "left_semi"), self.dim, "batch")
             history = history.join(changed, same, "left_anti").unionByName(rebuilt)
         self.save(history, [*self.applied(), *batches])
         self.store.replace(name, known)
+        known.unpersist()
 
 
 def batch_values(rows: DataFrame) -> list[str]:
