@@ -140,7 +140,7 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
             rows.append(("\n".join(kept), len(keys), len(keys) - len(kept)))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
-    joined = docs.join(small_side(dropped, 100_000), docs[key] == F.col("_dropped_from"), "left")
+    joined = docs.join(dropped, docs[key] == F.col("_dropped_from"), "left")
     cleaned = joined.withColumn("line_report", without(docs[text], F.col("_dropped_lines")))
     return cleaned.select(*[F.col("line_report.text").alias(text) if name == text else docs[name] for name in docs.columns],
                           F.struct("line_report.n_lines", "line_report.n_dropped").alias("line_report"))
