@@ -130,7 +130,7 @@ def _blocks(node: Node) -> str:
 def main_text(html: str | None) -> str:
     """The article's text with single spaces; empty if the page is null or holds no text."""
     builder = TreeBuilder()
-    builder.feed(html or "")
+    builder.feed(re.sub(r"<[a-zA-Z/!][^<>]*$", "", html or ""))  # a tag cut off by the end is no text
     builder.close()
     nodes = _walk(builder.root)
     _measure(nodes)
