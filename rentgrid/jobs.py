@@ -24,6 +24,7 @@ from rentgrid.plans import (
     market,
     models,
     pipeline,
+    price_moves,
     reconcile,
     reports,
     silver,
@@ -215,6 +216,36 @@ def review_velocity_by_lga_month(spark: SparkSession, base_dir: str) -> DataFram
     return market.review_velocity_by_lga_month(enriched)
 
 
+def census_weighted_area_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Area-month summary rolled up to regions, weighted by population."""
+    summary = gold.lga_month_summary(gold.enriched_from_raw(load_raw_inputs(spark, base_dir)))
+    return market.census_weighted_area_rollup(summary, read_table(spark, base_dir, "lga_regions"))
+
+
+def _facts_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    return price_moves.facts_by_area(_clean(spark, base_dir), _mapping(spark, base_dir))
+
+
+def price_change_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Percentiles of listing price changes per area."""
+    return price_moves.price_change_distribution(_facts_by_area(spark, base_dir))
+
+
+def listing_price_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of listings repriced, and by how much, per area and month."""
+    return price_moves.listing_price_volatility(_facts_by_area(spark, base_dir))
+
+
+def matched_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chained monthly price index per area from listings seen in neighbouring months."""
+    return price_moves.matched_price_index(_facts_by_area(spark, base_dir))
+
+
+def price_against_comparables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each listing's monthly price against similar listings of its suburb."""
+    return price_moves.price_against_comparables(_clean(spark, base_dir))
+
+
 # Listing and host activity.
 
 def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -241,6 +272,11 @@ def listing_churn_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.listing_churn_by_month(_clean(spark, base_dir))
 
 
+def listing_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each month's new listings still active in every later month."""
+    return activity.listing_cohort_retention(_clean(spark, base_dir))
+
+
 def host_growth_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Active, new and multi-listing hosts per month."""
     return activity.host_growth_by_month(_clean(spark, base_dir))
@@ -334,6 +370,12 @@ def superhost_transitions_by_month(spark: SparkSession, base_dir: str) -> DataFr
     return history.transitions_by_month(host_history(spark, base_dir))
 
 
+def superhost_tenure(spark: SparkSession, base_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Each host's spells as superhost; open ones count up to ``as_of`` (default: the latest scrape date)."""
+    latest = _clean(spark, base_dir).select(F.max("scraped_date"))
+    return history.superhost_tenure(host_history(spark, base_dir), as_of or latest.scalar())
+
+
 def host_state_as_of(spark: SparkSession, base_dir: str,
                      as_of: dt.datetime = dt.datetime(2020, 12, 31)) -> DataFrame:
     """Each host's recorded name and superhost flag at a moment."""

@@ -8,6 +8,8 @@ window partition. Windows only run over one row per key and month.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,16 +34,21 @@ def _latest(cols: list[str]):
     return F.max(F.struct(*cols))
 
 
-def listing_month_fact(listings: DataFrame) -> DataFrame:
+def listing_month_fact(listings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per listing and month from its latest scrape that month, with the price change
-    since the listing's previous observed month."""
+    since the listing's previous observed month.
+
+    ``keep`` names further columns to take from that scrape; with any, ``prev_month`` (the
+    previous observed month) comes along too.
+    """
     per_month = (_dated(listings).groupBy("listing_id", "month")
                  .agg(_latest(_LATEST_ORDER).alias("_r")))
     w = Window.partitionBy("listing_id").orderBy("month")
-    return (per_month.select("listing_id", "month", "_r.scraped_date", "_r.price", "_r.availability_30",
-                             "_r.num_reviews")
-            .withColumn("prev_price", F.lag("price").over(w))
-            .withColumn("price_change", (F.col("price") - F.col("prev_price")).cast("decimal(18,4)")))
+    facts = (per_month.select("listing_id", "month", "_r.scraped_date", "_r.price", "_r.availability_30",
+                              "_r.num_reviews", *[f"_r.{c}" for c in keep])
+             .withColumn("prev_price", F.lag("price").over(w))
+             .withColumn("price_change", (F.col("price") - F.col("prev_price")).cast("decimal(18,4)")))
+    return facts.withColumn("prev_month", F.lag("month").over(w)) if keep else facts
 
 
 def latest_listing_state(listings: DataFrame) -> DataFrame:
@@ -84,6 +91,21 @@ def listing_churn_by_month(listings: DataFrame) -> DataFrame:
                                for c in ["active", "new", "returning", "departed"]]))
 
 
+def listing_cohort_retention(listings: DataFrame) -> DataFrame:
+    """Of the listings that first appeared in a month, how many are active in each month since."""
+    months = _dated(listings).select("listing_id", "month").distinct()
+    last_month = months.select(F.max("month")).scalar()
+    # One row per listing and active month meets this window; what follows is one row per month pair.
+    first = F.min("month").over(Window.partitionBy("listing_id"))
+    active = months.withColumn("cohort_month", first).groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active"))
+    cohorts = active.where(F.col("month") == F.col("cohort_month")).select(
+        "cohort_month", F.col("active").alias("cohort_size"),
+        F.explode(F.sequence("cohort_month", last_month, F.expr("interval 1 month"))).alias("month"))
+    return (cohorts.join(active, ["cohort_month", "month"], "left").fillna(0, ["active"])
+            .select("cohort_month", "month", F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+                    "cohort_size", "active", (F.col("active") * F.lit(100.0) / F.col("cohort_size")).alias("retention")))
+
+
 def host_growth_by_month(listings: DataFrame) -> DataFrame:
     """Active, newly appearing and multi-listing hosts per month, and the largest host's size."""
     per_host = (_dated(listings).groupBy("host_id", "month")
@@ -157,14 +179,30 @@ def top_hosts_per_lga(enriched: DataFrame, k: int = 5) -> DataFrame:
 
 _ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in _LATEST_ORDER)
 
-LISTING_MONTH_FACT_SQL = f"""
+FACT_ROWS_SQL = f"""
 WITH c AS (SELECT *, CAST(date_trunc('month', scraped_date) AS DATE) AS month
            FROM ({CLEAN_LISTINGS_SQL}) WHERE scraped_date IS NOT NULL),
 r AS (SELECT *, row_number() OVER (PARTITION BY listing_id, month ORDER BY {_ORDER_SQL}) AS rn FROM c)
-SELECT listing_id, month, scraped_date, price, availability_30, num_reviews,
-       lag(price) OVER (PARTITION BY listing_id ORDER BY month) AS prev_price,
-       price - lag(price) OVER (PARTITION BY listing_id ORDER BY month) AS price_change
-FROM r WHERE rn = 1
+SELECT *, lag(price) OVER (PARTITION BY listing_id ORDER BY month) AS prev_price FROM r WHERE rn = 1
+"""
+
+LISTING_MONTH_FACT_SQL = f"""
+SELECT listing_id, month, scraped_date, price, availability_30, num_reviews, prev_price,
+       price - prev_price AS price_change
+FROM ({FACT_ROWS_SQL})
+"""
+
+LISTING_COHORT_RETENTION_SQL = f"""
+WITH m AS (SELECT DISTINCT listing_id, CAST(date_trunc('month', scraped_date) AS DATE) AS month
+           FROM ({CLEAN_LISTINGS_SQL}) WHERE scraped_date IS NOT NULL),
+c AS (SELECT listing_id, MIN(month) AS cohort_month FROM m GROUP BY 1),
+s AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM c GROUP BY 1),
+cal AS (SELECT *, CAST(unnest(generate_series(cohort_month, (SELECT MAX(month) FROM m), INTERVAL 1 MONTH)) AS DATE) AS month
+        FROM s)
+SELECT cal.cohort_month, cal.month, CAST(date_diff('month', cal.cohort_month, cal.month) AS INTEGER) AS months_since,
+       cohort_size, COUNT(m.month) AS active, 100.0 * COUNT(m.month) / cohort_size AS retention
+FROM cal LEFT JOIN (m JOIN c USING (listing_id)) ON c.cohort_month = cal.cohort_month AND m.month = cal.month
+GROUP BY cal.cohort_month, cal.month, cohort_size
 """
 
 LATEST_LISTING_STATE_SQL = f"""

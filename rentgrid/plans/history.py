@@ -12,7 +12,7 @@ import datetime as dt
 import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentgrid.functions import month_start, upper_key
@@ -168,6 +168,26 @@ def state_as_of(host_history: DataFrame, as_of: dt.datetime) -> DataFrame:
     return host_history.where(live).select("host_id", "host_name", "host_is_superhost", "valid_from")
 
 
+def superhost_tenure(host_history: DataFrame, as_of) -> DataFrame:
+    """Each host's unbroken spells as superhost (flag exactly ``'t'``) with their length in days.
+
+    A new name does not end a spell. An open spell has no end and counts up to ``as_of`` (a date
+    or a date column).
+    """
+    # A host has at most one version per month, so these windows stay small.
+    by_time = Window.partitionBy("host_id").orderBy("valid_from")
+    super_now = F.coalesce(F.col("host_is_superhost") == "t", F.lit(False))
+    opens = F.col("_super") & ~F.lag("_super", 1, False).over(by_time)
+    spells = (host_history.withColumn("_super", super_now).withColumn("_opens", opens.cast("int"))
+              .withColumn("spell_no", F.sum("_opens").over(by_time).cast("int")).where("_super")
+              .groupBy("host_id", "spell_no")
+              .agg(F.to_date(F.min("valid_from")).alias("started"),
+                   F.to_date(F.max(F.struct("valid_from", "valid_to"))["valid_to"]).alias("ended")))
+    until = F.coalesce("ended", as_of if isinstance(as_of, Column) else F.lit(as_of))
+    return spells.select("host_id", "spell_no", F.max("spell_no").over(Window.partitionBy("host_id")).alias("spells"),
+                         "started", "ended", F.date_diff(until, "started").alias("days"))
+
+
 def replay_counts(history: DataFrame, dimension: str, months: DataFrame) -> DataFrame:
     """Versions opened in, open at the end of, and started by the end of each batch month.
 
@@ -294,3 +314,15 @@ GROUP BY m.month
 SNAPSHOT_REPLAY_ALL_DIMENSIONS_SQL = "\nUNION ALL\n".join(
     _replay_sql(d, q) for d, q in [("host", HOST_HISTORY_SQL), ("property", PROPERTY_HISTORY_SQL),
                                    ("suburb", SUBURB_HISTORY_SQL)])
+
+SUPERHOST_TENURE_SQL = f"""
+WITH v AS (SELECT host_id, valid_from, valid_to, COALESCE(host_is_superhost = 't', FALSE) AS super FROM ({HOST_HISTORY_SQL})),
+g AS (SELECT *, (SELECT COUNT(*) FROM v o WHERE o.host_id = v.host_id AND NOT o.super AND o.valid_from < v.valid_from) AS breaks
+      FROM v WHERE super),
+s AS (SELECT host_id, breaks, CAST(MIN(valid_from) AS DATE) AS started,
+             CASE WHEN COUNT(*) = COUNT(valid_to) THEN CAST(MAX(valid_to) AS DATE) END AS ended FROM g GROUP BY 1, 2)
+SELECT host_id, CAST(row_number() OVER (PARTITION BY host_id ORDER BY started) AS INTEGER) AS spell_no,
+       CAST(COUNT(*) OVER (PARTITION BY host_id) AS INTEGER) AS spells, started, ended,
+       CAST(COALESCE(ended, (SELECT MAX(scraped_date) FROM ({CLEAN_LISTINGS_SQL}))) - started AS INTEGER) AS days
+FROM s
+"""

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentgrid.functions import month_start, strip_code_prefix, title_case, to_decimal
+from rentgrid.functions import fold_key, month_start, strip_code_prefix, title_case, to_decimal
 from rentgrid.operators.aggregates import decimal_mean, exact_mean, quantile_columns
 from rentgrid.operators.joins import checked_broadcast
 from rentgrid.operators.relational import share_of_total
@@ -37,6 +37,28 @@ def lga_price_trend(summary_exact: DataFrame) -> DataFrame:
                     change.cast("double").alias("pct_change")))
 
 
+def census_weighted_area_rollup(summary: DataFrame, regions: DataFrame) -> DataFrame:
+    """Area-month figures rolled up to regions, with means weighted by population.
+
+    Region names are compared without case and outer spaces; of several names for one area the
+    smallest counts. Areas without a region form the NULL group.
+    """
+    names = (regions.select(fold_key("lga_code").alias("_code"), fold_key("region_name").alias("region"))
+             .where("region <> ''").groupBy("_code").agg(F.min("region").alias("region")))
+    rows = summary.join(checked_broadcast(names), fold_key("lga_code") == F.col("_code"), "left")
+    weight = F.col("avg_population")
+
+    def weighted(measure: str) -> Column:
+        known = F.when(F.col(measure).isNotNull(), weight)
+        return F.try_divide(F.sum(weight * F.col(measure)), F.sum(known))
+
+    return rows.groupBy("region", "month").agg(
+        F.count(F.lit(1)).alias("areas"), F.sum("total_listings").alias("total_listings"),
+        F.sum(weight).alias("population"), weighted("avg_price").alias("avg_price"),
+        weighted("avg_median_age").alias("median_age"), weighted("avg_median_rent").alias("median_rent"),
+        weighted("avg_household_size").alias("household_size"))
+
+
 def price_outliers_by_lga_month(enriched: DataFrame) -> DataFrame:
     """Rows priced outside 1.5 interquartile ranges of their area and month ('low' or 'high').
 
@@ -279,3 +301,16 @@ SELECT lga_code, lga_name, month, COUNT(*) AS listings, COUNT(gained) AS listing
        CAST(SUM(gained) AS DOUBLE) / NULLIF(COUNT(gained), 0) AS avg_reviews_gained
 FROM g GROUP BY 1, 2, 3
 """
+
+CENSUS_WEIGHTED_AREA_ROLLUP_SQL = f"""
+WITH r AS (SELECT lower(trim(lga_code, ' ')) AS code, MIN(lower(trim(region_name, ' '))) AS region
+           FROM lga_regions WHERE trim(region_name, ' ') <> '' GROUP BY 1),
+s AS (SELECT r.region, s.*, CAST(avg_population AS DOUBLE) AS w FROM ({LGA_MONTH_SUMMARY_SQL}) s
+      LEFT JOIN r ON r.code = lower(trim(s.lga_code, ' ')))
+SELECT region, month, COUNT(*) AS areas, CAST(SUM(total_listings) AS BIGINT) AS total_listings, SUM(w) AS population,
+       SUM(w * avg_price) / NULLIF(SUM(w) FILTER (WHERE avg_price IS NOT NULL), 0) AS avg_price,
+       SUM(w * avg_median_age) / NULLIF(SUM(w) FILTER (WHERE avg_median_age IS NOT NULL), 0) AS median_age,
+       SUM(w * avg_median_rent) / NULLIF(SUM(w) FILTER (WHERE avg_median_rent IS NOT NULL), 0) AS median_rent,
+       SUM(w * avg_household_size) / NULLIF(SUM(w) FILTER (WHERE avg_household_size IS NOT NULL), 0) AS household_size
+FROM s GROUP BY region, month
+"""

@@ -7,7 +7,7 @@ import decimal
 
 import duckdb
 
-RAW_TABLES = ["listings_raw", "census_g01", "census_g02", "lga_codes", "suburb_lgas", "landing_files"]
+RAW_TABLES = ["listings_raw", "census_g01", "census_g02", "lga_codes", "suburb_lgas", "landing_files", "lga_regions"]
 
 
 def duck_over(base_dir: str) -> duckdb.DuckDBPyConnection:
