@@ -165,8 +165,14 @@ def fit_tagger(texts: list[str], rounds: int = 150, rate: float = 0.2, decay: fl
 
 
 def learn_tagger(docs: DataFrame, key: str = "doc_id", text: str = "text", training_rows: int = 400) -> SecretTagger:
-    """Fit a tagger on at most `training_rows` texts with digits, chosen by a hash of the key."""
-    rows = (docs.filter(F.col(text).rlike("[0-9]{4}")).select(F.col(text).alias("text"), F.xxhash64(key).alias("order"))
+    """Fit a tagger on at most `training_rows` texts with digits, chosen by a hash of the key.
+
+    The hashes are chosen first, so that only the chosen texts travel to the driver.
+    """
+    texts = docs.select(F.col(text).alias("text"), F.xxhash64(key).alias("order"))
+    has_digits = F.col("text").rlike("[0-9]{4}")
+    last = texts.filter(has_digits).select("order").orderBy("order").limit(training_rows).agg(F.max("order")).first()[0]
+    rows = (texts.filter(F.col("order") <= last).filter(has_digits)
             .orderBy("order", "text").limit(training_rows).collect())
     return fit_tagger([row.text for row in rows])
 
