@@ -152,7 +152,8 @@ def near_copy_classes(docs: DataFrame, size: int = 5, percent: int = 80, key: st
     later = stored(members.filter("id <> first").select("id"))
     sizes, links = similar_links(texts.join(small_side(later), "id", "left_anti"), size, percent)
     classes = stored(components(links))
-    sized = sizes.groupBy("id").agg(F.max("n").alias("n")).join(classes, "id", "left")
+    # Stored, so that the join below reads plain shuffles and Spark can split a text with very many copies.
+    sized = stored(sizes.groupBy("id").agg(F.max("n").alias("n")).join(classes, "id", "left"))
     return (members.join(sized.withColumnRenamed("id", "first"), "first")
             .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
                     F.when(F.col("n") == 0, F.col("id")).otherwise(F.coalesce("root", "first")).alias("component_id")))
