@@ -13,6 +13,7 @@ import heapq
 import math
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,8 @@ from rentgrid.sources.tables import read_table
 
 OPTIONS = 4
 _CACHED_WORDS = 400_000
+_SHORT = 32
+_WORDS_AT_ONCE = 2000
 _WORD = re.compile(r"[ \n][^ \n]*")
 
 
@@ -44,9 +47,27 @@ class Lattice:
                     self.score[piece.replace("▁", " ")] = i, -math.log(2 - model.get_score(i))
         self.byte_ids = {text: i for i, text in enumerate(self.text_of) if model.is_byte(i)}
         self.byte_score = -math.log(len(self.text_of))
+        for text, i in self.byte_ids.items():
+            if text.isascii():
+                self.score.setdefault(text.decode(), (i, self.byte_score))
         self.longest = max(map(len, self.score))
+        self._index_pieces()
         self.clear()
 
+    def _index_pieces(self) -> None:
+        """Tables for looking up many words at once: a trie of the pieces, and scores by id (last: none)."""
+        self.scores, children, piece_at = np.full(len(self.text_of) + 1, -np.inf), {}, [-1]
+        for piece, (number, score) in self.score.items():
+            self.scores[number] = score
+            state = 0
+            for character in piece:
+                state = children.setdefault(state << 21 | ord(character), len(piece_at))
+                if state == len(piece_at):
+                    piece_at.append(-1)
+            piece_at[state] = number
+        self.piece_at = np.array(piece_at, np.int32)
+        self.steps, self.next_state = np.array(sorted(children.items()), np.int64).T.copy()
+
     def clear(self) -> None:
         self.index: dict[str, int] = {}
         self.ids: list[bytes] = []
@@ -71,29 +92,91 @@ class Lattice:
             found.append(options[:OPTIONS])
         return found[-1]
 
+    def best_of_many(self, words: list[str]) -> tuple[np.ndarray, list[bytes]]:
+        """What `best` finds, for words of one length at once: log-probabilities and ids of all options.
+
+        Missing options, and words that need single bytes, have a log-probability of minus infinity.
+        """
+        n, length = len(words), len(words[0])
+        span = min(length, self.longest)
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64).reshape(n, length)
+        pieces = np.full((length + 1, n, span), -1, np.int32)  # by end, word, and piece length less one
+        rows, starts = np.divmod(np.arange(n * length), length)
+        states = np.zeros(n * length, np.int64)
+        for size in range(span):
+            inside = starts + size < length
+            rows, starts = rows[inside], starts[inside]
+            steps = states[inside] << 21 | codes[rows, starts + size]
+            at = np.minimum(np.searchsorted(self.steps, steps), len(self.steps) - 1)
+            known = self.steps[at] == steps
+            rows, starts, states = rows[known], starts[known], self.next_state[at[known]]
+            pieces[starts + size + 1, rows, size] = self.piece_at[states]
+
+        best, source = np.full((length + 1, n, OPTIONS), -np.inf), np.zeros((length + 1, n, OPTIONS), np.int64)
+        best[0, :, 0] = 0
+        for end in range(1, length + 1):
+            width = min(end, span)
+            before = best[end - width : end][::-1].transpose(1, 0, 2)
+            values = (before + self.scores[pieces[end, :, :width]][:, :, None]).reshape(n, -1)
+            source[end] = np.argpartition(-values, OPTIONS - 1, axis=1)[:, :OPTIONS]
+            best[end] = np.take_along_axis(values, source[end], axis=1)
+
+        option = np.argsort(-best[length], axis=1, kind="stable")
+        likely = np.take_along_axis(best[length], option, axis=1)
+        word, at, first = np.arange(n)[:, None], np.full((n, OPTIONS), length), np.full((n, OPTIONS), length)
+        ids = np.zeros((n, OPTIONS, length), "<u4")
+        for column in range(length - 1, -1, -1):
+            size, option = np.divmod(source[at, word, option], OPTIONS)
+            ids[:, :, column] = pieces[at, word, size]
+            first[at > 0] = column
+            at = np.maximum(at - size - 1, 0)
+            if not at.any():
+                break
+        data, width = ids.tobytes(), 4 * length
+        return likely, [data[row * width + 4 * skip : (row + 1) * width] for row, skip in enumerate(first.ravel().tolist())]
+
+    def _add(self, words: list[str], likely: np.ndarray, ids: list[bytes]) -> None:
+        at = len(self.index)
+        self.index.update(zip(words, range(at, at + len(words))))
+        while len(self.index) > len(self.chances):
+            self.chances = np.concatenate([self.chances, np.zeros_like(self.chances)])
+        weights = np.exp(likely - likely[:, :1])
+        self.chances[at : at + len(words)] = weights / weights.sum(axis=1, keepdims=True)
+        self.ids += ids
+
     def learn(self, words: set[str]) -> None:
+        """Find the options of new words."""
+        by_length, single = defaultdict(list), []
         for word in words:
-            at = self.index[word] = len(self.index)
-            if at >= len(self.chances):
-                self.chances = np.concatenate([self.chances, np.zeros_like(self.chances)])
+            (by_length[len(word)] if len(word) <= _SHORT else single).append(word)
+        for group in by_length.values():
+            for start in range(0, len(group), _WORDS_AT_ONCE):
+                part = group[start : start + _WORDS_AT_ONCE]
+                likely, ids = self.best_of_many(part)
+                found = likely[:, 0] > -np.inf
+                if not found.all():
+                    single += [word for word, ok in zip(part, found) if not ok]
+                    ids = [own for i, own in enumerate(ids) if found[i // OPTIONS]]
+                    part, likely = [word for word, ok in zip(part, found) if ok], likely[found]
+                self._add(part, likely, ids)
+        for word in single:
             options = self.best(word)
-            weights = [math.exp(value - options[0][0]) for value, _ in options]
-            self.chances[at, : len(options)] = np.array(weights) / sum(weights)
-            for _, path in options:
-                ids = []
+            likely, ids = np.full((1, OPTIONS), -np.inf), [b""] * OPTIONS
+            for i, (value, path) in enumerate(options):
+                pieces = []
                 while path:
                     path, piece = path
-                    ids.append(piece)
-                self.ids.append(np.array(ids[::-1], "<u4").tobytes())
-            self.ids += [b""] * (OPTIONS - len(options))
+                    pieces.append(piece)
+                likely[0, i], ids[i] = value, np.array(pieces[::-1], "<u4").tobytes()
+            self._add([word], likely, ids)
 
-    def words(self, text: str) -> np.ndarray:
-        """Numbers of the text's words (with the space that SentencePiece puts first)."""
-        words = _WORD.findall(" " + text)
+    def words(self, texts: list[str]) -> list[np.ndarray]:
+        """Numbers of each text's words (with the space that SentencePiece puts first)."""
+        split = [_WORD.findall(" " + text) for text in texts]
         if len(self.index) > _CACHED_WORDS:
             self.clear()
-        self.learn({*words} - self.index.keys())
-        return np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+        self.learn(set().union(*split) - self.index.keys())
+        return [np.fromiter(map(self.index.__getitem__, words), np.int64, len(words)) for words in split]
 
     def decode(self, ids: bytes) -> str:
         """The text that ids stand for."""
@@ -176,9 +259,8 @@ def sample_segmentations(docs: DataFrame, model: str, count: int = 2, seed: int
         for batch in batches:
             for first in range(0, len(batch), 200):
                 rows, part = [], batch.iloc[first : first + 200]
-                for doc, state, body in zip(part["key"], part["state"], part["text"]):
-                    body = body or ""
-                    words = lattice.words(body)
+                texts = [body or "" for body in part["text"]]
+                for doc, state, body, words in zip(part["key"], part["state"], texts, lattice.words(texts)):
                     drawn = draw(lattice.chances[words], count, np.random.Generator(np.random.PCG64(state & (1 << 63) - 1)))
                     for number, (choice, likely, inclusion) in enumerate(drawn):
                         ids = b"".join(map(lattice.ids.__getitem__, (words * OPTIONS + choice).tolist()))

@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 
-from rentgrid.llm.segmentations import draw, sample_segmentations
+from rentgrid.llm.segmentations import Lattice, draw, sample_segmentations
 
 # Made-up texts, some deliberately odd.
 TEXTS = [None, "", " ", "a", "two words", "  a\n\n b\t", "é 🙂 中\x00", "w" * 5000, "many words here " * 500]
@@ -37,3 +37,14 @@ def test_draws_follow_the_law_of_sampling_without_replacement():
         assert first != second
         assert abs(seen / n - law[first] * law[second] / (1 - law[first])) < 0.015
     assert len(draw(chances, 99, rng)) == 6
+
+
+def test_searching_many_words_at_once_equals_one_by_one():
+    lattice = Lattice(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    words = [" rental", "\nrental", " été's", " 9$x\t\x00", " 中文", " 🙂a", " ", " " + "long" * 20]
+    (numbers,) = lattice.words(["".join(words)[1:]])
+    for word, number in zip(words, numbers):
+        values = [value for value, _ in lattice.best(word)]
+        expected = np.exp(np.array(values) - values[0])
+        assert np.allclose(lattice.chances[number, : len(values)], expected / expected.sum())
+        assert b"".join(lattice.text_of[i] for i in np.frombuffer(lattice.ids[4 * number], "<u4")) == word.encode()
