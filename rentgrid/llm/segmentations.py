@@ -31,6 +31,18 @@ _WORDS_AT_ONCE = 2000
 _WORD = re.compile(r"[ \n][^ \n]*")
 
 
+def _with_room(table: np.ndarray, rows: int) -> np.ndarray:
+    while rows > len(table):
+        table = np.concatenate([table, np.zeros_like(table)])
+    return table
+
+
+def _joined(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Stretches of `values`, one after the other."""
+    ends = sizes.cumsum()
+    return values[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+
+
 class Lattice:
     """The vocabulary, and the segmentations of the words seen so far."""
 
@@ -50,6 +62,9 @@ class Lattice:
         for text, i in self.byte_ids.items():
             if text.isascii():
                 self.score.setdefault(text.decode(), (i, self.byte_score))
+        self.text = np.frombuffer(b"".join(self.text_of), np.uint8)
+        self.text_sizes = np.array([len(text) for text in self.text_of])
+        self.text_starts = self.text_sizes.cumsum() - self.text_sizes
         self.longest = max(map(len, self.score))
         self._index_pieces()
         self.clear()
@@ -70,8 +85,9 @@ class Lattice:
 
     def clear(self) -> None:
         self.index: dict[str, int] = {}
-        self.ids: list[bytes] = []
         self.chances = np.zeros((1024, OPTIONS))
+        self.ids, self.n_ids = np.zeros(1024, "<u4"), 0
+        self.starts, self.sizes = np.zeros((1024, OPTIONS), np.int64), np.zeros((1024, OPTIONS), np.int64)
 
     def best(self, word: str) -> list[tuple[float, tuple]]:
         """The most likely segmentations as log-probability and nested ids, best first."""
@@ -92,8 +108,8 @@ class Lattice:
             found.append(options[:OPTIONS])
         return found[-1]
 
-    def best_of_many(self, words: list[str]) -> tuple[np.ndarray, list[bytes]]:
-        """What `best` finds, for words of one length at once: log-probabilities and ids of all options.
+    def best_of_many(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What `best` finds, for words of one length at once: log-probabilities, right-aligned ids, and their number.
 
         Missing options, and words that need single bytes, have a log-probability of minus infinity.
         """
@@ -101,6 +117,7 @@ class Lattice:
         span = min(length, self.longest)
         codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64).reshape(n, length)
         pieces = np.full((length + 1, n, span), -1, np.int32)  # by end, word, and piece length less one
+        scores = np.full(pieces.shape, -np.inf)
         rows, starts = np.divmod(np.arange(n * length), length)
         states = np.zeros(n * length, np.int64)
         for size in range(span):
@@ -110,14 +127,15 @@ class Lattice:
             at = np.minimum(np.searchsorted(self.steps, steps), len(self.steps) - 1)
             known = self.steps[at] == steps
             rows, starts, states = rows[known], starts[known], self.next_state[at[known]]
-            pieces[starts + size + 1, rows, size] = self.piece_at[states]
+            found = self.piece_at[states]
+            pieces[starts + size + 1, rows, size], scores[starts + size + 1, rows, size] = found, self.scores[found]
 
         best, source = np.full((length + 1, n, OPTIONS), -np.inf), np.zeros((length + 1, n, OPTIONS), np.int64)
         best[0, :, 0] = 0
         for end in range(1, length + 1):
             width = min(end, span)
             before = best[end - width : end][::-1].transpose(1, 0, 2)
-            values = (before + self.scores[pieces[end, :, :width]][:, :, None]).reshape(n, -1)
+            values = (before + scores[end, :, :width, None]).reshape(n, -1)
             source[end] = np.argpartition(-values, OPTIONS - 1, axis=1)[:, :OPTIONS]
             best[end] = np.take_along_axis(values, source[end], axis=1)
 
@@ -132,17 +150,19 @@ class Lattice:
             at = np.maximum(at - size - 1, 0)
             if not at.any():
                 break
-        data, width = ids.tobytes(), 4 * length
-        return likely, [data[row * width + 4 * skip : (row + 1) * width] for row, skip in enumerate(first.ravel().tolist())]
-
-    def _add(self, words: list[str], likely: np.ndarray, ids: list[bytes]) -> None:
-        at = len(self.index)
-        self.index.update(zip(words, range(at, at + len(words))))
-        while len(self.index) > len(self.chances):
-            self.chances = np.concatenate([self.chances, np.zeros_like(self.chances)])
+        return likely, ids, length - first
+
+    def _add(self, words: list[str], likely: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
+        at, end = len(self.index), len(self.index) + len(words)
+        self.index.update(zip(words, range(at, end)))
+        self.chances, self.starts, self.sizes = (_with_room(x, end) for x in (self.chances, self.starts, self.sizes))
         weights = np.exp(likely - likely[:, :1])
-        self.chances[at : at + len(words)] = weights / weights.sum(axis=1, keepdims=True)
-        self.ids += ids
+        self.chances[at:end] = weights / weights.sum(axis=1, keepdims=True)
+        self.ids = _with_room(self.ids, self.n_ids + ids.size)
+        self.ids[self.n_ids : self.n_ids + ids.size] = ids.ravel()
+        self.starts[at:end] = self.n_ids + np.arange(1, sizes.size + 1).reshape(sizes.shape) * ids.shape[2] - sizes
+        self.sizes[at:end] = sizes
+        self.n_ids += ids.size
 
     def learn(self, words: set[str]) -> None:
         """Find the options of new words."""
@@ -152,23 +172,24 @@ class Lattice:
         for group in by_length.values():
             for start in range(0, len(group), _WORDS_AT_ONCE):
                 part = group[start : start + _WORDS_AT_ONCE]
-                likely, ids = self.best_of_many(part)
+                likely, ids, sizes = self.best_of_many(part)
                 found = likely[:, 0] > -np.inf
                 if not found.all():
                     single += [word for word, ok in zip(part, found) if not ok]
-                    ids = [own for i, own in enumerate(ids) if found[i // OPTIONS]]
-                    part, likely = [word for word, ok in zip(part, found) if ok], likely[found]
-                self._add(part, likely, ids)
+                    part = [word for word, ok in zip(part, found) if ok]
+                self._add(part, likely[found], ids[found], sizes[found])
         for word in single:
-            options = self.best(word)
-            likely, ids = np.full((1, OPTIONS), -np.inf), [b""] * OPTIONS
-            for i, (value, path) in enumerate(options):
-                pieces = []
+            likely, spelled = np.full((1, OPTIONS), -np.inf), [[] for _ in range(OPTIONS)]
+            for i, (value, path) in enumerate(self.best(word)):
+                likely[0, i] = value
                 while path:
                     path, piece = path
-                    pieces.append(piece)
-                likely[0, i], ids[i] = value, np.array(pieces[::-1], "<u4").tobytes()
-            self._add([word], likely, ids)
+                    spelled[i].append(piece)
+            sizes = np.array([[len(pieces) for pieces in spelled]])
+            ids = np.zeros((1, OPTIONS, sizes.max()), "<u4")
+            for i, pieces in enumerate(spelled):
+                ids[0, i, ids.shape[2] - len(pieces) :] = pieces[::-1]
+            self._add([word], likely, ids, sizes)
 
     def words(self, texts: list[str]) -> list[np.ndarray]:
         """Numbers of each text's words (with the space that SentencePiece puts first)."""
@@ -178,9 +199,13 @@ class Lattice:
         self.learn(set().union(*split) - self.index.keys())
         return [np.fromiter(map(self.index.__getitem__, words), np.int64, len(words)) for words in split]
 
-    def decode(self, ids: bytes) -> str:
+    def spell(self, words: np.ndarray, choice: np.ndarray) -> np.ndarray:
+        """The ids of words in the chosen segmentations."""
+        return _joined(self.ids, self.starts[words, choice], self.sizes[words, choice])
+
+    def decode(self, ids: np.ndarray) -> str:
         """The text that ids stand for."""
-        return b"".join(map(self.text_of.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode()[1:]
+        return _joined(self.text, self.text_starts[ids], self.text_sizes[ids]).tobytes().decode()[1:]
 
 
 def _below(mass: float, bound: float, rng: np.random.Generator) -> float:
@@ -263,8 +288,8 @@ def sample_segmentations(docs: DataFrame, model: str, count: int = 2, seed: int
                 for doc, state, body, words in zip(part["key"], part["state"], texts, lattice.words(texts)):
                     drawn = draw(lattice.chances[words], count, np.random.Generator(np.random.PCG64(state & (1 << 63) - 1)))
                     for number, (choice, likely, inclusion) in enumerate(drawn):
-                        ids = b"".join(map(lattice.ids.__getitem__, (words * OPTIONS + choice).tolist()))
-                        rows.append((doc, number, ids, likely, inclusion, lattice.decode(ids) == body))
+                        ids = lattice.spell(words, choice)
+                        rows.append((doc, number, ids.tobytes(), likely, inclusion, lattice.decode(ids) == body))
                 yield pd.DataFrame(rows, columns=["key", "sample", "ids", "log_probability", "log_inclusion", "decoded"])
 
     kind = docs.schema[key].dataType.simpleString()

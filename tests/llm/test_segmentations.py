@@ -47,4 +47,4 @@ def test_searching_many_words_at_once_equals_one_by_one():
         values = [value for value, _ in lattice.best(word)]
         expected = np.exp(np.array(values) - values[0])
         assert np.allclose(lattice.chances[number, : len(values)], expected / expected.sum())
-        assert b"".join(lattice.text_of[i] for i in np.frombuffer(lattice.ids[4 * number], "<u4")) == word.encode()
+        assert b"".join(lattice.text_of[i] for i in lattice.spell(np.array([number]), np.array([0]))) == word.encode()
