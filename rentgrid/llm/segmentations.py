@@ -282,8 +282,8 @@ def sample_segmentations(docs: DataFrame, model: str, count: int = 2, seed: int
             _lattices[model] = Lattice(model)
         lattice = _lattices[model]
         for batch in batches:
-            for first in range(0, len(batch), 200):
-                rows, part = [], batch.iloc[first : first + 200]
+            for first in range(0, len(batch), 1000):
+                rows, part = [], batch.iloc[first : first + 1000]
                 texts = [body or "" for body in part["text"]]
                 for doc, state, body, words in zip(part["key"], part["state"], texts, lattice.words(texts)):
                     drawn = draw(lattice.chances[words], count, np.random.Generator(np.random.PCG64(state & (1 << 63) - 1)))
