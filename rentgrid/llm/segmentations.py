@@ -1,19 +1,20 @@
 """Several distinct random segmentations of a text into SentencePiece ids, and their decoding.
 
-The lattice of a text is a chain of words, since pieces never cross a space or line break; each word
-offers its most likely segmentations. Gumbel top-k search draws whole segmentations without replacement:
-a queue holds disjoint regions of the lattice by the largest perturbed log-probability inside, the best
-region yields its segmentation, and what remains of it is split where other segmentations first differ.
+The lattice of a text is a chain of words, since pieces never cross a space or line break. Forward sums over
+all pieces of a word give each piece's chance given where it ends, so a segmentation is drawn exactly, from
+the end of the text to its start. Gumbel top-k search draws whole segmentations without replacement: a queue
+holds disjoint regions of the lattice by the largest perturbed log-probability inside, the best region yields
+its segmentation, and what remains of it is split at the pieces where other segmentations first differ.
 A piece's probability falls with its rank in the vocabulary. Draws are seeded by the row's key.
 """
 
 from __future__ import annotations
 
 import heapq
+import itertools
 import math
 import os
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,11 +25,18 @@ from sentencepiece import SentencePieceProcessor
 
 from rentgrid.sources.tables import read_table
 
-OPTIONS = 4
-_CACHED_WORDS = 400_000
-_SHORT = 32
-_WORDS_AT_ONCE = 2000
+_CACHED_PIECES = 4_000_000
+_CHARACTERS_AT_ONCE = 100_000
+_TEXT_AT_ONCE = 500_000
 _WORD = re.compile(r"[ \n][^ \n]*")
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """SplitMix64: numbers `_STEP` apart become independent random ones."""
+    values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> np.uint64(31)
 
 
 def _with_room(table: np.ndarray, rows: int) -> np.ndarray:
@@ -43,8 +51,17 @@ def _joined(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nda
     return values[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
 
+def _utf8_size(codes: np.ndarray) -> np.ndarray:
+    return 1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000)
+
+
 class Lattice:
-    """The vocabulary, and the segmentations of the words seen so far."""
+    """The vocabulary, and the lattices of the words seen so far.
+
+    A node is a place in a word where a piece can end; its pieces lie in a row, the longest first. Of each piece
+    are kept the number, the node before it (-1 at the start of the word), its chance, and that of the node's others.
+    A character without a piece of its own is spelled in bytes; its number is the vocabulary's size plus its code.
+    """
 
     def __init__(self, path: str):
         model = SentencePieceProcessor(model_file=path)
@@ -59,6 +76,7 @@ class Lattice:
                     self.score[piece.replace("▁", " ")] = i, -math.log(2 - model.get_score(i))
         self.byte_ids = {text: i for i, text in enumerate(self.text_of) if model.is_byte(i)}
         self.byte_score = -math.log(len(self.text_of))
+        self.id_of_byte = np.array([self.byte_ids[bytes([byte])] for byte in range(256)])
         for text, i in self.byte_ids.items():
             if text.isascii():
                 self.score.setdefault(text.decode(), (i, self.byte_score))
@@ -84,124 +102,126 @@ class Lattice:
         self.steps, self.next_state = np.array(sorted(children.items()), np.int64).T.copy()
 
     def clear(self) -> None:
-        self.index: dict[str, int] = {}
-        self.chances = np.zeros((1024, OPTIONS))
-        self.ids, self.n_ids = np.zeros(1024, "<u4"), 0
-        self.starts, self.sizes = np.zeros((1024, OPTIONS), np.int64), np.zeros((1024, OPTIONS), np.int64)
-
-    def best(self, word: str) -> list[tuple[float, tuple]]:
-        """The most likely segmentations as log-probability and nested ids, best first."""
-        score, longest = self.score, self.longest
-        found: list[list[tuple[float, tuple]]] = [[(0.0, ())]]
-        for end in range(1, len(word) + 1):
-            options = []
-            for start in range(max(0, end - longest), end):
-                if piece := score.get(word[start:end]):
-                    options += [(value + piece[1], (before, piece[0])) for value, before in found[start]]
-            if not options:
-                for value, before in found[end - 1]:
-                    for byte in word[end - 1].encode():
-                        value, before = value + self.byte_score, (before, self.byte_ids[bytes([byte])])
-                    options.append((value, before))
-            if len(options) > 1:
-                options.sort(key=lambda option: -option[0])
-            found.append(options[:OPTIONS])
-        return found[-1]
-
-    def best_of_many(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """What `best` finds, for words of one length at once: log-probabilities, right-aligned ids, and their number.
-
-        Missing options, and words that need single bytes, have a log-probability of minus infinity.
-        """
-        n, length = len(words), len(words[0])
-        span = min(length, self.longest)
-        codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64).reshape(n, length)
-        pieces = np.full((length + 1, n, span), -1, np.int32)  # by end, word, and piece length less one
-        scores = np.full(pieces.shape, -np.inf)
-        rows, starts = np.divmod(np.arange(n * length), length)
-        states = np.zeros(n * length, np.int64)
+        self.index: dict[str, int] = {}  # the last node of each word
+        self.first, self.n_nodes = np.zeros(1024, np.int64), 0
+        self.piece, self.before = np.zeros(1024, np.int32), np.zeros(1024, np.int32)
+        self.chance, self.others, self.n_pieces = np.zeros(1024), np.zeros(1024), 0
+
+    def _matches(self, words: list[str], lengths: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers (-1: none) and log-probabilities of the pieces that end at each node, by length less one."""
+        span = min(int(lengths[0]), self.longest)
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        pieces = np.full((len(codes), span), -1, np.int32)
+        ends, at, states = np.repeat(lengths.cumsum(), lengths), np.arange(len(codes)), np.zeros(len(codes), np.int64)
         for size in range(span):
-            inside = starts + size < length
-            rows, starts = rows[inside], starts[inside]
-            steps = states[inside] << 21 | codes[rows, starts + size]
-            at = np.minimum(np.searchsorted(self.steps, steps), len(self.steps) - 1)
-            known = self.steps[at] == steps
-            rows, starts, states = rows[known], starts[known], self.next_state[at[known]]
-            found = self.piece_at[states]
-            pieces[starts + size + 1, rows, size], scores[starts + size + 1, rows, size] = found, self.scores[found]
-
-        best, source = np.full((length + 1, n, OPTIONS), -np.inf), np.zeros((length + 1, n, OPTIONS), np.int64)
-        best[0, :, 0] = 0
-        for end in range(1, length + 1):
-            width = min(end, span)
-            before = best[end - width : end][::-1].transpose(1, 0, 2)
-            values = (before + scores[end, :, :width, None]).reshape(n, -1)
-            source[end] = np.argpartition(-values, OPTIONS - 1, axis=1)[:, :OPTIONS]
-            best[end] = np.take_along_axis(values, source[end], axis=1)
-
-        option = np.argsort(-best[length], axis=1, kind="stable")
-        likely = np.take_along_axis(best[length], option, axis=1)
-        word, at, first = np.arange(n)[:, None], np.full((n, OPTIONS), length), np.full((n, OPTIONS), length)
-        ids = np.zeros((n, OPTIONS, length), "<u4")
-        for column in range(length - 1, -1, -1):
-            size, option = np.divmod(source[at, word, option], OPTIONS)
-            ids[:, :, column] = pieces[at, word, size]
-            first[at > 0] = column
-            at = np.maximum(at - size - 1, 0)
-            if not at.any():
-                break
-        return likely, ids, length - first
-
-    def _add(self, words: list[str], likely: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
-        at, end = len(self.index), len(self.index) + len(words)
-        self.index.update(zip(words, range(at, end)))
-        self.chances, self.starts, self.sizes = (_with_room(x, end) for x in (self.chances, self.starts, self.sizes))
-        weights = np.exp(likely - likely[:, :1])
-        self.chances[at:end] = weights / weights.sum(axis=1, keepdims=True)
-        self.ids = _with_room(self.ids, self.n_ids + ids.size)
-        self.ids[self.n_ids : self.n_ids + ids.size] = ids.ravel()
-        self.starts[at:end] = self.n_ids + np.arange(1, sizes.size + 1).reshape(sizes.shape) * ids.shape[2] - sizes
-        self.sizes[at:end] = sizes
-        self.n_ids += ids.size
-
-    def learn(self, words: set[str]) -> None:
-        """Find the options of new words."""
-        by_length, single = defaultdict(list), []
-        for word in words:
-            (by_length[len(word)] if len(word) <= _SHORT else single).append(word)
-        for group in by_length.values():
-            for start in range(0, len(group), _WORDS_AT_ONCE):
-                part = group[start : start + _WORDS_AT_ONCE]
-                likely, ids, sizes = self.best_of_many(part)
-                found = likely[:, 0] > -np.inf
-                if not found.all():
-                    single += [word for word, ok in zip(part, found) if not ok]
-                    part = [word for word, ok in zip(part, found) if ok]
-                self._add(part, likely[found], ids[found], sizes[found])
-        for word in single:
-            likely, spelled = np.full((1, OPTIONS), -np.inf), [[] for _ in range(OPTIONS)]
-            for i, (value, path) in enumerate(self.best(word)):
-                likely[0, i] = value
-                while path:
-                    path, piece = path
-                    spelled[i].append(piece)
-            sizes = np.array([[len(pieces) for pieces in spelled]])
-            ids = np.zeros((1, OPTIONS, sizes.max()), "<u4")
-            for i, pieces in enumerate(spelled):
-                ids[0, i, ids.shape[2] - len(pieces) :] = pieces[::-1]
-            self._add([word], likely, ids, sizes)
+            inside = at + size < ends[at]
+            at, states = at[inside], states[inside]
+            steps = states << 21 | codes[at + size]
+            found = np.minimum(np.searchsorted(self.steps, steps), len(self.steps) - 1)
+            known = self.steps[found] == steps
+            at, states = at[known], self.next_state[found[known]]
+            pieces[node[at + size], size] = self.piece_at[states]
+        scores = self.scores[pieces]
+        spelled = np.flatnonzero(pieces[node, 0] < 0)
+        pieces[node[spelled], 0] = len(self.text_of) + codes[spelled]
+        scores[node[spelled], 0] = self.byte_score * _utf8_size(codes[spelled])
+        return pieces, scores
+
+    def _add(self, words: list[str]) -> None:
+        """Build the lattices of new words, given the longest first."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        counts = np.searchsorted(-lengths, -np.arange(lengths[0]))  # words that reach each place
+        offsets = np.concatenate([[0], counts.cumsum()])
+        places = np.arange(lengths.sum()) - np.repeat(lengths.cumsum() - lengths, lengths)
+        pieces, scores = self._matches(words, lengths, offsets[places] + np.repeat(np.arange(len(words)), lengths))
+        sums = np.zeros(len(pieces))
+        for place, count in enumerate(counts.tolist()):
+            start, width = offsets[place], min(place, pieces.shape[1])
+            values = scores[start : start + count]
+            if width:
+                earlier = offsets[place - width : place][::-1]
+                values[:, :width] += sums[earlier + np.arange(count)[:, None]]
+            top = values.max(axis=1)
+            sums[start : start + count] = total = top + np.log(np.exp(values - top[:, None]).sum(axis=1))
+            values -= total[:, None]
+
+        node, column = np.nonzero(pieces[:, ::-1] >= 0)
+        size = pieces.shape[1] - 1 - column
+        place = np.repeat(np.arange(len(counts)), counts)[node]
+        start = place - size - 1
+        chance = np.exp(scores[node, size])
+        first = np.searchsorted(node, np.arange(len(pieces)))
+        minor = np.where(chance > 0.5, 0, chance)
+        others = np.where(chance > 0.5, np.add.reduceat(minor, first)[node], 1 - chance)
+
+        nodes, end = self.n_nodes, self.n_pieces + len(node)
+        self.first = _with_room(self.first, nodes + len(pieces) + 1)
+        self.first[nodes : nodes + len(pieces) + 1] = self.n_pieces + np.append(first, len(node))
+        new = {"piece": pieces[node, size], "chance": chance, "others": others,
+               "before": np.where(start < 0, -1, nodes + offsets[start] + node - offsets[place])}
+        for name, values in new.items():
+            setattr(self, name, _with_room(getattr(self, name), end))
+            getattr(self, name)[self.n_pieces : end] = values
+        self.index.update(zip(words, (nodes + offsets[lengths - 1] + np.arange(len(words))).tolist()))
+        self.n_nodes, self.n_pieces = nodes + len(pieces), end
 
     def words(self, texts: list[str]) -> list[np.ndarray]:
-        """Numbers of each text's words (with the space that SentencePiece puts first)."""
-        split = [_WORD.findall(" " + text) for text in texts]
-        if len(self.index) > _CACHED_WORDS:
+        """The last nodes of each text's words (with the space that SentencePiece puts first), last word first."""
+        split = [_WORD.findall(" " + text)[::-1] for text in texts]
+        if self.n_pieces > _CACHED_PIECES:
             self.clear()
-        self.learn(set().union(*split) - self.index.keys())
+        part, room = [], _CHARACTERS_AT_ONCE
+        for word in sorted(set().union(*split) - self.index.keys(), key=len, reverse=True):
+            if part and len(word) > room:
+                self._add(part)
+                part, room = [], _CHARACTERS_AT_ONCE
+            part.append(word)
+            room -= len(word)
+        if part:
+            self._add(part)
         return [np.fromiter(map(self.index.__getitem__, words), np.int64, len(words)) for words in split]
 
-    def spell(self, words: np.ndarray, choice: np.ndarray) -> np.ndarray:
-        """The ids of words in the chosen segmentations."""
-        return _joined(self.ids, self.starts[words, choice], self.sizes[words, choice])
+    def pick(self, nodes: np.ndarray, chances: np.ndarray) -> np.ndarray:
+        """A piece that ends at each node, for uniform random numbers."""
+        found, last = self.first[nodes], self.first[nodes + 1] - 1
+        left = chances - self.chance[found]
+        todo = np.flatnonzero((left >= 0) & (found < last))
+        while len(todo):
+            found[todo] += 1
+            left[todo] -= self.chance[found[todo]]
+            todo = todo[(left[todo] >= 0) & (found[todo] < last[todo])]
+        return found
+
+    def paths(self, words: list[np.ndarray], seeds: np.ndarray) -> list[np.ndarray]:
+        """A random segmentation of each text, as places of its pieces in the tables, last piece first."""
+        n_words = np.array([len(own) for own in words])
+        number = np.arange(n_words.sum()) - np.repeat(n_words.cumsum() - n_words, n_words)
+        states = _mixed(np.repeat(seeds, n_words) + number.astype(np.uint64) * _STEP)
+        at, nodes, sizes, steps = np.arange(len(states)), np.concatenate(words), np.zeros(len(states), np.int64), []
+        while len(at):
+            states += _STEP
+            found = self.pick(nodes, (_mixed(states) >> np.uint64(11)) * 2.0**-53)
+            steps.append((at, found))
+            sizes[at] += 1
+            nodes = self.before[found]
+            more = nodes >= 0
+            at, nodes, states = at[more], nodes[more], states[more]
+        starts = sizes.cumsum() - sizes
+        path = np.zeros(sizes.sum(), np.int64)
+        for step, (at, found) in enumerate(steps):
+            path[starts[at] + step] = found
+        return np.split(path, np.append(starts, len(path))[n_words.cumsum()[:-1]])
+
+    def spell(self, path: np.ndarray) -> np.ndarray:
+        """The ids of a segmentation, in the order of the text."""
+        pieces = self.piece[path[::-1]]
+        in_bytes = pieces >= len(self.text_of)
+        if in_bytes.any():
+            codes, sizes = pieces[in_bytes] - len(self.text_of), np.ones(len(pieces), np.int64)
+            sizes[in_bytes] = _utf8_size(codes)
+            pieces, in_bytes = np.repeat(pieces, sizes), np.repeat(in_bytes, sizes)
+            pieces[in_bytes] = self.id_of_byte[np.frombuffer("".join(map(chr, codes.tolist())).encode(), np.uint8)]
+        return pieces.astype("<u4")
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ids stand for."""
@@ -214,58 +234,75 @@ def _below(mass: float, bound: float, rng: np.random.Generator) -> float:
     return value if bound == math.inf else -float(np.logaddexp(-bound, -value))
 
 
-def draw(chances: np.ndarray, count: int, rng: np.random.Generator) -> list[tuple[np.ndarray, float, float]]:
-    """Up to `count` distinct option choices per word, with log-probability and log inclusion score.
+def draw(lattice: Lattice, free: list[np.ndarray], rng: np.random.Generator) -> list[tuple[np.ndarray, float, float]]:
+    """As many distinct segmentations of a text as `free` has, with log-probability and log inclusion score.
 
-    `chances` has a row of option probabilities per word. Fewer come back if the lattice has fewer.
+    `free` holds independent random segmentations; each new sample takes from one of them the words that follow
+    its first difference from earlier samples. Fewer come back only if the text has fewer segmentations.
     """
-    n, rows = len(chances), np.arange(len(chances))
-    sums = chances.cumsum(axis=1)
-
-    def free(start: int) -> np.ndarray:
-        return np.minimum((rng.random(n - start)[:, None] * sums[start:, -1:] >= sums[start:]).sum(axis=1), OPTIONS - 1)
-
-    def rest(choice: np.ndarray, start: int, barred: np.ndarray) -> np.ndarray:
-        """Log-mass of what agrees with `choice` before each word and differs there."""
-        own = chances[rows, choice]
-        other = np.where(np.arange(OPTIONS) == choice[:, None], 0, chances)
-        other[start] = np.where(barred, 0, other[start])
+    def push(path: np.ndarray, start: int, barred: list[int], mass: np.ndarray, bound: float) -> None:
+        if (top := mass.max()) > -np.inf:
+            total = top + math.log(np.exp(mass - top).sum())
+            heapq.heappush(queue, (-_below(total, bound, rng), next(order), path, start, barred, mass))
+
+    def open_chances(piece: int, barred: list[int]) -> tuple[int, np.ndarray]:
+        """The first piece of a piece's node, and the chances there without the barred ones."""
+        node = np.searchsorted(lattice.first[: lattice.n_nodes + 1], piece, side="right") - 1
+        first = int(lattice.first[node])
+        chances = lattice.chance[first : lattice.first[node + 1]].copy()
+        chances[np.array(barred) - first] = 0
+        return first, chances
+
+    def rest(path: np.ndarray, start: int, barred: list[int]) -> np.ndarray:
+        """Log-mass of what agrees with `path` before each piece and differs there."""
+        other = lattice.others[path]
+        if barred:
+            other[start] = open_chances(path[start], [*barred, path[start]])[1].sum()
         with np.errstate(divide="ignore"):
-            mass = np.log(other.sum(axis=1)) + np.concatenate([[0], np.log(own).cumsum()[:-1]])
+            mass = np.log(other)
+        mass[1:] += np.log(lattice.chance[path[:-1]]).cumsum()
         mass[:start] = -np.inf
         return mass
 
-    def push(choice: np.ndarray, start: int, barred: np.ndarray, mass: np.ndarray, bound: float) -> None:
-        if (top := mass.max()) > -np.inf:
-            total = top + math.log(np.exp(mass - top).sum())
-            heapq.heappush(queue, (-_below(total, bound, rng), len(queue) + 1000 * len(found), choice, start, barred, mass))
-
     queue: list[tuple] = []
-    choice, found = free(0), []
-    found.append(choice)
-    none = np.zeros(OPTIONS, bool)
-    push(choice, 0, none, rest(choice, 0, none), _below(0.0, math.inf, rng))
-    while queue and len(found) < count:
+    order, found = itertools.count(), [free[0]]
+    push(free[0], 0, [], rest(free[0], 0, []), _below(0.0, math.inf, rng))
+    while queue and len(found) < len(free):
         value, _, base, start, barred, mass = heapq.heappop(queue)
         weights = np.exp(mass - mass.max()).cumsum()
         at = int(np.searchsorted(weights, rng.random() * weights[-1], side="right"))
-        closed = (barred if at == start else none) | (np.arange(OPTIONS) == base[at])
-        options = np.where(closed, 0, chances[at]).cumsum()
-        choice = np.concatenate([base[:at], [np.searchsorted(options, rng.random() * options[-1], side="right")], free(at + 1)])
-        found.append(choice)
+        closed = [*(barred if at == start else []), int(base[at])]
+        first, chances = open_chances(base[at], closed)
+        chances = chances.cumsum()
+        own = [first + int(np.searchsorted(chances, rng.random() * chances[-1], side="right"))]
+        while (node := lattice.before[own[-1]]) >= 0:
+            own.append(int(lattice.pick(np.array([node]), rng.random(1))[0]))
+        words_before = np.count_nonzero(lattice.before[base[:at]] < 0)
+        onward = np.flatnonzero(lattice.before[free[len(found)]] < 0)[words_before] + 1
+        path = np.concatenate([base[:at], own, free[len(found)][onward:]])
+        found.append(path)
         others = mass.copy()
         others[at] = -np.inf
         push(base, start, barred, others, -value)
-        push(choice, at, closed, rest(choice, at, closed), -value)
+        push(path, at, closed, rest(path, at, closed), -value)
     limit = -queue[0][0] if queue else -math.inf
     result = []
-    for choice in found:
-        likely = float(np.log(chances[rows, choice]).sum())
+    for path in found:
+        likely = float(np.log(lattice.chance[path]).sum())
         gap = likely - limit
-        result.append((choice, likely, gap if gap < -30 else math.log(-math.expm1(-math.exp(min(gap, 50))))))
+        result.append((path, likely, gap if gap < -30 else math.log(-math.expm1(-math.exp(min(gap, 50))))))
     return result
 
 
+def sample_texts(lattice: Lattice, texts: list[str], states: np.ndarray, n: int) -> Iterator[list[tuple[np.ndarray, float, float]]]:
+    """Up to `n` distinct segmentations of each text as ids, log-probability and log inclusion score."""
+    words, states = lattice.words(texts), states.astype(np.uint64)
+    free = [lattice.paths(words, _mixed(_mixed(states) + np.array(i, np.uint64))) for i in range(n)]
+    for state, *own in zip(states.tolist(), *free):
+        drawn = draw(lattice, own, np.random.Generator(np.random.PCG64(state)))
+        yield [(lattice.spell(path), likely, inclusion) for path, likely, inclusion in drawn]
+
+
 _lattices: dict[str, Lattice] = {}
 
 
@@ -282,14 +319,12 @@ def sample_segmentations(docs: DataFrame, model: str, count: int = 2, seed: int
             _lattices[model] = Lattice(model)
         lattice = _lattices[model]
         for batch in batches:
-            for first in range(0, len(batch), 1000):
-                rows, part = [], batch.iloc[first : first + 1000]
-                texts = [body or "" for body in part["text"]]
-                for doc, state, body, words in zip(part["key"], part["state"], texts, lattice.words(texts)):
-                    drawn = draw(lattice.chances[words], count, np.random.Generator(np.random.PCG64(state & (1 << 63) - 1)))
-                    for number, (choice, likely, inclusion) in enumerate(drawn):
-                        ids = lattice.spell(words, choice)
-                        rows.append((doc, number, ids.tobytes(), likely, inclusion, lattice.decode(ids) == body))
+            texts = batch["text"].fillna("")
+            for _, part in batch.assign(text=texts).groupby(texts.str.len().cumsum() // _TEXT_AT_ONCE):
+                rows, drawn = [], sample_texts(lattice, part["text"].tolist(), part["state"].to_numpy(), count)
+                for doc, body, samples in zip(part["key"], part["text"], drawn):
+                    rows += [(doc, number, ids.tobytes(), likely, inclusion, lattice.decode(ids) == body)
+                             for number, (ids, likely, inclusion) in enumerate(samples)]
                 yield pd.DataFrame(rows, columns=["key", "sample", "ids", "log_probability", "log_inclusion", "decoded"])
 
     kind = docs.schema[key].dataType.simpleString()
