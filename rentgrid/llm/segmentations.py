@@ -1,11 +1,12 @@
 """Several distinct random segmentations of a text into SentencePiece ids, and their decoding.
 
-The lattice of a text is a chain of words, since pieces never cross a space or line break. Forward sums over
-all pieces of a word give each piece's chance given where it ends, so a segmentation is drawn exactly, from
-the end of the text to its start. Gumbel top-k search draws whole segmentations without replacement: a queue
-holds disjoint regions of the lattice by the largest perturbed log-probability inside, the best region yields
-its segmentation, and what remains of it is split at the pieces where other segmentations first differ.
-A piece's probability falls with its rank in the vocabulary. Draws are seeded by the row's key.
+The lattice of a text is a chain of words, each with the spaces before it, since no piece has a space or line
+break after another character. Forward sums over all pieces of a word give each piece's chance given where it
+ends, so a segmentation is drawn exactly, from the end of the text to its start. Gumbel top-k search draws
+whole segmentations without replacement: a queue holds disjoint regions of the lattice by the largest perturbed
+log-probability inside, the best region yields its segmentation, and what remains of it is split at the pieces
+where other segmentations first differ. A piece's probability falls with its rank in the vocabulary. Draws are
+seeded by the row's key.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from rentgrid.sources.tables import read_table
 _CACHED_PIECES = 4_000_000
 _CHARACTERS_AT_ONCE = 100_000
 _TEXT_AT_ONCE = 500_000
-_WORD = re.compile(r"[ \n][^ \n]*")
+_WORD = re.compile(r"(?: +|\n)[^ \n]*")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -166,7 +167,7 @@ class Lattice:
         self.n_nodes, self.n_pieces = nodes + len(pieces), end
 
     def words(self, texts: list[str]) -> list[np.ndarray]:
-        """The last nodes of each text's words (with the space that SentencePiece puts first), last word first."""
+        """The last nodes of each text's words, last word first; SentencePiece puts a space before the text."""
         split = [_WORD.findall(" " + text)[::-1] for text in texts]
         if self.n_pieces > _CACHED_PIECES:
             self.clear()

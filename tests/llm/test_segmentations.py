@@ -54,7 +54,7 @@ def samples(lattice, text, count, seeds):
 
 
 def test_every_segmentation_can_be_drawn(lattice):
-    for text in ["rentals", "a été", "x\ny 🙂a", "中文字中文"]:
+    for text in ["rentals", "a été", "x\ny 🙂a", "中文字中文", "a    b", "\n     x "]:
         expected = all_segmentations(lattice, " " + text)
         (drawn,) = samples(lattice, text, len(expected) + 5, np.array([7]))
         assert len(drawn) == len(expected)
