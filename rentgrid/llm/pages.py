@@ -22,14 +22,16 @@ from rentgrid.sources.tables import read_table
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small "
               "span strike strong sub sup time tt u var".split())
-_DROPPED_TAGS = set("script style noscript template head nav footer aside form button select textarea iframe svg "
-                    "object canvas dialog menu".split())
-# Words of class, id and role attributes that mark parts other than the article.
-_DROPPED_WORDS = set("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
-                     "cookie cookies disqus footer menu modal nav navbar navigation newsletter notice popup promo "
-                     "related replies share sharing sidebar social sponsor sponsored subscribe widget".split())
+_NO_TEXT = set("script style head title iframe svg canvas".split())
+# Tags, and words of class, id and role attributes, that mark parts other than the article.
+_MARKED_TAGS = set("noscript template nav footer aside form button select textarea object dialog menu".split())
+_MARKED_WORDS = set("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
+                    "cookie cookies disqus footer menu modal nav navbar navigation newsletter notice popup promo "
+                    "related replies share sharing sidebar social sponsor sponsored subscribe widget".split())
 _ENDS_PARAGRAPH = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main "
                       "nav ol p pre section table ul".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_ITEMS = set("li dt dd thead tbody tfoot tr td th caption figcaption".split())
 _CLOSED_BY_SAME = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                    "th": {"td", "th"}, "option": {"option"}}
 
@@ -37,10 +39,20 @@ _CLOSED_BY_SAME = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {
 class Node:
     """An element with its text and children in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "dropped", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "parts", "dropped", "marked", "chars", "tags", "link_chars", "link_tags", "density")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool = False):
-        self.tag, self.parent, self.parts, self.dropped = tag, parent, [], dropped
+    def __init__(self, tag: str, parent: Node | None, marked: bool = False):
+        self.tag, self.parent, self.parts, self.dropped, self.marked = tag, parent, [], tag in _NO_TEXT or marked, marked
+
+    def path(self) -> list[Node]:
+        """The element and those around it, up to the body."""
+        found = [self]
+        while found[-1].parent:
+            found.append(found[-1].parent)
+        return found
+
+    def mostly_links(self) -> bool:
+        return 2 * self.link_chars > self.chars
 
 
 class TreeBuilder(HTMLParser):
@@ -71,7 +83,7 @@ class TreeBuilder(HTMLParser):
         marks = {word for name, value in attrs if name in ("class", "id", "role") and value
                  for word in re.split(r"[^a-z]+", value.lower())}
         inside = self.at.tag in ("article", "main")
-        node = Node(tag, self.at, tag in _DROPPED_TAGS or bool(marks & _DROPPED_WORDS) and tag not in ("article", "main")
+        node = Node(tag, self.at, tag in _MARKED_TAGS or bool(marks & _MARKED_WORDS) and tag not in ("article", "main")
                     or tag == "header" and not inside or any(name == "hidden" for name, _ in attrs))
         self.at.parts.append(node)
         if tag not in _VOID:
@@ -114,6 +126,29 @@ def _measure(nodes: list[Node]) -> None:
         node.density = node.chars / tags * math.log(node.chars / links * tags / link_tags + 1) / math.log(base + 1)
 
 
+def _densest(nodes: list[Node]) -> Node:
+    """The node whose children have the largest sum of densities."""
+    _measure(nodes)
+    sums = {node: sum(n.density for n in node.parts if isinstance(n, Node) and not n.dropped) for node in nodes}
+    return max(nodes, key=lambda node: (sums[node], node.chars))
+
+
+def _drop_thin(root: Node) -> None:
+    """Leave out thin parts beside the densest subtree, and thin blocks of links inside it."""
+    best = _densest(_walk(root))
+    path = best.path()
+    threshold = min(node.density for node in path)
+    for inner, outer in zip(path, path[1:]):
+        for part in outer.parts:
+            if isinstance(part, Node) and part is not inner and not part.dropped and part.density < threshold:
+                flows = part.tag in ("p", "article", "main") or part.tag in _INLINE
+                part.dropped = part.tag not in _HEADINGS and (not flows or part.mostly_links())
+    if not best.mostly_links():
+        for node in _walk(best)[1:]:
+            block = node.tag not in _HEADINGS | _ITEMS | _INLINE | {"p"}
+            node.dropped = block and node.density < threshold and node.mostly_links()
+
+
 def _blocks(node: Node) -> str:
     """The subtree's text; block borders and line breaks become white space."""
     found, todo = [], [node]
@@ -132,22 +167,7 @@ def main_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(re.sub(r"<[a-zA-Z/!][^<>]*$", "", html or ""))  # a tag cut off by the end is no text
     builder.close()
-    nodes = _walk(builder.root)
-    _measure(nodes)
-    sums = {id(node): sum(n.density for n in node.parts if isinstance(n, Node) and not n.dropped) for node in nodes}
-    best = max(nodes, key=lambda node: (sums[id(node)], node.chars))
-    path = [best]
-    while path[-1].parent:
-        path.append(path[-1].parent)
-    holder = next((node for node in reversed(path) if node.tag in ("article", "main")), None)
-    if holder:
-        return _blocks(holder)
-    threshold = min(node.density for node in path)
-    for inner, outer in zip(path, path[1:]):
-        for part in outer.parts:
-            if isinstance(part, Node) and part is not inner and not part.dropped and part.density < threshold \
-                    and part.tag not in ("h1", "h2", "h3", "h4", "h5", "h6", "p", *_INLINE):
-                part.dropped = True
+    _drop_thin(builder.root)
     return _blocks(builder.root)
 
 

@@ -23,3 +23,20 @@ def test_layouts_without_an_article_element():
             'story &eacute;.</p><p>More of the story follows here.</p><div class="comments"><p>I like it</p></div></div></body>')
     assert pages.main_text(page) == "Title Long words of the story é. More of the story follows here."
     assert [pages.main_text(x) for x in (None, "", "<p", "a < b", "<div>" * 3000 + "deep")] == ["", "", "", "a < b", "deep"]
+
+
+# Made-up story for the layouts below.
+LONG = "<p>The tenants of the old house met in the yard, and each of them told how the roof had come to leak.</p>"
+TEXT = LONG[3:-4]
+
+
+def test_text_spread_over_articles_is_kept_whole():
+    page = f"<main><article>{LONG * 3}</article><article><h2>Part two</h2>{LONG}</article><article>{LONG * 2}</article></main>"
+    assert pages.main_text(page) == " ".join([TEXT] * 3 + ["Part two"] + [TEXT] * 3)
+
+
+def test_thin_links_in_an_article_are_left_out():
+    links = "<ul class=x1><li><a href=a>Other</a><li><a href=b>More</a></ul><div class=x2><a href=c>Offer of the day</a></div>"
+    assert pages.main_text(f"<article>{LONG * 3}{links}<ul><li>a roof<li>a yard</ul></article>") == " ".join(
+        [TEXT] * 3 + ["a roof a yard"])
+    assert pages.main_text(f"<main>{links}<section>{LONG * 3}</section></main>") == " ".join([TEXT] * 3)
