@@ -3,7 +3,8 @@
 The page is parsed to a tree. A node's density is its characters per tag, lowered by the share of its
 text that sits in links. The subtree whose children have the largest sum of densities holds the article;
 its ancestors' other parts are taken along if they are at least as dense as the thinnest node between
-the subtree and the body.
+the subtree and the body. Names such as "sidebar" or <nav> are hints: what they mark is left out unless
+it holds that subtree or most of the page's unlinked text. <article> and <main> are hints too.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ class Node:
     __slots__ = ("tag", "parent", "parts", "dropped", "marked", "chars", "tags", "link_chars", "link_tags", "density")
 
     def __init__(self, tag: str, parent: Node | None, marked: bool = False):
-        self.tag, self.parent, self.parts, self.dropped, self.marked = tag, parent, [], tag in _NO_TEXT or marked, marked
+        self.tag, self.parent, self.parts, self.dropped, self.marked = tag, parent, [], tag in _NO_TEXT, marked
 
     def path(self) -> list[Node]:
         """The element and those around it, up to the body."""
@@ -133,6 +134,25 @@ def _densest(nodes: list[Node]) -> Node:
     return max(nodes, key=lambda node: (sums[node], node.chars))
 
 
+def _drop_marked(root: Node) -> None:
+    """Leave out marked elements, but for those that hold the densest subtree or most of the unlinked text.
+
+    The latter go all the same if an <article> or <main> with text lies beside them: long footers of short articles.
+    """
+    nodes = _walk(root)
+    around = set(_densest(nodes).path())
+    own = {node: int(node.tag in ("article", "main") and node.chars > 0) for node in nodes}
+    inside, above = dict(own), {root: 0}
+    for node in reversed(nodes[1:]):
+        inside[node.parent] += inside[node]
+    for node in nodes[1:]:
+        above[node] = above[node.parent] + own[node.parent]
+    for node in nodes:
+        most = 2 * (node.chars - node.link_chars) > root.chars - root.link_chars
+        if node.marked and node not in around:
+            node.dropped = not most or inside[root] > inside[node] + above[node]
+
+
 def _drop_thin(root: Node) -> None:
     """Leave out thin parts beside the densest subtree, and thin blocks of links inside it."""
     best = _densest(_walk(root))
@@ -167,6 +187,7 @@ def main_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(re.sub(r"<[a-zA-Z/!][^<>]*$", "", html or ""))  # a tag cut off by the end is no text
     builder.close()
+    _drop_marked(builder.root)
     _drop_thin(builder.root)
     return _blocks(builder.root)
 

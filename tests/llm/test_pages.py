@@ -40,3 +40,10 @@ def test_thin_links_in_an_article_are_left_out():
     assert pages.main_text(f"<article>{LONG * 3}{links}<ul><li>a roof<li>a yard</ul></article>") == " ".join(
         [TEXT] * 3 + ["a roof a yard"])
     assert pages.main_text(f"<main>{links}<section>{LONG * 3}</section></main>") == " ".join([TEXT] * 3)
+
+
+def test_marked_wrappers_keep_their_article():
+    side = "<div class=sidebar><p>Buy a roof</p></div>"
+    for start, end in [('<div class="content has-sidebar">', "</div>"), ('<div id="page" class="no-comments"><article>', "</article></div>"),
+                       ("<form>", "</form>"), ("<div hidden>", "</div>")]:
+        assert pages.main_text(f"<body>{start}{LONG * 2}{side}{end}{side}</body>") == f"{TEXT} {TEXT}", start
