@@ -1,14 +1,17 @@
 """Search for secrets in texts: fixed patterns, and a linear-chain conditional random field beside them.
 
-The field tags the tokens of every long run that holds a digit as the beginning of a secret, inside one,
-or outside, from their shape, the neighbouring tokens and words, and features of the whole text. It
-learns from what the patterns find in a bounded sample, so it also recognises look-alikes that no
-pattern covers. Secrets never span white space, so runs are decoded one by one, exactly, by Viterbi.
+The field tags every token of a text as the beginning of a secret, inside one, or outside, from its
+shape, the neighbouring tokens and words, and features of the whole text. It learns from what the patterns
+find in a bounded sample and in a few examples, so it also recognises look-alikes that no pattern covers. Secrets never span white
+space, so runs without it are decoded one by one, exactly, by Viterbi; equal runs in equal places only once.
 """
 
 from __future__ import annotations
 
+import functools
+import itertools
 import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -22,16 +25,24 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
                      re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_DIGIT = re.compile(r"[0-9]")
-_RUN = re.compile(r"[A-Za-z0-9+/_.=-]+")
-_RUN_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-")
-_TOKEN = re.compile(r"[A-Za-z0-9+=]+")
-_KEYWORD = re.compile(r"(?i)(pass|pwd|secret|token|key|auth|bearer|credential)\W*$")
-_SHAPES = [re.compile(p) for p in (r"[0-9]+", r"[A-Za-z]+", r"[0-9a-f]+", r"[0-9A-F]+", r"[0-9A-Z]+", r"[0-9a-z]+", r".+")]
-_MIN_RUN = 12
+# A run, and what separates it from the one before.
+_RUN = re.compile(r"""([\s"'`<>()\[\]{},;:=]*)([^\s"'`<>()\[\]{},;:=]+)""")
+_TOKEN = re.compile(r"(?:[^\W_]|\+)+")
+_KEYWORDS = "pass(?:word|wd|phrase|code)?|pwd|secret|token|key|auth|bearer|credential"
+_KEYWORD = re.compile(rf"(?i)(?:{_KEYWORDS})s?\W*$")
+_SHAPES = [re.compile(p) for p in (r"[0-9]+", r"[^\W\d_]+", r"[0-9a-f]+", r"[0-9A-F]+", r"[0-9A-Z]+", r"[0-9a-z]+", r".+")]
+_WIDTH = 2 * len(_SHAPES) + 14
+_CACHED_RUNS = 200_000
+# Made-up texts to learn from beside a corpus: assigned secrets of all shapes, since those of one corpus may all look alike.
+_EXAMPLES = [f"{name}{sign}{value}" for name in ("password", "secret", "token", "api_key") for sign in (": ", "=", ' = "')
+             for value in ("hunter22", "Xk9fQ2ab", "open-sesame-door", "OPENSESAME", "84629173", "rosebud", "a1B2.c3D4_e5")]
+_EXAMPLES += ["Note: the secret of a good token is its key, and the author keeps the password in a safe. Open: 10:30 to 18:00.",
+              "See: https://example.org/a-page/of-2024.html or write to the office (room 12b), phone: 555-0134, total = 1200.50.",
+              "It was a well-known house: large, old and quiet; name = value, size: 24x36, model: AB12, date: 2024-05-17."] * 20
 _OUT, _BEGIN, _IN = range(3)
 _FORBIDDEN = -1e4
 Span = tuple[int, int, str, int]  # start, end, kind, start of the part to hide
+Look = tuple[tuple[tuple[int, int], ...], int]  # shape and length of a run's tokens; what surrounds it, in bits
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -42,34 +53,35 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))
 
 
-def runs_with_digits(text: str) -> list[tuple[int, int]]:
-    """Stretches of at least 12 identifier characters that hold a digit."""
-    found, at = [], 0
-    while digit := _DIGIT.search(text, at):
-        start = digit.start()
-        while start > at and text[start - 1] in _RUN_CHARS:
-            start -= 1
-        at = _RUN.match(text, start).end()
-        if at - start >= _MIN_RUN:
-            found.append((start, at))
-    return found
-
-
-def _features(text: str, start: int, end: int, symbol_rich: bool) -> tuple[list[tuple[int, int]], np.ndarray]:
-    """The tokens of a run and their 0/1 features."""
-    tokens = [m.span() for m in _TOKEN.finditer(text, start, end)]
-    before = text[max(0, start - 24) : start]
-    keyword, assigned = bool(_KEYWORD.search(before)), before.rstrip(" \"'")[-1:] in ("=", ":")
-    shapes = [next(i for i, shape in enumerate(_SHAPES) if shape.fullmatch(text, *span)) for span in tokens]
-    rows = np.zeros((len(tokens), 2 * len(_SHAPES) + 13))
-    for i, (a, b) in enumerate(tokens):
-        rows[i, shapes[i]] = 1
+def _look(tokens: list[str], around: int) -> Look:
+    """What the field knows of a run. `around`: 1 after an assignment sign, 2 after a keyword, 4 in a text rich in symbols."""
+    return tuple((next(i for i, shape in enumerate(_SHAPES) if shape.fullmatch(token)),
+                  min(5, len(token).bit_length()) + (len(token) >= 24)) for token in tokens), around
+
+
+@functools.cache
+def _word_look(length: int, around: int) -> Look:
+    """The look of a run that is one word of letters."""
+    return _look(["x" * length], around)
+
+
+def _features(look: Look) -> np.ndarray:
+    """The 0/1 features of a run's tokens."""
+    tokens, around = look
+    assigned, keyword, symbol_rich = around & 1, around >> 1 & 1, around >> 2
+    rows = np.zeros((len(tokens), _WIDTH))
+    for i, (shape, size) in enumerate(tokens):
+        rows[i, shape] = 1
         if i:
-            rows[i, len(_SHAPES) + shapes[i - 1]] = 1
+            rows[i, len(_SHAPES) + tokens[i - 1][0]] = 1
         rest = rows[i, 2 * len(_SHAPES) :]
-        rest[min(5, (b - a).bit_length())] = 1
-        rest[6:] = 1, keyword, assigned, i == 0, len(tokens) == 1, b - a >= 24, symbol_rich
-    return tokens, rows
+        rest[min(5, size)] = 1
+        rest[6:] = 1, keyword, assigned, keyword & assigned, i == 0, len(tokens) == 1, size > 5, symbol_rich
+    return rows
+
+
+def _assigned(gap: str) -> bool:
+    return gap.rstrip(" \"'")[-1:] in ("=", ":")
 
 
 def _symbol_rich(text: str) -> bool:
@@ -86,6 +98,9 @@ class SecretTagger:
 
     def __init__(self, weights: np.ndarray, moves: np.ndarray):
         self.weights, self.moves = weights, moves
+        self.states: dict[Look, list[int]] = {}
+        self.runs: list[dict[str, tuple[list[tuple[int, int]], bool]]] = [{} for _ in range(8)]
+        self.quiet: list[set[str]] = [set(), set()]  # runs without secrets or keywords, unless something precedes them
 
     def tag(self, rows: np.ndarray) -> list[int]:
         """The most likely states (Viterbi)."""
@@ -100,50 +115,90 @@ class SecretTagger:
             states.append(int(choice[states[-1]]))
         return states[::-1]
 
+    def secrets_in(self, run: str, around: int) -> list[tuple[int, int]]:
+        """Start and end of the secrets in a run."""
+        word = run.rstrip(".!?")
+        if word.isalpha():
+            tokens, look = [(0, len(word))], _word_look(len(word), around)
+        else:
+            tokens = [m.span() for m in _TOKEN.finditer(run)]
+            look = _look([run[a:b] for a, b in tokens], around)
+        if not tokens:
+            return []
+        if look not in self.states:
+            if len(self.states) >= _CACHED_RUNS:
+                self.states.clear()
+            self.states[look] = self.tag(_features(look))
+        own: list[tuple[int, int]] = []
+        for (a, b), state in zip(tokens, self.states[look]):
+            if state == _BEGIN:
+                own.append((a, b))
+            elif state == _IN and own:
+                own[-1] = own[-1][0], b
+        return own
+
     def spans(self, text: str) -> list[Span]:
         """Secrets that the field finds in a text."""
-        found, rich = [], None
-        for start, end in runs_with_digits(text):
-            rich = _symbol_rich(text) if rich is None else rich
-            tokens, rows = _features(text, start, end, rich)
-            if not tokens:
+        pairs, rich, keyword, hits = _RUN.findall(text), 4 * _symbol_rich(text), False, []
+        quiet = self.quiet[rich // 4]
+        for i, (gap, run) in enumerate(pairs):
+            if gap == " " and run in quiet and not keyword:
                 continue
-            own: list[list[int]] = []
-            for (a, b), state in zip(tokens, self.tag(rows)):
-                if state == _BEGIN:
-                    own.append([a, b])
-                elif state == _IN and own:
-                    own[-1][1] = b
-            found += [(a, b, "model", a) for a, b in own]
+            around = rich + 2 * keyword + _assigned(gap)
+            known = self.runs[around]
+            if run not in known:
+                if len(known) >= _CACHED_RUNS:
+                    known.clear()
+                    quiet.clear()
+                known[run] = self.secrets_in(run, around), bool(_KEYWORD.search(run[-24:]))
+            own, keyword = known[run]
+            if own:
+                hits.append((i, own))
+            elif around == rich and not keyword:
+                quiet.add(run)
+        found: list[Span] = []
+        ends = [0, *itertools.accumulate(len(gap) + len(run) for gap, run in pairs)] if hits else []
+        for i, own in hits:
+            at = ends[i] + len(pairs[i][0])
+            for a, b in own:
+                padding = text[at + b : at + b + 2]
+                found.append((at + a, at + b + len(padding) - len(padding.lstrip("=")), "model", at + a))
         return found
 
 
-def fit_tagger(texts: list[str], rounds: int = 150, rate: float = 0.2, decay: float = 1e-3) -> SecretTagger:
-    """Fit the field by gradient ascent on the likelihood of the tags that the patterns imply.
-
-    Without any run to learn from, the field tags everything as outside.
-    """
-    chains = []
+def _chains(texts: list[str]) -> Counter[tuple[Look, tuple[int, ...]]]:
+    """How often runs of each look have which tags, by the patterns."""
+    chains: Counter[tuple[Look, tuple[int, ...]]] = Counter()
     for text in texts:
-        hits, rich = pattern_spans(text), _symbol_rich(text)
-        for start, end in runs_with_digits(text):
-            tokens, rows = _features(text, start, end, rich)
-            secret = [any(hide < b and a < stop for _, stop, _, hide in hits) for a, b in tokens]
+        hits, rich, at, keyword = pattern_spans(text), 4 * _symbol_rich(text), 0, False
+        for gap, run in _RUN.findall(text):
+            at += len(gap)
+            tokens = [m.span() for m in _TOKEN.finditer(run)]
             if 0 < len(tokens) <= 16:
-                chains.append((rows, [_OUT if not s else _IN if i and secret[i - 1] else _BEGIN for i, s in enumerate(secret)]))
-    width = 2 * len(_SHAPES) + 13
-    weights, moves = np.zeros((width, 3)), np.zeros((3, 3))
-    moves[_OUT, _IN] = _FORBIDDEN
-    if not chains:
-        weights[2 * len(_SHAPES) + 6, _OUT] = 1.0
-        return SecretTagger(weights, moves)
+                secret = [any(hide < at + b and at + a < stop for _, stop, _, hide in hits) for a, b in tokens]
+                tags = tuple(_OUT if not s else _IN if i and secret[i - 1] else _BEGIN for i, s in enumerate(secret))
+                chains[_look([run[a:b] for a, b in tokens], rich + 2 * keyword + _assigned(gap)), tags] += 1
+            keyword = bool(_KEYWORD.search(run[-24:]))
+            at += len(run)
+    return chains
+
+
+def fit_tagger(texts: list[str], rounds: int = 300, rate: float = 0.1, decay: float = 0.1) -> SecretTagger:
+    """Fit the field by gradient ascent (Adam) on the likelihood of the tags that the patterns imply."""
+    counted = _chains([*texts, *_EXAMPLES])
+    chains = [(_features(look), tags) for look, tags in counted]
+    weights, moves = np.zeros((_WIDTH, 3)), np.zeros((3, 3))
+    moves[_OUT, _IN] = moves[_BEGIN, _BEGIN] = moves[_IN, _BEGIN] = _FORBIDDEN
     n, length = len(chains), max(len(tags) for _, tags in chains)
-    x, y, real = np.zeros((n, length, width)), np.zeros((n, length, 3)), np.zeros((n, length), bool)
+    times = np.array([*counted.values()], float)[:, None, None]
+    x, y, real = np.zeros((n, length, _WIDTH)), np.zeros((n, length, 3)), np.zeros((n, length), bool)
     for i, (rows, tags) in enumerate(chains):
         x[i, : len(tags)], real[i, : len(tags)] = rows, True
         y[i, np.arange(len(tags)), tags] = 1
-    seen_moves = np.einsum("nti,ntj->ij", y[:, :-1], y[:, 1:])
-    for _ in range(rounds):
+    seen_moves = np.einsum("nti,ntj->ij", y[:, :-1] * times, y[:, 1:])
+    flat, allowed = x.reshape(-1, _WIDTH), moves > _FORBIDDEN / 2
+    mean, square = np.zeros((_WIDTH + 3, 3)), np.zeros((_WIDTH + 3, 3))
+    for step_no in range(1, rounds + 1):
         scores = x @ weights
         scores[:, 0, _IN] += _FORBIDDEN
         ahead, behind = np.zeros((n, length, 3)), np.zeros((n, length, 3))
@@ -157,22 +212,26 @@ def fit_tagger(texts: list[str], rounds: int = 150, rate: float = 0.2, decay: fl
             onward = moves + (scores[:, t + 1] + behind[:, t + 1])[:, None, :]
             behind[:, t] = np.where(real[:, t + 1, None], _log_sum(onward, 2), 0)
             both = np.exp(ahead[:, t, :, None] + onward - total[:, None, None])
-            expected_moves += (both * real[:, t + 1, None, None]).sum(axis=0)
+            expected_moves += (both * real[:, t + 1, None, None] * times).sum(axis=0)
         chance = np.exp(ahead + behind - total[:, None, None]) * real[:, :, None]
-        weights += rate * (np.einsum("ntf,nts->fs", x, y - chance) / n * 10 - decay * weights)
-        moves += np.where(moves > _FORBIDDEN / 2, rate * ((seen_moves - expected_moves) / n * 10 - decay * moves), 0)
+        slope = np.concatenate([flat.T @ ((y - chance) * times).reshape(-1, 3) - decay * weights,
+                                np.where(allowed, seen_moves - expected_moves - decay * moves, 0)])
+        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
+        change = rate * mean / (1 - 0.9**step_no) / (np.sqrt(square / (1 - 0.99**step_no)) + 1e-8)
+        weights += change[:_WIDTH]
+        moves += change[_WIDTH:]
     return SecretTagger(weights, moves)
 
 
 def learn_tagger(docs: DataFrame, key: str = "doc_id", text: str = "text", training_rows: int = 400) -> SecretTagger:
-    """Fit a tagger on at most `training_rows` texts with digits, chosen by a hash of the key.
+    """Fit a tagger on at most `training_rows` texts with numbers or assigned keywords, chosen by a hash of the key.
 
     The hashes are chosen first, so that only the chosen texts travel to the driver.
     """
     texts = docs.select(F.col(text).alias("text"), F.xxhash64(key).alias("order"))
-    has_digits = F.col("text").rlike("[0-9]{4}")
-    last = texts.filter(has_digits).select("order").orderBy("order").limit(training_rows).agg(F.max("order")).first()[0]
-    rows = (texts.filter(F.col("order") <= last).filter(has_digits)
+    telling = F.col("text").rlike(rf"[0-9]{{4}}|(?i:{_KEYWORDS})s?[\"']? *[:=]")
+    last = texts.filter(telling).select("order").orderBy("order").limit(training_rows).agg(F.max("order")).first()[0]
+    rows = (texts.filter(F.col("order") <= last).filter(telling)
             .orderBy("order", "text").limit(training_rows).collect())
     return fit_tagger([row.text for row in rows])
 
