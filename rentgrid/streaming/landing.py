@@ -1,13 +1,13 @@
 """Streams over the landing area: incremental ingest, late-file flags and running quality counts.
 
 Each upload is processed once: the sinks record the last batch id they committed and skip a
-batch that Spark replays after a failure. Per-upload metadata (one small row per object) is
-the only state kept whole; records are stored partitioned by object name.
+batch that Spark replays after a failure. The state kept whole is small: one row per object name
+or file month; records are stored partitioned by object name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentgrid.operators.joins import checked_broadcast
@@ -91,21 +91,30 @@ def file_month(name: F.Column) -> F.Column:
     return F.when(mm != "", F.try_to_date(F.concat(yyyy, F.lit("-"), mm, F.lit("-01")), "yyyy-MM-dd"))
 
 
-def late_flags(uploads: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
+def first_uploads(uploads: DataFrame) -> DataFrame:
+    """The earliest upload (name, time) of each file month."""
+    month = file_month(F.col("object_name"))
+    return (uploads.where(month.isNotNull() & F.col("uploaded_at").isNotNull()).groupBy(month.alias("file_month"))
+            .agg(F.min(F.struct("uploaded_at", "object_name")).alias("first")).select("first.object_name", "first.uploaded_at"))
+
+
+def late_flags(uploads: DataFrame, firsts: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
     """Per upload: file month, days after its month's end, late and out-of-order flags.
 
-    ``uploads`` holds one metadata row per upload (name, time); an upload is out of order when
-    an upload with a strictly earlier time names a later month.
+    ``uploads`` holds one metadata row per upload (name, time), ``firsts`` the earliest upload of
+    each file month; an upload is out of order when an upload with a strictly earlier time names
+    a later month.
     """
+    months = firsts.select(file_month(F.col("object_name")).alias("_later_month"), F.col("uploaded_at").alias("_first_at"))
     rows = uploads.select("object_name", "uploaded_at", file_month(F.col("object_name")).alias("file_month"))
-    # Upload metadata only (one row per object) meets this window.
-    at = F.unix_micros(F.col("uploaded_at").cast("timestamp"))
-    earlier = Window.orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
+    own = firsts.select(file_month(F.col("object_name")).alias("file_month"))
+    overtaken = (own.join(F.broadcast(months), F.col("_later_month") > F.col("file_month"))
+                 .groupBy("file_month").agg(F.min("_first_at").alias("_overtaken_at")))
     days = F.datediff(F.to_date("uploaded_at"), F.last_day("file_month"))
-    return rows.select(
+    return rows.join(F.broadcast(overtaken), "file_month", "left").select(
         "object_name", "uploaded_at", "file_month", days.cast("int").alias("days_after_month_end"),
         (days > grace_days).alias("is_late"),
-        F.coalesce(F.max("file_month").over(earlier) > F.col("file_month"), F.lit(False)).alias("out_of_order"))
+        F.coalesce(F.col("_overtaken_at") < F.col("uploaded_at"), F.lit(False)).alias("out_of_order"))
 
 
 def stream_late_file_report(spark: SparkSession, base_dir: str, grace_days: int = GRACE_DAYS,
@@ -118,14 +127,11 @@ def stream_late_file_report(spark: SparkSession, base_dir: str, grace_days: int
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.done(batch_id):
             return
-        new = batch.select("object_name", "uploaded_at").withColumn("_new", F.lit(True))
+        new = batch.select("object_name", "uploaded_at").checkpoint()
         seen = log.state()
-        everything = new if seen is None else seen.withColumn("_new", F.lit(False)).unionByName(new)
-        everything = everything.checkpoint()
-        flags = late_flags(everything, grace_days).join(
-            everything.where("_new").select("object_name", "uploaded_at"), ["object_name", "uploaded_at"], "left_semi")
-        overwrite_partitions(flags.withColumn("batch_id", F.lit(batch_id)), out_path, ["batch_id"])
-        log.commit(everything.select("object_name", "uploaded_at"), batch_id)
+        firsts = first_uploads(new if seen is None else seen.unionByName(new)).checkpoint()
+        overwrite_partitions(late_flags(new, firsts, grace_days).withColumn("batch_id", F.lit(batch_id)), out_path, ["batch_id"])
+        log.commit(firsts, batch_id)
 
     stream = _listing_uploads(spark, base_dir, max_files_per_trigger).select("object_name", "uploaded_at")
     run_available(stream, f"{folder}/checkpoint", handle)

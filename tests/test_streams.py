@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rentgrid import jobs
 from rentgrid.plans import gold, history, ingest
+from rentgrid.sources.store import TableStore
 from rentgrid.sources.tables import RAW_TABLES, load_raw_inputs, read_table
 from rentgrid.streaming import landing as stream_landing
 from rentgrid.streaming import listings as stream_listings
@@ -60,3 +62,22 @@ def test_landing_streams_match_batch_and_rerun_is_a_no_op(spark, odd_dir, tmp_pa
     assert late.count() == listing_uploads.count()
     counts = stream_landing.stream_landing_quality_counts(spark, odd_dir, folder=str(tmp_path / "q"))
     assert counts.agg(F.sum("uploads")).first()[0] == listing_uploads.count()
+
+
+def test_late_file_report_keeps_one_upload_per_month(spark, tmp_path):
+    # Made-up uploads, one list per batch: file month and day of the upload in 2021.
+    batches = [[("05_2020", 3), ("06_2020", 2), ("06_2020", 9)], [("04_2020", 1), ("05_2020", 2), ("notes", 5)],
+               [("07_2020", 4), ("06_2020", 4), ("06_2020", 5)]]
+    seen, want = [], set()
+    for number, batch in enumerate(batches):
+        rows = [(f"landing/listings/{name}_{number}{i}.csv", datetime(2021, 1, day)) for i, (name, day) in enumerate(batch)]
+        frame = spark.createDataFrame([(*row, "") for row in rows], "object_name string, uploaded_at timestamp_ntz, body string")
+        frame.coalesce(1).write.mode("append").parquet(str(tmp_path / "landing_files.parquet"))
+        seen += [(name, day) for name, day in batch if name != "notes"]
+        want |= {(path, any(at < day and other > name for other, at in seen))
+                 for (path, _), (name, day) in zip(rows, batch) if name != "notes"} | {
+                     (path, False) for (path, _), (name, _) in zip(rows, batch) if name == "notes"}
+        report = stream_landing.stream_late_file_report(spark, str(tmp_path), folder=str(tmp_path / "run"))
+        assert {(row.object_name, row.out_of_order) for row in report.collect()} == want
+        assert report.count() == len(want)
+        assert TableStore(spark, str(tmp_path / "run/state")).read("seen").count() == len({name for name, _ in seen})
