@@ -21,7 +21,7 @@ _PIECE = re.compile(r" ?\S+|\s+(?!\S)|\s")
 _TAIL = ".,!?*#$%&|"
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The character that stands for each byte in byte-level vocabularies: itself if printable, else one from 256 on."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = [byte for byte in range(256) if byte not in printable]
@@ -46,7 +46,7 @@ class PieceEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.model, self.letters = self.tokenizer.model, _byte_letters()
+        self.model, self.letters = self.tokenizer.model, byte_letters()
         self.drops_spaces = not self.tokenizer.encode(" ", add_special_tokens=False).ids
         self.lowers = self._whole("Word") == self._whole("word")
         self.bare, self.spaced = Pieces(self._piece), Pieces(self._piece, " ")
