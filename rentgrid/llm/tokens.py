@@ -1,7 +1,8 @@
 """Tokenisation of whole texts, with the ids of frequent pieces kept by each Python worker.
 
 A text is encoded piece by piece (a word with its leading space). Neither supported tokenizer ever
-merges across a piece's border, so the ids equal those of encoding the text at once.
+merges across a piece's border, so the ids equal those of encoding the text at once. Texts in which
+borders are less certain (special tokens, white space outside ASCII) are encoded at once.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from tokenizers import Tokenizer
 
 END_ID = 1
 _CACHED_PIECES = 600_000
-# Separators that Python's white space includes and the tokenizers' does not.
-_CONTROL = re.compile("[\x1c-\x1f]")
+# White space outside ASCII, and separators that only Python counts as white space.
+_ODD_SPACE = re.compile(r"[^\S\x20\x09-\x0d]")
 _PIECE = re.compile(r" ?\S+|\s+(?!\S)|\s")
 _TAIL = ".,!?*#$%&|"
 
@@ -45,7 +46,7 @@ class PieceEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model, self.letters = self.tokenizer.model, byte_letters()
         self.drops_spaces = not self.tokenizer.encode(" ", add_special_tokens=False).ids
         self.lowers = self._whole("Word") == self._whole("word")
@@ -55,27 +56,30 @@ class PieceEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _word(self, word: str) -> bytes:
-        """Ids of a Latin word, perhaps after a space: always a single unit for the tokenizer's merges."""
+        """Ids of a word of ASCII letters, perhaps after a space: always a single unit for the tokenizer's merges."""
         word = (word.lower() if self.lowers else word).encode().decode("latin-1").translate(self.letters)
         return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(word)])
 
     def _piece(self, piece: str) -> bytes:
-        """Ids of one piece; a letter and the punctuation after it are always separate tokens."""
+        """Ids of one piece; an ASCII letter and the punctuation after it are always separate tokens."""
         stem = piece.rstrip(_TAIL)
-        if stem != piece and stem[-1:].isalpha():
+        if stem != piece and stem[-1:].isascii() and stem[-1:].isalpha():
             return (self.spaced[stem[1:]] if stem[0] == " " else self.bare[stem]) + self.bare[piece[len(stem):]]
-        if piece.lower().removeprefix(" ").isalpha() and max(piece) < "\u0180":
+        if piece.isascii() and piece.removeprefix(" ").isalpha():
             return self._word(piece)
         return self._whole(piece)
 
     def _ids(self, text: str) -> bytes:
-        if _CONTROL.search(text):
+        if any(map(text.__contains__, self.special)):
             return self._whole(text)
         words = text.split()
+        if " ".join(words) != text.replace("\n", " "):
+            if _ODD_SPACE.search(text):
+                return self._whole(text)
+            if not self.drops_spaces:
+                return b"".join(map(self.bare.__getitem__, _PIECE.findall(text)))
         if self.drops_spaces:
             return b"".join(map(self.bare.__getitem__, words))
-        if len(words) != text.count(" ") + text.count("\n") + 1:
-            return b"".join(map(self.bare.__getitem__, _PIECE.findall(text)))
         found = []  # single spaces and line breaks between words, the common case
         for line in text.split("\n"):
             first, *others = line.split(" ")
