@@ -95,11 +95,13 @@ def filter_bits(documents: int) -> int:
     return min(1 << 29, max(1 << 23, 1 << (128 * documents).bit_length()))
 
 
-def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_chars: int = 10) -> DataFrame:
-    """The documents without lines that an earlier document holds, plus `line_report`.
+def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_chars: int = 10,
+                        report: str | None = "line_report") -> DataFrame:
+    """The documents without lines that an earlier document holds, plus a `report` column unless that is None.
 
     Lines compare by their text without outer white space and with A-Z in lower case; those under
-    `min_chars` characters always stay. `line_report` has `n_lines` before and `n_dropped`. Null texts
+    `min_chars` characters always stay. The report has `n_lines` before and `n_dropped`, and takes the place
+    of a column of the same name; other columns come back as they are. Null texts
     count as one empty line and come back as they are. Rows that share an id are one document, whose
     own repetitions stay; rows without an id lose nothing and take nothing from others.
     """
@@ -124,7 +126,7 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     repeated = stored(pairs.groupBy("line").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                       .filter("first < last").select("line", "first"))
     dropped = stored(pairs.join(small_side(repeated), "line").filter("id > first")
-                     .groupBy(F.col("id").alias("_dropped_from")).agg(F.collect_set("line").alias("_dropped_lines")))
+                     .groupBy("id").agg(F.collect_set("line").alias("lines")))
 
     @F.pandas_udf("text string, n_lines long, n_dropped long")
     def without(texts: pd.Series, lines: pd.Series) -> pd.DataFrame:
@@ -140,10 +142,13 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
             rows.append(("\n".join(kept), len(keys), len(keys) - len(kept)))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
-    joined = docs.join(dropped, docs[key] == F.col("_dropped_from"), "left")
-    cleaned = joined.withColumn("line_report", without(docs[text], F.col("_dropped_lines")))
-    return cleaned.select(*[F.col("line_report.text").alias(text) if name == text else docs[name] for name in docs.columns],
-                          F.struct("line_report.n_lines", "line_report.n_dropped").alias("line_report"))
+    # Other columns travel in one struct, so that their names clash with nothing.
+    others = F.struct(*[docs[name].alias(name) for name in docs.columns if name != text]).alias("others")
+    joined = docs.select(docs[key].alias("id"), docs[text].alias("text"), others).join(dropped, "id", "left")
+    found = joined.select("others", without("text", "lines").alias("found"))
+    columns = [F.col("found.text").alias(text) if name == text else F.col("others")[name].alias(name)
+               for name in docs.columns if name != report]
+    return found.select(*columns, *([F.struct("found.n_lines", "found.n_dropped").alias(report)] if report else []))
 
 
 def shared_line_removal(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -137,20 +137,22 @@ def _densest(nodes: list[Node]) -> Node:
 def _drop_marked(root: Node) -> None:
     """Leave out marked elements, but for those that hold the densest subtree or most of the unlinked text.
 
-    The latter go all the same if an <article> or <main> with text lies beside them: long footers of short articles.
+    The latter go all the same if an article or a main heading lies beside them: long comments and footers of short articles.
     """
     nodes = _walk(root)
     around = set(_densest(nodes).path())
-    own = {node: int(node.tag in ("article", "main") and node.chars > 0) for node in nodes}
-    inside, above = dict(own), {root: 0}
+    # Articles and headings in each subtree and beside it, without those inside marked elements.
+    inner, beside = dict.fromkeys(nodes, 0), {root: 0}
     for node in reversed(nodes[1:]):
-        inside[node.parent] += inside[node]
+        if not node.marked:
+            inner[node.parent] += inner[node] + (node.tag in ("article", "main", "h1") and node.chars > 0)
     for node in nodes[1:]:
-        above[node] = above[node.parent] + own[node.parent]
+        own = 0 if node.marked else inner[node] + (node.tag in ("article", "main", "h1") and node.chars > 0)
+        beside[node] = beside[node.parent] + inner[node.parent] - own
     for node in nodes:
         most = 2 * (node.chars - node.link_chars) > root.chars - root.link_chars
-        if node.marked and node not in around:
-            node.dropped = not most or inside[root] > inside[node] + above[node]
+        if node.marked:
+            node.dropped = beside[node] > 0 or not (most or node in around)
 
 
 def _drop_thin(root: Node) -> None:

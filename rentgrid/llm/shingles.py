@@ -59,8 +59,9 @@ def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         first = np.flatnonzero(np.diff(solid, prepend=-2) > 1)
         lengths = np.diff(first, append=len(solid))
         within = np.arange(len(solid)) - np.repeat(first, lengths)
-        powers = np.multiply.accumulate(np.full(int(lengths.max()), _STEP, np.uint64))
-        sums = np.add.reduceat(_BYTE_VALUES[part[solid]] * powers[within], first)
+        # Unrelated odd factors: with powers of one number, some pairs of repetitive words would share a hash.
+        factors = mix(np.arange(1, int(lengths.max()) + 1, dtype=np.uint64)) | np.uint64(1)
+        sums = np.add.reduceat(_BYTE_VALUES[part[solid]] * factors[within], first)
         starts.append(solid[first] + begin)
         hashes.append(mix(sums + lengths.astype(np.uint64)))
     return np.concatenate(starts), np.concatenate(hashes)

@@ -47,3 +47,21 @@ def test_marked_wrappers_keep_their_article():
     for start, end in [('<div class="content has-sidebar">', "</div>"), ('<div id="page" class="no-comments"><article>', "</article></div>"),
                        ("<form>", "</form>"), ("<div hidden>", "</div>")]:
         assert pages.main_text(f"<body>{start}{LONG * 2}{side}{end}{side}</body>") == f"{TEXT} {TEXT}", start
+
+
+def test_long_comments_and_footers_beside_a_short_article_go():
+    for marked in ("<section class=comments>{}</section>", "<footer>{}</footer>", "<div id=comments><article>{}</article></div>"):
+        long = marked.format(LONG * 9)
+        for short in (f"<article>{LONG}</article>", f"<div><h1>Roofs</h1>{LONG}</div>"):
+            wanted = TEXT if "article" in short else f"Roofs {TEXT}"
+            assert pages.main_text(f"<body>{short}{long}</body>") == wanted
+            assert pages.main_text(f'<body><header><h1>The paper</h1></header><div class="has-sidebar">{short}{long}</div></body>') == wanted
+
+
+def test_odd_tables(spark, tmp_path):
+    rows = [(1, "a", None, "x", 1), (1, "a", None, "x", 1), (2, None, "", "y", 2), (3, "c", f"<p>{'long ' * 200_000}</p>", None, None)]
+    for name, part in (("rows", rows), ("none", [])):
+        frame = spark.createDataFrame(part, "page_id long, url string, html string, text string, n_chars int")
+        frame.write.parquet(f"{tmp_path}/{name}/pages.parquet")
+        found = sorted((row.page_id, row.n_chars) for row in pages.page_texts(spark, f"{tmp_path}/{name}").collect())
+        assert found == [(1, 0), (1, 0), (2, 0), (3, 999_999)][: len(part)]
