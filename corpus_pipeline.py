@@ -22,8 +22,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that an earlier document holds; `n_chars` follows the text."""
-    cleaned = drop_repeated_lines(docs)
-    return cleaned.select(*docs.columns).withColumn("n_chars", F.length("text").cast("long"))
+    return drop_repeated_lines(docs, report=None).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
