@@ -8,9 +8,7 @@ from rentgrid.functions.values import (
     parse_ymd,
     round_decimal,
     round_half_up,
-    to_bigint,
     to_decimal,
-    to_int,
 )
 
 __all__ = [
@@ -23,8 +21,6 @@ __all__ = [
     "round_half_up",
     "strip_code_prefix",
     "title_case",
-    "to_bigint",
     "to_decimal",
-    "to_int",
     "upper_key",
 ]

@@ -21,15 +21,6 @@ def blank_to_null(c) -> Column:
     return F.nullif(_col(c), F.lit(""))
 
 
-def to_bigint(c) -> Column:
-    """Text to bigint; a blank is NULL and other non-integer text fails the job (ANSI cast)."""
-    return blank_to_null(c).cast("bigint")
-
-
-def to_int(c) -> Column:
-    return blank_to_null(c).cast("int")
-
-
 def to_decimal(c) -> Column:
     """Text to decimal(18,4), rounding half away from zero beyond 4 places."""
     return blank_to_null(c).cast(DEC)

@@ -18,6 +18,7 @@ from rentgrid.plans import (
     activity,
     approx,
     diagnostics,
+    file_load,
     gold,
     history,
     ingest,
@@ -26,14 +27,16 @@ from rentgrid.plans import (
     pipeline,
     price_moves,
     reconcile,
+    repair,
     reports,
     silver,
+    star,
     upserts,
 )
 from rentgrid.session import fresh_folder, job_folder
-from rentgrid.sources import sinks
+from rentgrid.sources import catalog, sinks
 from rentgrid.sources.store import TableStore
-from rentgrid.sources.tables import load_raw_inputs, read_table
+from rentgrid.sources.tables import RAW_TABLES, RawInputs, load_raw_inputs, read_table
 from rentgrid.streaming import landing as stream_landing
 from rentgrid.streaming import listings as stream_listings
 
@@ -382,6 +385,16 @@ def host_state_as_of(spark: SparkSession, base_dir: str,
     return history.state_as_of(host_history(spark, base_dir), as_of)
 
 
+def listing_star_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly listing facts tied to the host, property and suburb version in force, stored beside the dimensions."""
+    store, clean = _store(spark), _clean(spark, base_dir)
+    rows = {"host": history.host_rows(clean), "property": history.property_rows(clean),
+            "suburb": history.suburb_rows(clean, _mapping(spark, base_dir))}
+    dimensions = {name: store.replace(f"star_{name}", history.one_shot(own, history.DIMENSIONS[name])) for name, own in rows.items()}
+    facts = store.replace("star_listing_keys", star.listing_facts(clean))
+    return store.replace("star_listing_facts", star.star_facts(facts, dimensions))
+
+
 # Landing area and bronze loads.
 
 def _landing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -444,6 +457,28 @@ def quarantine_landing_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.replace("quarantine_landing", ingest.record_failures(records))
 
 
+def repair_landing_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records of current listing uploads as typed listings, read from whatever notation their cells use.
+
+    All records are stored as ``typed_landing_records``; the cells that keep a record out go to
+    ``quarantine_unreadable_cells``.
+    """
+    store = _store(spark)
+    typed = store.replace("typed_landing_records", repair.typed_records(ingest.listing_upload_records(_landing(spark, base_dir))))
+    store.replace("quarantine_unreadable_cells", repair.unreadable_cells(typed))
+    return repair.readable(typed)
+
+
+def elt_from_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze, silver and gold tables from the CSV files under ``folder``; returns the area-month summary.
+
+    Expects listing files under ``landing/listings/`` and the census and lookup files under ``landing/census/``
+    and ``landing/mapping/``.
+    """
+    store = TableStore(spark, job_folder(spark, "file_load", history.source_id(folder)))
+    return file_load.build_layers(spark, folder, store)
+
+
 # Streams.
 
 def incremental_landing_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -553,6 +588,29 @@ def lga_summary_incremental_upsert(spark: SparkSession, base_dir: str) -> DataFr
     return _merge_all_months(spark, base_dir, "lga_summary_incremental_upsert").summary()
 
 
+def publish_named_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish every layer's tables as ``bronze.*``, ``silver.*``, ``gold.*`` and ``snapshots.*``; returns their data dictionary."""
+    published = []
+
+    def publish(namespace: str, name: str, df: DataFrame) -> DataFrame:
+        published.append((namespace, name))
+        return catalog.publish_table(df, namespace, name)
+
+    raw = RawInputs(*[publish("bronze", name, read_table(spark, base_dir, name)) for name in RAW_TABLES])
+    clean = publish("silver", "clean_listings", silver.clean_listings(raw.listings))
+    census = publish("silver", "merge_census", silver.merge_census(raw.census_g01, raw.census_g02))
+    mapping = publish("silver", "build_suburb_lga_mapping", silver.build_suburb_lga_mapping(raw.suburb_lgas, raw.lga_codes))
+    enriched = publish("gold", "enrich_listings", gold.enrich_listings(clean, mapping, census))
+    publish("gold", "lga_month_summary", gold.lga_month_summary(enriched))
+    today = dt.date.today()
+    for name, rows, dimension in [("host_history", history.host_rows(clean), history.HOST),
+                                  ("property_history", history.property_rows(clean), history.PROPERTY),
+                                  ("suburb_history", history.suburb_rows(clean, mapping), history.SUBURB),
+                                  ("lga_history", history.lga_rows(census, today).withColumn("batch", F.lit(today)), history.LGA)]:
+        publish("snapshots", name, history.one_shot(rows, dimension))
+    return catalog.data_dictionary(spark, published)
+
+
 def full_elt_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the whole job in order and report rows stored per step."""
     store = TableStore(spark, job_folder(spark, "runs", history.source_id(base_dir)))

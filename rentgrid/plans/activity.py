@@ -22,7 +22,7 @@ from rentgrid.plans.silver import CLEAN_LISTING_COLUMNS, CLEAN_LISTINGS_SQL
 # Columns that decide which scrape of a listing is the latest, most significant first; the
 # remaining silver columns follow in their own order so that the choice is total.
 _LATEST_FIRST = ["scraped_date", "price", "num_reviews", "availability_30"]
-_LATEST_ORDER = _LATEST_FIRST + [c for c in CLEAN_LISTING_COLUMNS if c not in _LATEST_FIRST + ["listing_id"]]
+LATEST_ORDER = _LATEST_FIRST + [c for c in CLEAN_LISTING_COLUMNS if c not in _LATEST_FIRST + ["listing_id"]]
 
 
 def _dated(listings: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def listing_month_fact(listings: DataFrame, keep: Sequence[str] = ()) -> DataFra
     previous observed month) comes along too.
     """
     per_month = (_dated(listings).groupBy("listing_id", "month")
-                 .agg(_latest(_LATEST_ORDER).alias("_r")))
+                 .agg(_latest(LATEST_ORDER).alias("_r")))
     w = Window.partitionBy("listing_id").orderBy("month")
     facts = (per_month.select("listing_id", "month", "_r.scraped_date", "_r.price", "_r.availability_30",
                               "_r.num_reviews", *[f"_r.{c}" for c in keep])
@@ -53,7 +53,7 @@ def listing_month_fact(listings: DataFrame, keep: Sequence[str] = ()) -> DataFra
 
 def latest_listing_state(listings: DataFrame) -> DataFrame:
     """Each listing's latest cleaned scrape (all silver columns) and its number of scrapes."""
-    return dedupe_latest(listings.select(*CLEAN_LISTING_COLUMNS), ["listing_id"], _LATEST_ORDER,
+    return dedupe_latest(listings.select(*CLEAN_LISTING_COLUMNS), ["listing_id"], LATEST_ORDER,
                          extra=[F.count(F.lit(1)).alias("scrape_count")])
 
 
@@ -177,7 +177,7 @@ def top_hosts_per_lga(enriched: DataFrame, k: int = 5) -> DataFrame:
 
 # Reference SQL (DuckDB).
 
-_ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in _LATEST_ORDER)
+_ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in LATEST_ORDER)
 
 FACT_ROWS_SQL = f"""
 WITH c AS (SELECT *, CAST(date_trunc('month', scraped_date) AS DATE) AS month

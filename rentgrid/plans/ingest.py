@@ -234,8 +234,8 @@ DECIMAL_FIELDS = ["price", "review_scores_rating", "review_scores_accuracy", "re
                   "review_scores_checkin", "review_scores_communication", "review_scores_value"]
 
 
-def record_failures(records: DataFrame, keys: tuple[str, ...] = ("object_name", "record_no")) -> DataFrame:
-    """One row per record (identified by ``keys``) and failing column: the cell text and reason."""
+def failing_cells() -> Column:
+    """The cells of a record that fail a rule, as structs of column name, cell text and reason."""
     checks = []
     for c in ["listing_id", "host_id"]:
         checks.append((c, F.when(F.col(c) == "", "missing_required").when(~_digits(c), "not_integer")))
@@ -244,16 +244,21 @@ def record_failures(records: DataFrame, keys: tuple[str, ...] = ("object_name",
     for c in DECIMAL_FIELDS:
         checks.append((c, F.when(~_decimal(c), "not_decimal")))
     checks.append(("scraped_date", F.when(~_date("scraped_date"), "not_date")))
-    failures = F.array_compact(F.array(*[
+    return F.array_compact(F.array(*[
         F.when(F.col(c).isNotNull() & reason.isNotNull(),
                F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), reason.alias("reason")))
         for c, reason in checks]))
-    return (records.select(*keys, F.explode(failures).alias("_f"))
+
+
+def record_failures(records: DataFrame, keys: tuple[str, ...] = ("object_name", "record_no")) -> DataFrame:
+    """One row per record (identified by ``keys``) and failing column: the cell text and reason."""
+    return (records.select(*keys, F.explode(failing_cells()).alias("_f"))
             .select(*keys, "_f.column_name", "_f.value", "_f.reason"))
 
 
 def passing_records(records: DataFrame) -> DataFrame:
-    """Records that fail no rule, typed as the silver listings are (absent columns stay NULL)."""
-    failing = record_failures(records).select("object_name", "record_no").distinct()
-    ok = records.join(failing, ["object_name", "record_no"], "left_anti")
-    return type_listings(ok, keep=["object_name", "record_no"])
+    """Records that fail no rule, typed as the silver listings are.
+
+    Absent columns are NULL, and so are numbers too large for their column.
+    """
+    return type_listings(records.where(F.size(failing_cells()) == 0), keep=["object_name", "record_no"], lenient=True)

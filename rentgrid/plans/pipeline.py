@@ -59,7 +59,11 @@ def _lga_history(run: Run) -> DataFrame:
 
 
 def _summary_exact(run: Run) -> DataFrame:
-    return gold.lga_month_summary_exact(run.results["enrich_listings"])
+    """The summary before publication, stored once for the reports that round its exact means."""
+    name = "state_lga_month_summary"
+    if run.store.tag(name) != run.run_id:
+        run.store.replace(name, gold.lga_month_summary_exact(run.results["enrich_listings"]), tag=run.run_id)
+    return run.store.read(name)
 
 
 def _summary(run: Run) -> DataFrame:
@@ -99,15 +103,17 @@ def input_version(spark: SparkSession, base_dir: str) -> str:
 
 def run_all(spark: SparkSession, base_dir: str, store: TableStore, run_date: dt.date | None = None) -> DataFrame:
     """Run every step in order and return one row per stored result with its row count."""
-    run_id = f"{history.source_id(base_dir)}-{input_version(spark, base_dir)}@{(run_date or dt.date.today()).isoformat()}"
-    run = Run(spark, base_dir, store, run_id, {})
+    run = Run(spark, base_dir, store, "", {})
     counts = []
     for name, build in STEPS:
         try:
-            if store.tag(name) == run_id:
+            if not run.run_id:
+                day = (run_date or dt.date.today()).isoformat()
+                run.run_id = f"{history.source_id(base_dir)}-{input_version(spark, base_dir)}@{day}"
+            if store.tag(name) == run.run_id:
                 stored = store.read(name)
             else:
-                stored = store.replace(name, build(run), tag=run_id)
+                stored = store.replace(name, build(run), tag=run.run_id)
             run.results[name] = stored
             counts.append((name, stored.count()))
         except Exception as exc:

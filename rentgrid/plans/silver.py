@@ -1,25 +1,21 @@
 """Silver layer: typed listings, merged census and the suburb-to-area mapping.
 
 Each function is a pure DataFrame transformation; storing the result is left to the caller
-(see ``rentgrid.sources.layers``).
+(see ``rentgrid.sources.store``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentgrid.functions import parse_ymd, title_case, to_bigint, to_decimal, to_int
-
-__all__ = [
-    "CLEAN_LISTING_COLUMNS", "build_suburb_lga_mapping", "clean_listings", "merge_census", "parse_ymd",
-    "type_listings",
-]
+from rentgrid.functions import blank_to_null, parse_ymd, title_case
 from rentgrid.operators.joins import checked_broadcast
+from rentgrid.sources.tables import LISTING_COLUMNS
 
-# Silver listing columns, in order.
+# Silver listing columns, in the order of the raw ones.
 CLEAN_LISTING_COLUMNS = [
     "listing_id", "host_id", "host_name", "host_is_superhost", "host_neighbourhood", "suburb",
     "property_type", "room_type", "accommodates", "price", "has_availability", "availability_30",
@@ -27,6 +23,14 @@ CLEAN_LISTING_COLUMNS = [
     "review_communication", "review_value", "scraped_date",
 ]
 
+# Types of the raw listing columns that do not stay text.
+LISTING_TYPES = {
+    "listing_id": "bigint", "host_id": "bigint", "accommodates": "int", "price": "decimal(18,4)", "availability_30": "int",
+    "number_of_reviews": "int", "review_scores_rating": "decimal(18,4)", "review_scores_accuracy": "decimal(18,4)",
+    "review_scores_cleanliness": "decimal(18,4)", "review_scores_checkin": "decimal(18,4)",
+    "review_scores_communication": "decimal(18,4)", "review_scores_value": "decimal(18,4)", "scraped_date": "date",
+}
+
 G01_MEASURES = [
     "tot_p_m", "tot_p_f", "tot_p_p", "age_0_4_yr_m", "age_0_4_yr_f", "age_0_4_yr_p",
     "age_5_14_yr_m", "age_5_14_yr_f", "age_5_14_yr_p",
@@ -38,35 +42,23 @@ G02_MEASURES = [
 ]
 
 
-def type_listings(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def type_listings(raw: DataFrame, keep: Sequence[str] = (), lenient: bool = False) -> DataFrame:
     """Rename and type the 20 raw listing columns (no row filter), after the ``keep`` columns.
 
     Blank cells of typed columns become NULL; any other text that is not a number or a
-    year-month-day date fails the job, because ANSI casts are on.
+    year-month-day date fails the job, because ANSI casts are on. With ``lenient``, numbers that
+    do not fit their column become NULL instead.
     """
-    return raw.select(
-        *keep,
-        to_bigint("listing_id").alias("listing_id"),
-        to_bigint("host_id").alias("host_id"),
-        F.col("host_name"),
-        F.col("host_is_superhost"),
-        F.col("host_neighbourhood"),
-        F.col("listing_neighbourhood").alias("suburb"),
-        F.col("property_type"),
-        F.col("room_type"),
-        to_int("accommodates").alias("accommodates"),
-        to_decimal("price").alias("price"),
-        F.col("has_availability"),
-        to_int("availability_30").alias("availability_30"),
-        to_int("number_of_reviews").alias("num_reviews"),
-        to_decimal("review_scores_rating").alias("review_rating"),
-        to_decimal("review_scores_accuracy").alias("review_accuracy"),
-        to_decimal("review_scores_cleanliness").alias("review_cleanliness"),
-        to_decimal("review_scores_checkin").alias("review_checkin"),
-        to_decimal("review_scores_communication").alias("review_communication"),
-        to_decimal("review_scores_value").alias("review_value"),
-        parse_ymd("scraped_date").alias("scraped_date"),
-    )
+    def typed(raw_name: str) -> Column:
+        kind = LISTING_TYPES.get(raw_name)
+        if kind is None:
+            return F.col(raw_name)
+        if kind == "date":
+            return parse_ymd(raw_name)
+        cell = blank_to_null(raw_name)
+        return cell.try_cast(kind) if lenient else cell.cast(kind)
+
+    return raw.select(*keep, *[typed(raw_name).alias(name) for raw_name, name in zip(LISTING_COLUMNS, CLEAN_LISTING_COLUMNS)])
 
 
 def clean_listings(raw: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def drop_unnamed(df: DataFrame) -> DataFrame:
 
 def normalize_headers(df: DataFrame) -> DataFrame:
     """Strip names, turn spaces into ``_`` and lower-case; two columns may not collide."""
-    names = [c.strip().replace(" ", "_").lower() for c in df.columns]
+    names = [_column_name(c) for c in df.columns]
     if len(set(names)) != len(names):
         raise ValueError(f"normalised column names collide: {sorted(n for n in names if names.count(n) > 1)}")
     return df.toDF(*names)
@@ -90,14 +90,23 @@ def file_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[st
     return headers
 
 
-def _kept(raw: str) -> bool:
-    return bool(raw.strip()) and not raw.startswith("Unnamed")
+def _column_name(raw: str) -> str:
+    return raw.strip().replace(" ", "_").lower()
+
+
+def _kept_columns(header: Sequence[str]) -> dict[str, int]:
+    """Position of each column to keep, by normalised name; of fields with one name the first counts."""
+    found: dict[str, int] = {}
+    for i, raw in enumerate(header):
+        if raw.strip() and not raw.startswith("Unnamed"):
+            found.setdefault(_column_name(raw), i)
+    return found
 
 
 def scan_csv_prefix(spark: SparkSession, prefix: str) -> DataFrame:
     """All CSV files under ``prefix`` as text, blank and index columns dropped and the rest named
     as normalised, aligned by name (one scan per distinct header), with each row's source file
-    and the file's 1-based load order in name order."""
+    and the file's 1-based load order in name order. Columns that a file lacks are NULL."""
     files = csv_files(spark, prefix).collect()
     if not files:
         raise FileNotFoundError(f"no .csv files under {prefix}")
@@ -105,13 +114,12 @@ def scan_csv_prefix(spark: SparkSession, prefix: str) -> DataFrame:
     groups: dict[tuple, list[str]] = {}
     for file in files:
         groups.setdefault(tuple(headers.get(file["uri"], [])), []).append(file["path"])
-    parts = []
+    parts = [spark.createDataFrame([], "_uri string")]
     for header, members in groups.items():
-        df = read_csv_verbatim(spark, members)
-        named = [F.col(f"`{c}`").alias(normalised)
-                 for c, raw in zip(df.columns, header) if _kept(raw)
-                 for normalised in [raw.strip().replace(" ", "_").lower()]]
-        parts.append(df.select(*named, F.col("_metadata.file_path").alias("_uri")))
+        if header:  # an empty file has neither columns nor rows
+            df = read_csv_verbatim(spark, members)
+            named = [F.col(f"`{df.columns[i]}`").alias(name) for name, i in _kept_columns(header).items()]
+            parts.append(df.select(*named, F.col("_metadata.file_path").alias("_uri")))
     out = parts[0]
     for more in parts[1:]:
         out = out.unionByName(more, allowMissingColumns=True)
