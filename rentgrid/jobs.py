@@ -18,6 +18,7 @@ from rentgrid.plans import (
     activity,
     approx,
     diagnostics,
+    erasure,
     file_load,
     gold,
     history,
@@ -29,6 +30,7 @@ from rentgrid.plans import (
     reconcile,
     repair,
     reports,
+    restatement,
     silver,
     star,
     upserts,
@@ -428,15 +430,12 @@ def bronze_load_prefix(spark: SparkSession, base_dir: str, prefix: str = ingest.
     """
     store = _store(spark)
     name = f"bronze_listings_prefix_{history.source_id(base_dir)}"
-    existing = store.read(name) if store.exists(name) else None
-    report, table = ingest.bronze_load_prefix(_landing(spark, base_dir), prefix,
-                                              existing.columns if existing is not None else None)
-    report = report.cache()
-    rebuilt = report.where(F.col("status") == "rebuilt").limit(1).count() > 0
-    if existing is not None and not rebuilt:
-        table = existing.unionByName(table, allowMissingColumns=True)
-    store.replace(name, table)
-    return report
+    existing = store.read(name).columns if store.exists(name) else None
+    report, table = ingest.bronze_load_prefix(_landing(spark, base_dir), prefix, existing)
+    report = report.checkpoint()
+    if table.columns:  # without any accepted file there is nothing to store
+        store.append(name, table, fresh=not report.where("status = 'rebuilt'").isEmpty())
+    return report.orderBy("load_order")
 
 
 def bronze_load_fixed_files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -469,6 +468,11 @@ def repair_landing_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return repair.readable(typed)
 
 
+def late_data_restatement(spark: SparkSession, base_dir: str, grace_days: int = restatement.GRACE_DAYS) -> DataFrame:
+    """Each month's listing figures as published and as known now, with the uploads that arrived in between."""
+    return restatement.late_data_restatement(_landing(spark, base_dir), grace_days)
+
+
 def elt_from_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze, silver and gold tables from the CSV files under ``folder``; returns the area-month summary.
 
@@ -551,41 +555,40 @@ def export_gold_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_listings_by_month(spark: SparkSession, base_dir: str, months=None) -> DataFrame:
-    """Enriched listings stored partitioned by scrape month; rows per stored month."""
-    path = job_folder(spark, "tables", f"listings_by_month_{history.source_id(base_dir)}")
-    sinks.write_by_month(gold.enriched_from_raw(load_raw_inputs(spark, base_dir)), path, months)
-    return sinks.partition_counts(spark, path)
-
-
-def _monthly_batches(spark: SparkSession, base_dir: str) -> tuple[list, DataFrame]:
-    raw = load_raw_inputs(spark, base_dir)
-    month = F.trunc(silver.parse_ymd("scraped_date"), "month")
-    listed = raw.listings.withColumn("_batch", month)
-    months = [r[0] for r in listed.select("_batch").distinct().orderBy(F.col("_batch").asc_nulls_last()).collect()]
-    return months, listed
+    """Enriched listings stored by scrape month; rows per stored month."""
+    enriched = gold.enriched_from_raw(load_raw_inputs(spark, base_dir))
+    stored = sinks.write_by_month(_store(spark), f"listings_by_month_{history.source_id(base_dir)}", enriched, months)
+    return stored.groupBy("month").agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def _merge_all_months(spark: SparkSession, base_dir: str, job: str) -> upserts.MonthlyGold:
+def _merge_new_months(spark: SparkSession, base_dir: str, job: str) -> upserts.MonthlyGold:
+    """Merge all months of raw scrapes that are new or have changed since the job's last run, in one pass."""
     raw = load_raw_inputs(spark, base_dir)
-    mapping = silver.build_suburb_lga_mapping(raw.suburb_lgas, raw.lga_codes)
-    census = silver.merge_census(raw.census_g01, raw.census_g02)
+    listed = raw.listings.withColumn("_batch", F.trunc(silver.parse_ymd("scraped_date"), "month"))
+    content = F.sum(F.xxhash64(*raw.listings.columns).cast("decimal(20,0)"))
+    # One small row per month reaches the driver.
+    found = listed.groupBy("_batch").agg(F.concat_ws(":", F.count(F.lit(1)), content).alias("mark")).collect()
     # Each job keeps its own stored tables, so two jobs never rewrite the same partitions.
     store = upserts.MonthlyGold(spark, job_folder(spark, "tables", f"{job}_{history.source_id(base_dir)}"))
-    months, listed = _monthly_batches(spark, base_dir)
-    for m in months:
-        batch = listed.where(F.col("_batch").eqNullSafe(F.lit(m))).drop("_batch")
-        store.merge(gold.enrich_listings(silver.clean_listings(batch), mapping, census))
+    done = store.merged()
+    new = {r["_batch"]: r["mark"] for r in found if done.get(str(r["_batch"])) != r["mark"]}
+    if new or not done:
+        wanted = F.col("_batch").isin([m for m in new if m is not None]) | (F.col("_batch").isNull() if None in new else F.lit(False))
+        batch = silver.clean_listings(listed.where(wanted).drop("_batch"))
+        mapping = silver.build_suburb_lga_mapping(raw.suburb_lgas, raw.lga_codes)
+        store.merge(gold.enrich_listings(batch, mapping, silver.merge_census(raw.census_g01, raw.census_g02)),
+                    {str(month): mark for month, mark in new.items()})
     return store
 
 
 def enriched_listings_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Gold listing rows maintained by merging one month of raw scrapes at a time."""
-    return _merge_all_months(spark, base_dir, "enriched_listings_upsert").enriched()
+    """Gold listing rows maintained by merging the months of raw scrapes that are new or changed."""
+    return _merge_new_months(spark, base_dir, "enriched_listings_upsert").enriched()
 
 
 def lga_summary_incremental_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Area-month summary maintained by recomputing only the months each merge touches."""
-    return _merge_all_months(spark, base_dir, "lga_summary_incremental_upsert").summary()
+    """Area-month summary maintained by recomputing only the groups that each merge touches."""
+    return _merge_new_months(spark, base_dir, "lga_summary_incremental_upsert").summary()
 
 
 def publish_named_tables(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -611,6 +614,18 @@ def publish_named_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog.data_dictionary(spark, published)
 
 
+def erase_host_data(spark: SparkSession, base_dir: str, host_ids: Sequence[int] | None = None) -> DataFrame:
+    """Store the listing tables in a new folder without the given hosts (default: the largest one); rows before and after."""
+    raw = load_raw_inputs(spark, base_dir)
+    store = TableStore(spark, fresh_folder(spark, "erasure"))
+    listings = store.replace("listings_raw", raw.listings)
+    clean = store.replace("clean_listings", silver.clean_listings(listings))
+    store.replace("host_history", history.one_shot(history.host_rows(clean), history.HOST))
+    enriched = store.replace("enrich_listings", gold.enrich_listings(clean, _mapping(spark, base_dir), silver.merge_census(raw.census_g01, raw.census_g02)))
+    store.replace("lga_month_summary", gold.lga_month_summary(enriched))
+    return erasure.erase_hosts(store, erasure.largest_host(listings) if host_ids is None else host_ids)
+
+
 def full_elt_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the whole job in order and report rows stored per step."""
     store = TableStore(spark, job_folder(spark, "runs", history.source_id(base_dir)))

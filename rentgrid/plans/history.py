@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -80,20 +81,28 @@ def source_id(base_dir: str) -> str:
 
 
 class HistoryTable:
-    """A persisted history plus the batches it contains, stored as versions of one table."""
+    """A persisted history plus the batches it contains, stored as versions of one table.
+
+    The rows it was built from are a second table. They are written first, and the history's own manifest entry
+    names their version, so a stop between the two writes leaves the earlier pair in force.
+    """
 
     def __init__(self, store: TableStore, name: str, dim: scd2.Dimension):
         self.store, self.name, self.dim = store, name, dim
 
+    def _state(self) -> dict:
+        return json.loads(self.store.tag(self.name) or '{"batches": [], "rows": null}')
+
     def applied(self) -> list[str]:
-        tag = self.store.tag(self.name)
-        return [b for b in (tag or "").split(",") if b]
+        return self._state()["batches"]
 
     def read(self) -> DataFrame | None:
         return self.store.read(self.name) if self.store.exists(self.name) else None
 
-    def save(self, history: DataFrame, batches: Sequence[str]) -> DataFrame:
-        return self.store.replace(self.name, history, tag=",".join(sorted(set(batches))))
+    def _save(self, history: DataFrame, rows: DataFrame, batches: Sequence[str]) -> None:
+        self.store.replace(f"{self.name}_rows", rows)
+        state = {"batches": sorted(set(batches)), "rows": self.store.latest(f"{self.name}_rows").number}
+        self.store.replace(self.name, history, tag=json.dumps(state))
 
     def apply(self, rows: DataFrame, batches: Sequence[str] | None = None, persist_each: bool = True) -> DataFrame:
         """Bring the history up to date with ``rows`` and return it.
@@ -115,14 +124,14 @@ class HistoryTable:
 
     def _merge(self, rows: DataFrame, batches: Sequence[str]) -> None:
         """Rebuild the history of the keys whose representative row of some batch is new or changed."""
-        name, key = f"{self.name}_rows", self.dim.key
+        key = self.dim.key
         fresh = scd2.representatives(rows, self.dim, ["batch"])
         history = self.read()
-        if history is None or not self.store.exists(name):
+        if history is None:
             known = fresh.persist()
             history = scd2.history_from_batches(known, self.dim, "batch")
         else:
-            before = self.store.read(name)
+            before = self.store.read(f"{self.name}_rows", self._state()["rows"])
             known = scd2.representatives(before.unionByName(fresh), self.dim, ["batch"]).persist()
             changed = known.exceptAll(before).select(*[F.col(k).alias(f"_changed_{k}") for k in key]).distinct().persist()
             if changed.isEmpty():
@@ -131,8 +140,7 @@ class HistoryTable:
             same = [F.col(k).eqNullSafe(F.col(f"_changed_{k}")) for k in key]
             rebuilt = scd2.history_from_batches(known.join(changed, same, "left_semi"), self.dim, "batch")
             history = history.join(changed, same, "left_anti").unionByName(rebuilt)
-        self.save(history, [*self.applied(), *batches])
-        self.store.replace(name, known)
+        self._save(history, known, [*self.applied(), *batches])
         known.unpersist()
 
 

@@ -164,7 +164,7 @@ def bronze_load_prefix(landing: DataFrame, prefix: str = L.LISTING_PREFIX,
         F.when(F.col("_kept"), F.size("data")).otherwise(0).cast("bigint").alias("rows_kept"))
     kept = objects.join(decided.where(F.col("_kept")).select("object_name"), "object_name", "left_semi")
     final_cols = [r["c"] for r in kept.orderBy(F.col("load_order").desc()).limit(1)
-                  .select(F.explode("columns").alias("c")).collect()]
+                  .select(F.explode(F.array_distinct("columns")).alias("c")).collect()]
     table = L.records_by_name(kept, final_cols).select(*[_missing_to_null(F.col(c)).alias(c) for c in final_cols])
     return report.orderBy("load_order"), table
 

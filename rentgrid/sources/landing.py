@@ -62,6 +62,13 @@ def is_listing_upload(name: Column) -> Column:
     return name.startswith(LISTING_PREFIX) & is_loadable(name)
 
 
+def file_month(name: Column) -> Column:
+    """First day of the month named by the ``MM_YYYY`` that begins the last path part, or NULL."""
+    base = F.regexp_extract(name, r"([^/]*)$", 1)
+    mm, yyyy = F.regexp_extract(base, r"^([0-9]{2})_([0-9]{4})", 1), F.regexp_extract(base, r"^([0-9]{2})_([0-9]{4})", 2)
+    return F.when(mm != "", F.try_to_date(F.concat(yyyy, F.lit("-"), mm, F.lit("-01")), "yyyy-MM-dd"))
+
+
 def normalise_name(raw: Column) -> Column:
     """Header field to column name: strip outer spaces, spaces to ``_``, lower-case."""
     return F.lower(F.replace(F.trim(raw), F.lit(" "), F.lit("_")))
@@ -101,15 +108,16 @@ def kept_header(header: Column) -> Column:
     return F.transform(header, lambda h: F.when(is_kept_name(h), normalise_name(h)))
 
 
-def records_by_name(objects: DataFrame, columns: list[str] = LISTING_COLUMNS) -> DataFrame:
+def records_by_name(objects: DataFrame, columns: list[str] = LISTING_COLUMNS, keep_empty: bool = False) -> DataFrame:
     """One row per data record with ``record_no`` and the cells of ``columns`` bound by name.
 
     Each record is matched to its object's normalised header, never by position; a column the
-    object lacks is NULL. ``objects`` must come from ``parsed``.
+    object lacks is NULL. ``objects`` must come from ``parsed``. With ``keep_empty``, an object without
+    records gives one row of NULLs.
     """
     named = objects.withColumn("_names", kept_header(F.col("header")))
     exploded = named.select("object_name", "uploaded_at", "_names",
-                            F.posexplode("data").alias("_pos", "_cells"))
+                            (F.posexplode_outer if keep_empty else F.posexplode)("data").alias("_pos", "_cells"))
     cells = [F.when(F.array_position("_names", c) > 0,
                     F.try_element_at("_cells", F.array_position("_names", c).cast("int"))).alias(c)
              for c in columns]

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rentgrid.functions import month_start
+from rentgrid.sources.store import TableStore
 
 # CSV writer options that keep text exactly: quotes doubled inside quoted fields, '' written as
 # "" so it stays apart from NULL (an empty field), and no trimming of outer spaces.
@@ -73,27 +74,14 @@ def append_table(df: DataFrame, path: str) -> None:
     rows.write.mode("append").parquet(path)
 
 
-def write_by_month(df: DataFrame, path: str, months: Iterable | None = None, date_col: str = "scraped_date") -> None:
-    """Store ``df`` partitioned by month of ``date_col``, rewriting only the months written.
+def write_by_month(store: TableStore, name: str, df: DataFrame, months: Sequence | None = None,
+                   date_col: str = "scraped_date") -> DataFrame:
+    """Store ``df`` with one folder per month of ``date_col``, and return the whole stored table.
 
-    ``months`` (first days of months; None meaning the NULL-date partition) limits the write;
-    by default every month present is written. Dynamic partition overwrite leaves other months
-    untouched, and rewriting the same input leaves the same rows.
+    ``months`` (first days of months; None for rows without a date) limits the write to those months, which lose
+    their earlier rows; by default every month is replaced. Writing the same rows again leaves the same table.
     """
-    rows = df.withColumn("month", month_start(date_col))
-    if months is not None:
-        wanted = list(months)
-        cond = F.col("month").isin([m for m in wanted if m is not None])
-        if None in wanted:
-            cond = cond | F.col("month").isNull()
-        rows = rows.where(cond)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(path))
-
-
-def partition_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Rows per stored month partition."""
-    return spark.read.parquet(path).groupBy("month").agg(F.count(F.lit(1)).alias("row_count"))
+    return store.replace_partitions(name, df.withColumn("month", month_start(date_col)), "month", months)
 
 
 def publish_jdbc(df: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None,

@@ -16,7 +16,7 @@ from rentgrid.session import job_folder
 from rentgrid.sources import landing as L
 from rentgrid.sources.store import TableStore
 from rentgrid.sources.tables import LISTING_COLUMNS, read_table
-from rentgrid.streaming.runner import overwrite_partitions, run_available, table_stream
+from rentgrid.streaming.runner import overwrite_partitions, read_or_empty, run_available, table_stream
 
 GRACE_DAYS = 14
 
@@ -84,16 +84,9 @@ def incremental_landing_ingest(spark: SparkSession, base_dir: str, folder: str |
     return records.join(checked_broadcast(catalog), ["object_name", "uploaded_at"]).select(*columns)
 
 
-def file_month(name: F.Column) -> F.Column:
-    """First day of the month named by the ``MM_YYYY`` that begins the last path part, or NULL."""
-    base = F.regexp_extract(name, r"([^/]*)$", 1)
-    mm, yyyy = F.regexp_extract(base, r"^([0-9]{2})_([0-9]{4})", 1), F.regexp_extract(base, r"^([0-9]{2})_([0-9]{4})", 2)
-    return F.when(mm != "", F.try_to_date(F.concat(yyyy, F.lit("-"), mm, F.lit("-01")), "yyyy-MM-dd"))
-
-
 def first_uploads(uploads: DataFrame) -> DataFrame:
     """The earliest upload (name, time) of each file month."""
-    month = file_month(F.col("object_name"))
+    month = L.file_month(F.col("object_name"))
     return (uploads.where(month.isNotNull() & F.col("uploaded_at").isNotNull()).groupBy(month.alias("file_month"))
             .agg(F.min(F.struct("uploaded_at", "object_name")).alias("first")).select("first.object_name", "first.uploaded_at"))
 
@@ -105,9 +98,9 @@ def late_flags(uploads: DataFrame, firsts: DataFrame, grace_days: int = GRACE_DA
     each file month; an upload is out of order when an upload with a strictly earlier time names
     a later month.
     """
-    months = firsts.select(file_month(F.col("object_name")).alias("_later_month"), F.col("uploaded_at").alias("_first_at"))
-    rows = uploads.select("object_name", "uploaded_at", file_month(F.col("object_name")).alias("file_month"))
-    own = firsts.select(file_month(F.col("object_name")).alias("file_month"))
+    months = firsts.select(L.file_month(F.col("object_name")).alias("_later_month"), F.col("uploaded_at").alias("_first_at"))
+    rows = uploads.select("object_name", "uploaded_at", L.file_month(F.col("object_name")).alias("file_month"))
+    own = firsts.select(L.file_month(F.col("object_name")).alias("file_month"))
     overtaken = (own.join(F.broadcast(months), F.col("_later_month") > F.col("file_month"))
                  .groupBy("file_month").agg(F.min("_first_at").alias("_overtaken_at")))
     days = F.datediff(F.to_date("uploaded_at"), F.last_day("file_month"))
@@ -145,7 +138,7 @@ def upload_quality(uploads: DataFrame, grace_days: int = GRACE_DAYS) -> DataFram
     upload = ("object_name", "uploaded_at")
     failing = (ingest.record_failures(L.records_by_name(usable), (*upload, "record_no"))
                .groupBy(*upload).agg(F.count(F.lit(1)).alias("_fail")))
-    month = file_month(F.col("object_name"))
+    month = L.file_month(F.col("object_name"))
     late = F.datediff(F.to_date("uploaded_at"), F.last_day(month)) > grace_days
     per_upload = parsed.select("object_name", "uploaded_at", month.alias("file_month"),
                                F.when(F.col("unterminated"), 0).otherwise(F.size("data")).cast("bigint").alias("records"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from rentgrid.operators import scd2
@@ -53,6 +54,31 @@ def test_late_rows_give_the_history_of_one_run(spark, tmp_path):
         assert {tuple(r) for r in table.apply(frame, persist_each=each).collect()} == whole
 
 
+def test_a_stop_between_the_writes_of_a_history_loses_nothing(spark, tmp_path, monkeypatch):
+    days = [dt.date(2021, 5, d) for d in (1, 2, 3)]
+    census = spark.createDataFrame([("LGA1", "5", "40", "300", "2.5")],  # made up
+                                   "lga_code_2016 string, tot_p_p string, median_age_persons string, median_rent_weekly string, average_household_size string")
+
+    def run(day):
+        table = history.HistoryTable(TableStore(spark, str(tmp_path)), "lga", history.LGA)
+        rows = history.lga_rows(census, day).withColumn("batch", F.lit(day))
+        return [r.valid_from.day for r in table.apply(rows, batches=[str(day)], persist_each=False).orderBy("valid_from").collect()]
+
+    assert run(days[0]) == [1]
+    write = TableStore.replace
+    for stopped_at in ("lga_rows", "lga"):
+        def stop(store, name, df, *args, **kwargs):
+            if name == stopped_at:
+                raise KeyboardInterrupt
+            return write(store, name, df, *args, **kwargs)
+        monkeypatch.setattr(TableStore, "replace", stop)
+        with pytest.raises(KeyboardInterrupt):
+            run(days[1])
+        monkeypatch.setattr(TableStore, "replace", write)
+    assert run(days[2]) == [1, 3]
+    assert run(days[1]) == [1, 2, 3]
+
+
 def test_price_change_is_unrounded_and_fences_are_exact(spark):
     months = [("1", "A", dt.date(2020, 5, 1), Decimal(300)), ("1", "A", dt.date(2020, 6, 1), Decimal(301))]
     trend = market.lga_price_trend(spark.createDataFrame(months, "lga_code string, lga_name string, month date, avg_price decimal(30,12)"))

@@ -10,7 +10,9 @@ import pytest
 from compare import duck_over
 from pyspark.sql import functions as F
 
-from rentgrid.plans import approx, gold, pipeline, silver, upserts
+from rentgrid import jobs
+from rentgrid.plans import approx, gold, history, pipeline, silver, upserts
+from rentgrid.session import job_folder
 from rentgrid.sources import sinks
 from rentgrid.sources.store import TableStore
 from rentgrid.sources.tables import load_raw_inputs
@@ -40,17 +42,53 @@ def test_csv_export_round_trips_text_exactly(spark, tmp_path):
 
 
 def test_month_partitions_rewrite_only_the_months_written(spark, small_dir, tmp_path):
-    enriched = gold.enriched_from_raw(load_raw_inputs(spark, small_dir))
-    path = str(tmp_path / "by_month")
-    sinks.write_by_month(enriched, path)
-    before = {r.month: r.row_count for r in sinks.partition_counts(spark, path).collect()}
-    may = dt.date(2020, 5, 1)
-    sinks.write_by_month(enriched.limit(3), path, months=[may])
-    after = {r.month: r.row_count for r in sinks.partition_counts(spark, path).collect()}
-    assert after[may] <= 3 and {m: c for m, c in after.items() if m != may} == {m: c for m, c in before.items() if m != may}
-    sinks.write_by_month(enriched, path)
-    assert {r.month: r.row_count for r in sinks.partition_counts(spark, path).collect()} == before
-    assert sum(before.values()) == enriched.count()
+    enriched = gold.enriched_from_raw(load_raw_inputs(spark, small_dir)).limit(900)
+    enriched = enriched.unionByName(enriched.limit(2).withColumn("scraped_date", F.lit(None).cast("date"))).cache()
+    store = TableStore(spark, str(tmp_path))
+
+    def write(rows, months=None):
+        found = sinks.write_by_month(store, "by_month", rows, months)
+        return {r.month: r["count"] for r in found.groupBy("month").count().collect()}
+
+    before, may, june = write(enriched), dt.date(2020, 5, 1), dt.date(2020, 6, 1)
+    assert sum(before.values()) == enriched.count() and None in before
+    some = enriched.where("scraped_date < '2020-06-01'").limit(3)
+    assert write(some, [may]) == before | {may: 3}
+    # Months that lose all their rows disappear, also the one without dates.
+    assert write(some, [june, None]) == {m: c for m, c in (before | {may: 3}).items() if m not in (june, None)}
+    assert write(enriched.limit(0)) == {}
+    assert write(enriched) == before
+    files = TableStore(spark, str(tmp_path)).latest("by_month").parts
+    assert len(files) == len(before) and TableStore(spark, str(tmp_path)).read("by_month").count() == enriched.count()
+
+
+def test_an_append_adds_files_and_rewrites_none(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.append("t", spark.createDataFrame([("1", "x")], "a string, b string"))
+    first = store.latest("t").parts
+    assert store.append("t", spark.createDataFrame([("y", "2")], "b string, a string")).count() == 2
+    assert store.latest("t").parts[:1] == first
+    assert sorted(tuple(r) for r in TableStore(spark, str(tmp_path)).read("t").select("a", "b").collect()) == [("1", "x"), ("2", "y")]
+    assert store.append("t", spark.createDataFrame([("3",)], "a string"), fresh=True).columns == ["a"]
+
+
+def test_upserts_scan_only_new_months_and_touch_only_changed_groups(spark, small_dir, tmp_path):
+    raw = load_raw_inputs(spark, small_dir)
+    rows = [*raw.listings.where("scraped_date <> ''").limit(400).collect()]
+    for name, part in (("census_g01", raw.census_g01), ("census_g02", raw.census_g02), ("lga_codes", raw.lga_codes), ("suburb_lgas", raw.suburb_lgas)):
+        part.write.parquet(f"{tmp_path}/{name}.parquet")
+
+    def summary(listed):
+        spark.createDataFrame(listed, raw.listings.schema).write.mode("overwrite").parquet(f"{tmp_path}/listings_raw.parquet")
+        found = sorted(str(tuple(r)) for r in jobs.lga_summary_incremental_upsert(spark, str(tmp_path)).collect())
+        assert found == sorted(str(tuple(r)) for r in jobs.lga_month_summary(spark, str(tmp_path)).collect())
+        name = f"lga_summary_incremental_upsert_{history.source_id(str(tmp_path))}"
+        return TableStore(spark, job_folder(spark, "tables", name)).latest("enriched")
+
+    first = summary(rows[:300])
+    assert summary(rows[:300]) == first
+    more = summary(rows)
+    assert more.number == first.number + 1
 
 
 def test_upserts_in_any_order_equal_the_full_rebuild(spark, small_dir, tmp_path):
