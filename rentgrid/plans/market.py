@@ -63,14 +63,14 @@ def price_outliers_by_lga_month(enriched: DataFrame) -> DataFrame:
     """Rows priced outside 1.5 interquartile ranges of their area and month ('low' or 'high').
 
     Quartiles come from value counts (see ``quantile_columns``); the per-group fences are one
-    row per group and are broadcast back to the rows after a size check, joined null-safely.
+    row per group, stored so that the facts are aggregated once, and broadcast after a size check.
     """
     rows = _with_month(enriched).where(F.col("price").isNotNull())
     counts = rows.groupBy(*SUMMARY_KEYS, "price").agg(F.count(F.lit(1)).alias("_rows"))
     ranked, exprs = quantile_columns(counts, SUMMARY_KEYS, "price", "_rows", {"_q1": 0.25, "_q3": 0.75},
                                      as_double=False)
     fences = ranked.groupBy(*SUMMARY_KEYS).agg(*exprs).select(
-        *[F.col(k).alias(f"_f_{k}") for k in SUMMARY_KEYS], "_q1", "_q3")
+        *[F.col(k).alias(f"_f_{k}") for k in SUMMARY_KEYS], "_q1", "_q3").checkpoint()
     cond = [F.col(k).eqNullSafe(F.col(f"_f_{k}")) for k in SUMMARY_KEYS]
     joined = rows.join(checked_broadcast(fences), cond, "inner")
     reach = (F.col("_q3") - F.col("_q1")) * F.lit(Decimal("1.5"))  # exact, as prices on the fence are no outliers

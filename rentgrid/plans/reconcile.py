@@ -5,7 +5,7 @@ is expanded into its deletion variants (itself, and every text with one or two c
 deleted): two texts within edit distance 2 always share a variant (the symmetric-deletion
 property), so an equi-join on variants yields every candidate pair exactly, and the candidate
 distances are then confirmed with Spark's ``levenshtein``. A text of length L has at most
-about L^2/2 variants, so the expansion is bounded by the text, not by the other side.
+about L^2/2 variants, and only texts about as short as the known names are expanded.
 """
 
 from __future__ import annotations
@@ -42,7 +42,9 @@ def suburb_name_reconciliation(listings: DataFrame, suburb_lgas: DataFrame, max_
     folded = listings.select(fold_key("listing_neighbourhood").alias("unmapped")).where(F.col("unmapped") != "")
     unmapped = (folded.join(checked_broadcast(known_suburb_keys(suburb_lgas)), F.col("unmapped") == F.col("_known"),
                             "left_anti").distinct())
-    u = unmapped.select("unmapped", F.explode(deletion_variants(F.col("unmapped"))).alias("_variant"))
+    # Much longer texts are near no known name, and would have very many variants.
+    longest = known.select(F.max(F.length("known"))).scalar()
+    u = unmapped.where(F.length("unmapped") <= longest + max_distance).select("unmapped", F.explode(deletion_variants(F.col("unmapped"))).alias("_variant"))
     k = known.select("known", F.explode(deletion_variants(F.col("known"))).alias("_variant"))
     pairs = u.join(k, "_variant").select("unmapped", "known").distinct()
     close = (pairs.withColumn("distance", F.levenshtein("unmapped", "known"))

@@ -119,7 +119,8 @@ def rent_coverage(enriched: DataFrame, summary_exact: DataFrame,
     proxies = (summary_exact.groupBy("lga_name")
                .agg(round_decimal(decimal_mean(F.sum("avg_median_rent") * weeks, F.count("avg_median_rent"),
                                                _SUMMARY_SCALE), 2).alias("proxy"))
-               .select(fold_key("lga_name").alias("_proxy_key"), "proxy"))
+               .select(fold_key("lga_name").alias("_proxy_key"), "proxy")
+               .checkpoint())  # stored, so that the size check does not aggregate the facts again
     joined = pairs.join(checked_broadcast(proxies), F.col("_name_key") == F.col("_proxy_key"), "inner")
     covered = F.sum(F.when(F.col("est") >= F.col("proxy"), 1).otherwise(0))
     report = joined.groupBy("lga_name", "proxy").agg(

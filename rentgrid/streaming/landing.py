@@ -78,9 +78,10 @@ def incremental_landing_ingest(spark: SparkSession, base_dir: str, folder: str |
     run_available(_listing_uploads(spark, base_dir, max_files_per_trigger), f"{folder}/checkpoint", handle)
     catalog = log.state()
     columns = ["object_name", "uploaded_at", "record_no", *LISTING_COLUMNS]
+    none = L.records_by_name(L.parsed(read_table(spark, base_dir, "landing_files").limit(0)))
     if catalog is None:
-        return L.records_by_name(L.parsed(read_table(spark, base_dir, "landing_files").limit(0)))
-    records = spark.read.parquet(records_path)
+        return none
+    records = read_or_empty(spark, records_path, none)
     return records.join(checked_broadcast(catalog), ["object_name", "uploaded_at"]).select(*columns)
 
 
@@ -128,7 +129,8 @@ def stream_late_file_report(spark: SparkSession, base_dir: str, grace_days: int
 
     stream = _listing_uploads(spark, base_dir, max_files_per_trigger).select("object_name", "uploaded_at")
     run_available(stream, f"{folder}/checkpoint", handle)
-    return spark.read.parquet(out_path).drop("batch_id")
+    uploads = read_table(spark, base_dir, "landing_files").select("object_name", "uploaded_at").limit(0)
+    return read_or_empty(spark, out_path, late_flags(uploads, uploads))
 
 
 def upload_quality(uploads: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:

@@ -87,8 +87,8 @@ def stream_host_history(spark: SparkSession, base_dir: str, folder: str | None =
         overwrite_partitions(versions, hist_path, ["_bucket"])
 
     run_available(stream, f"{folder}/checkpoint", handle, output_mode="update")
-    columns = [*history.HOST.columns, *scd2.HISTORY_COLUMNS]
-    return spark.read.parquet(hist_path).select(*columns)
+    hosts = history.host_rows(silver.clean_listings(load_raw_inputs(spark, base_dir).listings.limit(0)))
+    return read_or_empty(spark, hist_path, history.one_shot(hosts, history.HOST))
 
 
 _PART_KEYS = [*gold.SUMMARY_KEYS, "price"]
@@ -127,4 +127,4 @@ def stream_lga_month_summary(spark: SparkSession, base_dir: str, folder: str | N
         overwrite_partitions(gold.summary_from_parts(merged), summary_path, ["month"])
 
     run_available(parts_stream, f"{folder}/checkpoint", handle, output_mode="update")
-    return gold.publish_summary(spark.read.parquet(summary_path).select(*gold.SUMMARY_COLUMNS))
+    return gold.publish_summary(read_or_empty(spark, summary_path, gold.lga_month_summary_exact(gold.enriched_from_raw(raw))))

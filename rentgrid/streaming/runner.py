@@ -61,10 +61,10 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
 
 
 def read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """The Parquet table at ``path``, or an empty frame shaped like ``like`` before the first write."""
+    """The columns of ``like`` in the Parquet table at ``path``, without rows before the first write."""
     if not path_exists(spark, path):
         return like.limit(0)
-    return spark.read.schema(like.schema).parquet(path)
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
 def bucket_of(cols: list[str], buckets: int) -> F.Column:
