@@ -28,21 +28,37 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 # A run, and what separates it from the one before.
 _RUN = re.compile(r"""([\s"'`<>()\[\]{},;:=]*)([^\s"'`<>()\[\]{},;:=]+)""")
 _TOKEN = re.compile(r"(?:[^\W_]|\+)+")
-_KEYWORDS = "pass(?:word|wd|phrase|code)?|pwd|secret|token|key|auth|bearer|credential"
-_KEYWORD = re.compile(rf"(?i)(?:{_KEYWORDS})s?\W*$")
+# Words that announce a secret whatever it looks like, and words that often stand in plain sentences.
+_STRONG = "pass(?:word|wd|phrase|code)?|pwd|secret|credential"
+_WEAK = "api_?key|token|key|auth|bearer"
+_KEYWORD = re.compile(rf"(?i)(?<![a-z])(?:({_STRONG})|{_WEAK})s?\W*$")
+_MIXED = re.compile(r"[a-z].*[A-Z0-9]|[A-Z].*[0-9]|[0-9].*[A-Za-z]")
 _SHAPES = [re.compile(p) for p in (r"[0-9]+", r"[^\W\d_]+", r"[0-9a-f]+", r"[0-9A-F]+", r"[0-9A-Z]+", r"[0-9a-z]+", r".+")]
-_WIDTH = 2 * len(_SHAPES) + 14
+# What surrounds a run, as bits: an assignment sign, a strong keyword, a text rich in symbols, a weak keyword, a name
+# and host around it as in an address; and whether the run mixes kinds of letters and digits.
+_ASSIGNED, _AFTER_STRONG, _RICH, _AFTER_WEAK, _LOGIN, _MIX = 1, 2, 4, 8, 16, 32
+_WIDTH = 2 * len(_SHAPES) + 22
 _CACHED_RUNS = 200_000
-# Made-up texts to learn from beside a corpus: assigned secrets of all shapes, since those of one corpus may all look alike.
-_EXAMPLES = [f"{name}{sign}{value}" for name in ("password", "secret", "token", "api_key") for sign in (": ", "=", ' = "')
-             for value in ("hunter22", "Xk9fQ2ab", "open-sesame-door", "OPENSESAME", "84629173", "rosebud", "a1B2.c3D4_e5")]
+_CHAIN = 16
+_STRETCH = 4000
+# Made-up texts to learn from beside a corpus, with secrets in brackets: those of one corpus may all look alike.
+_PLAIN_VALUES = ("hunter22", "Xk9fQ2ab", "open-sesame-door", "OPENSESAME", "84629173", "rosebud", "a1B2.c3D4_e5")
+_MIXED_VALUES = ("hunter22", "Xk9fQ2ab", "a1B2.c3D4_e5", "9f8e7d6c5b4a", "Qw7-Er8-Ty9", "zXcVbNm123")
+_SIGNS = (": ", "=", ' = "')
+_EXAMPLES = [f"{name}{sign}[{value}]" for name in ("password", "secret", "pwd", "passphrase") for sign in _SIGNS for value in _PLAIN_VALUES]
+_EXAMPLES += [f"{name}{sign}[{value}]" for name in ("token", "api_key", "key", "auth") for sign in _SIGNS for value in _MIXED_VALUES]
+_EXAMPLES += [f"{name}: Bearer [{value}]" for name in ("auth", "Authorization") for value in _MIXED_VALUES] * 3
+_EXAMPLES += [f"{kind}://{user}:[{value}]@{host}" for kind, user, host in (("mysql", "root", "db.example.org/shop"), ("https", "jo", "example.org"), ("amqp", "app", "queue/x1"))
+              for value in (*_PLAIN_VALUES, *_MIXED_VALUES)]
 _EXAMPLES += ["Note: the secret of a good token is its key, and the author keeps the password in a safe. Open: 10:30 to 18:00.",
               "See: https://example.org/a-page/of-2024.html or write to the office (room 12b), phone: 555-0134, total = 1200.50.",
-              "It was a well-known house: large, old and quiet; name = value, size: 24x36, model: AB12, date: 2024-05-17."] * 20
+              "It was a well-known house: large, old and quiet; name = value, size: 24x36, model: AB12, date: 2024-05-17.",
+              "The key: listen before you speak. Auth: required for all. A token: small, round. Keys: left, right. Donkey: grey.",
+              "Write to jo@example.org: she answers. The bearer brings news; the key = practice, and a token of thanks."] * 20
 _OUT, _BEGIN, _IN = range(3)
 _FORBIDDEN = -1e4
 Span = tuple[int, int, str, int]  # start, end, kind, start of the part to hide
-Look = tuple[tuple[tuple[int, int], ...], int]  # shape and length of a run's tokens; what surrounds it, in bits
+Look = tuple[tuple[tuple[int, int, bool], ...], int]  # shape, length and a following @ of a run's tokens; the bits above
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -53,35 +69,39 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))
 
 
-def _look(tokens: list[str], around: int) -> Look:
-    """What the field knows of a run. `around`: 1 after an assignment sign, 2 after a keyword, 4 in a text rich in symbols."""
-    return tuple((next(i for i, shape in enumerate(_SHAPES) if shape.fullmatch(token)),
-                  min(5, len(token).bit_length()) + (len(token) >= 24)) for token in tokens), around
-
-
-@functools.cache
-def _word_look(length: int, around: int) -> Look:
-    """The look of a run that is one word of letters."""
-    return _look(["x" * length], around)
+def _look(run: str, tokens: list[tuple[int, int]], around: int) -> Look:
+    """What the field knows of a run, given where its tokens lie."""
+    return tuple((next(i for i, shape in enumerate(_SHAPES) if shape.fullmatch(run, a, b)),
+                  min(5, (b - a).bit_length()) + (b - a >= 24), run[b : b + 1] == "@") for a, b in tokens), around | _MIX * bool(_MIXED.search(run))
 
 
 def _features(look: Look) -> np.ndarray:
     """The 0/1 features of a run's tokens."""
     tokens, around = look
-    assigned, keyword, symbol_rich = around & 1, around >> 1 & 1, around >> 2
+    assigned, strong, rich, weak, login, mixed = ((around & bit) > 0 for bit in (_ASSIGNED, _AFTER_STRONG, _RICH, _AFTER_WEAK, _LOGIN, _MIX))
     rows = np.zeros((len(tokens), _WIDTH))
-    for i, (shape, size) in enumerate(tokens):
+    for i, (shape, size, at) in enumerate(tokens):
         rows[i, shape] = 1
         if i:
             rows[i, len(_SHAPES) + tokens[i - 1][0]] = 1
         rest = rows[i, 2 * len(_SHAPES) :]
         rest[min(5, size)] = 1
-        rest[6:] = 1, keyword, assigned, keyword & assigned, i == 0, len(tokens) == 1, size > 5, symbol_rich
+        rest[6:] = (1, strong, assigned, strong & assigned, i == 0, len(tokens) == 1, size > 5, rich, weak, weak & mixed, weak & mixed & assigned,
+                    mixed, login, login & at, login & any(t[2] for t in tokens[:i]), strong & mixed)
     return rows
 
 
-def _assigned(gap: str) -> bool:
-    return gap.rstrip(" \"'")[-1:] in ("=", ":")
+def _surroundings(gap: str, run: str, before: str) -> int:
+    """The bits for an assignment sign before a run, and for a login in an address (``//name:run@host``)."""
+    if gap == " " or gap.rstrip(" \"'")[-1:] not in ("=", ":"):
+        return 0
+    return _ASSIGNED | _LOGIN * (gap == ":" and "@" in run and before.startswith("//"))
+
+
+def _announces(run: str) -> int:
+    """The bit that a run sets for the one after it."""
+    found = _KEYWORD.search(run[-24:])
+    return 0 if not found else _AFTER_STRONG if found[1] else _AFTER_WEAK
 
 
 def _symbol_rich(text: str) -> bool:
@@ -99,7 +119,8 @@ class SecretTagger:
     def __init__(self, weights: np.ndarray, moves: np.ndarray):
         self.weights, self.moves = weights, moves
         self.states: dict[Look, list[int]] = {}
-        self.runs: list[dict[str, tuple[list[tuple[int, int]], bool]]] = [{} for _ in range(8)]
+        # By what surrounds a run: its secrets, and the bit it sets for the run after it.
+        self.runs: list[dict[str, tuple[list[tuple[int, int]], int]]] = [{} for _ in range(_MIX)]
         self.quiet: list[set[str]] = [set(), set()]  # runs without secrets or keywords, unless something precedes them
 
     def tag(self, rows: np.ndarray) -> list[int]:
@@ -117,14 +138,10 @@ class SecretTagger:
 
     def secrets_in(self, run: str, around: int) -> list[tuple[int, int]]:
         """Start and end of the secrets in a run."""
-        word = run.rstrip(".!?")
-        if word.isalpha():
-            tokens, look = [(0, len(word))], _word_look(len(word), around)
-        else:
-            tokens = [m.span() for m in _TOKEN.finditer(run)]
-            look = _look([run[a:b] for a, b in tokens], around)
+        tokens = [m.span() for m in _TOKEN.finditer(run)]
         if not tokens:
             return []
+        look = _look(run, tokens, around)
         if look not in self.states:
             if len(self.states) >= _CACHED_RUNS:
                 self.states.clear()
@@ -139,18 +156,18 @@ class SecretTagger:
 
     def spans(self, text: str) -> list[Span]:
         """Secrets that the field finds in a text."""
-        pairs, rich, keyword, hits = _RUN.findall(text), 4 * _symbol_rich(text), False, []
-        quiet = self.quiet[rich // 4]
+        pairs, rich, keyword, hits = _RUN.findall(text), _RICH * _symbol_rich(text), 0, []
+        quiet = self.quiet[rich > 0]
         for i, (gap, run) in enumerate(pairs):
             if gap == " " and run in quiet and not keyword:
                 continue
-            around = rich + 2 * keyword + _assigned(gap)
+            around = rich | keyword | _surroundings(gap, run, pairs[i - 1][1] if i else "")
             known = self.runs[around]
             if run not in known:
                 if len(known) >= _CACHED_RUNS:
                     known.clear()
                     quiet.clear()
-                known[run] = self.secrets_in(run, around), bool(_KEYWORD.search(run[-24:]))
+                known[run] = self.secrets_in(run, around), _announces(run)
             own, keyword = known[run]
             if own:
                 hits.append((i, own))
@@ -166,26 +183,35 @@ class SecretTagger:
         return found
 
 
-def _chains(texts: list[str]) -> Counter[tuple[Look, tuple[int, ...]]]:
-    """How often runs of each look have which tags, by the patterns."""
+def _chains(texts: list[tuple[str, list[tuple[int, int]]]]) -> Counter[tuple[Look, tuple[int, ...]]]:
+    """How often runs of each look have which tags, in texts with known secrets. Long runs count in pieces."""
     chains: Counter[tuple[Look, tuple[int, ...]]] = Counter()
-    for text in texts:
-        hits, rich, at, keyword = pattern_spans(text), 4 * _symbol_rich(text), 0, False
+    for text, secrets in texts:
+        rich, at, keyword, before = _RICH * _symbol_rich(text), 0, 0, ""
         for gap, run in _RUN.findall(text):
             at += len(gap)
             tokens = [m.span() for m in _TOKEN.finditer(run)]
-            if 0 < len(tokens) <= 16:
-                secret = [any(hide < at + b and at + a < stop for _, stop, _, hide in hits) for a, b in tokens]
-                tags = tuple(_OUT if not s else _IN if i and secret[i - 1] else _BEGIN for i, s in enumerate(secret))
-                chains[_look([run[a:b] for a, b in tokens], rich + 2 * keyword + _assigned(gap)), tags] += 1
-            keyword = bool(_KEYWORD.search(run[-24:]))
+            if tokens:
+                secret = [any(start < at + b and at + a < end for start, end in secrets) for a, b in tokens]
+                tags = [_OUT if not s else _IN if i and secret[i - 1] else _BEGIN for i, s in enumerate(secret)]
+                looks, around = _look(run, tokens, rich | keyword | _surroundings(gap, run, before))
+                for i in range(0, len(tags), _CHAIN):
+                    piece = tags[i : i + _CHAIN]
+                    chains[(looks[i : i + _CHAIN], around), (_BEGIN if piece[0] == _IN else piece[0], *piece[1:])] += 1
+            keyword, before = _announces(run), run
             at += len(run)
     return chains
 
 
+def _example(marked: str) -> tuple[str, list[tuple[int, int]]]:
+    """An example's text and secret, from its text with the secret in brackets."""
+    start, end = marked.find("["), marked.find("]")
+    return (marked, []) if start < 0 else (marked[:start] + marked[start + 1 : end] + marked[end + 1 :], [(start, end - 1)])
+
+
 def fit_tagger(texts: list[str], rounds: int = 300, rate: float = 0.1, decay: float = 0.1) -> SecretTagger:
     """Fit the field by gradient ascent (Adam) on the likelihood of the tags that the patterns imply."""
-    counted = _chains([*texts, *_EXAMPLES])
+    counted = _chains([(text, [(hide, end) for _, end, _, hide in pattern_spans(text)]) for text in texts] + [*map(_example, _EXAMPLES)])
     chains = [(_features(look), tags) for look, tags in counted]
     weights, moves = np.zeros((_WIDTH, 3)), np.zeros((3, 3))
     moves[_OUT, _IN] = moves[_BEGIN, _BEGIN] = moves[_IN, _BEGIN] = _FORBIDDEN
@@ -226,13 +252,16 @@ def fit_tagger(texts: list[str], rounds: int = 300, rate: float = 0.1, decay: fl
 def learn_tagger(docs: DataFrame, key: str = "doc_id", text: str = "text", training_rows: int = 400) -> SecretTagger:
     """Fit a tagger on at most `training_rows` texts with numbers or assigned keywords, chosen by a hash of the key.
 
-    The hashes are chosen first, so that only the chosen texts travel to the driver.
+    The hashes are chosen first, and of each chosen text one stretch of bounded length travels to the driver.
     """
     texts = docs.select(F.col(text).alias("text"), F.xxhash64(key).alias("order"))
-    telling = F.col("text").rlike(rf"[0-9]{{4}}|(?i:{_KEYWORDS})s?[\"']? *[:=]")
+    pattern = rf"[0-9]{{4}}|(?i:{_STRONG}|{_WEAK})s?[\"']? *[:=]"
+    telling = F.col("text").rlike(pattern)
     last = texts.filter(telling).select("order").orderBy("order").limit(training_rows).agg(F.max("order")).first()[0]
     rows = (texts.filter(F.col("order") <= last).filter(telling)
-            .orderBy("order", "text").limit(training_rows).collect())
+            .orderBy("order", "text").limit(training_rows)
+            .select(F.substr("text", F.greatest(F.lit(1), F.regexp_instr("text", F.lit(pattern)) - _STRETCH // 2), F.lit(_STRETCH)).alias("text"))
+            .collect())
     return fit_tagger([row.text for row in rows])
 
 
