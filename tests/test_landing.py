@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from rentgrid.plans import ingest
+from rentgrid import jobs
+from rentgrid.plans import history, ingest
 from rentgrid.sources import landing as L
+from rentgrid.sources.store import TableStore
 
 # Made-up uploads for the tests: a clean file, a re-upload cut short inside a quoted field,
 # a file with a drifted header, and objects loaders must skip.
@@ -86,3 +89,30 @@ def test_type_inference_counts_missing_and_altered_cells(spark):
     got = {r.column_name: (r.inferred, r.missing_cells, r.altered_cells)
            for r in ingest.infer_csv_column_types(uploads).collect()}
     assert got == {"a": ("bigint", 0, 1), "b": ("double", 1, 1), "c": ("string", 0, 0), "d": ("bigint", 0, 0)}
+
+
+def test_header_catalog_lists_kept_and_colliding_fields(spark):
+    uploads = _landing(spark, [("landing/listings/x.csv", 1, "a,A,, b c,Unnamed: 4\n1,2,3,4,5\n"), ("landing/listings/x.txt", 1, "a\n1\n")])
+    got = [tuple(r)[2:] for r in ingest.csv_header_catalog(uploads).orderBy("position").collect()]
+    assert got == [(1, "a", "a", True, True), (2, "A", "a", True, True), (3, "", "", False, False), (4, " b c", "b_c", True, False),
+                   (5, "Unnamed: 4", "unnamed:_4", False, False)]
+
+
+def test_fixed_files_are_loaded_verbatim(spark):
+    uploads = _landing(spark, [("landing/listings/b.csv", 1, GOOD), ("landing/listings/a.csv", 1, "Id,\n07,\n"), ("landing/census/c.csv", 1, "Old\n1\n"),
+                               ("landing/census/c.csv", 2, 'Code,Name\n1,"x, y"\n2,NA\n')])
+    report, tables = ingest.bronze_load_fixed_files(uploads, files={"census": "landing/census/c.csv"})
+    assert [tuple(r) for r in report.collect()] == [("listings", "landing/listings/a.csv", 1, 2), ("census", "landing/census/c.csv", 2, 2)]
+    assert tables["listings"].columns == ["Id", "_c1"] and tuple(tables["listings"].first()) == ("07", "")
+    assert sorted(tuple(r) for r in tables["census"].collect()) == [("1", "x, y"), ("2", "NA")]
+    with pytest.raises(LookupError):
+        ingest.bronze_load_fixed_files(uploads, files={"census": "landing/census/none.csv"})
+
+
+def test_prefix_load_appends_again_on_a_rerun(spark, tmp_path):
+    _landing(spark, [("landing/listings/1.csv", 1, "a,A,b\n1,2,\n"), ("landing/listings/2.csv", 1, "B,a\nNA,3\n")]).write.parquet(f"{tmp_path}/landing_files.parquet")
+    name = f"bronze_listings_prefix_{history.source_id(str(tmp_path))}"
+    for statuses, times in ((["rebuilt", "appended"], 1), (["appended", "appended"], 2)):
+        assert [r.status for r in jobs.bronze_load_prefix(spark, str(tmp_path)).collect()] == statuses
+        table = TableStore(spark).read(name)
+        assert sorted(tuple(r) for r in table.select("a", "b").collect()) == sorted([("1", None), ("3", None)] * times)

@@ -127,6 +127,18 @@ def test_estimates_stay_within_their_bounds(spark, odd_dir):
         assert abs(r.approx_hosts - want) <= 0.05 * want and (want != 1 or r.approx_hosts == 1)
 
 
+def test_estimated_medians_heavy_hosts_and_segments(spark, small_dir):
+    exact = {tuple(r)[:3]: r.median_price for r in jobs.lga_month_summary(spark, small_dir).collect()}
+    found = jobs.approx_median_price_by_lga_month(spark, small_dir).collect()
+    assert {tuple(r)[:3] for r in found} == exact.keys()
+    assert all(abs(r[-1] - exact[tuple(r)[:3]]) <= 0.02 * exact[tuple(r)[:3]] for r in found)
+    hosts = {r[0] for r in duck_over(small_dir).execute(approx.HEAVY_HITTER_HOSTS_SQL).fetchall()}
+    assert hosts and {r[0] for r in jobs.heavy_hitter_hosts(spark, small_dir).collect()} == hosts
+    segments = jobs.lga_market_segments(spark, small_dir).collect()
+    names = {key[1] for key in exact} - {None}
+    assert {r.lga_name for r in segments} == names and len(segments) == len(names) and {r.segment for r in segments} == {0, 1, 2, 3}
+
+
 def test_sample_is_reproducible_and_a_sub_multiset(spark, small_dir):
     rows = load_raw_inputs(spark, small_dir).listings
     a = approx.sampled_listing_rows(rows, 0.2, seed=3).collect()
