@@ -80,11 +80,24 @@ def source_id(base_dir: str) -> str:
     return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:10]
 
 
+def _by_closing_month(history: DataFrame) -> DataFrame:
+    """A history with the month in which each version ended (NULL while open), by which it is stored."""
+    return history.withColumn("closed", month_start(F.to_date("valid_to")))
+
+
+def _values(df: DataFrame, column: str) -> list:
+    """The distinct values of a month column; one small value per month reaches the driver."""
+    return [r[0] for r in df.select(column).distinct().collect()]
+
+
 class HistoryTable:
-    """A persisted history plus the batches it contains, stored as versions of one table.
+    """A persisted history plus the batches it contains.
 
-    The rows it was built from are a second table. They are written first, and the history's own manifest entry
-    names their version, so a stop between the two writes leaves the earlier pair in force.
+    Versions are stored by the month in which they ended, and open ones apart. A new month then writes the open
+    versions and those that it ends; files of versions that ended earlier stay as they are, unless late rows change them.
+
+    The rows it was built from are a second table, stored by batch. They are written first, and the history's own
+    manifest entry names their version, so a stop between the two writes leaves the earlier pair in force.
     """
 
     def __init__(self, store: TableStore, name: str, dim: scd2.Dimension):
@@ -97,12 +110,17 @@ class HistoryTable:
         return self._state()["batches"]
 
     def read(self) -> DataFrame | None:
-        return self.store.read(self.name) if self.store.exists(self.name) else None
-
-    def _save(self, history: DataFrame, rows: DataFrame, batches: Sequence[str]) -> None:
-        self.store.replace(f"{self.name}_rows", rows)
-        state = {"batches": sorted(set(batches)), "rows": self.store.latest(f"{self.name}_rows").number}
-        self.store.replace(self.name, history, tag=json.dumps(state))
+        return self.store.read(self.name).drop("closed") if self.store.exists(self.name) else None
+
+    def _save(self, history: DataFrame, ended: Sequence | None, rows: DataFrame, months: Sequence | None,
+              batches: Sequence[str]) -> None:
+        """Store the versions that ended in the months ``ended`` and the rows of ``months`` (None: all)."""
+        state = self._state()
+        # Rebalancing gives each month few files and splits the open versions, the largest part, over tasks.
+        self.store.replace_partitions(f"{self.name}_rows", rows.hint("rebalance", F.col("batch")), "batch", months,
+                                      base=state["rows"])
+        state = {"batches": sorted({*state["batches"], *batches}), "rows": self.store.latest(f"{self.name}_rows").number}
+        self.store.replace_partitions(self.name, history.hint("rebalance", F.col("closed")), "closed", ended, json.dumps(state))
 
     def apply(self, rows: DataFrame, batches: Sequence[str] | None = None, persist_each: bool = True) -> DataFrame:
         """Bring the history up to date with ``rows`` and return it.
@@ -124,23 +142,35 @@ class HistoryTable:
 
     def _merge(self, rows: DataFrame, batches: Sequence[str]) -> None:
         """Rebuild the history of the keys whose representative row of some batch is new or changed."""
-        key = self.dim.key
         fresh = scd2.representatives(rows, self.dim, ["batch"])
-        history = self.read()
-        if history is None:
+        if not self.store.exists(self.name):
             known = fresh.persist()
-            history = scd2.history_from_batches(known, self.dim, "batch")
-        else:
-            before = self.store.read(f"{self.name}_rows", self._state()["rows"])
-            known = scd2.representatives(before.unionByName(fresh), self.dim, ["batch"]).persist()
-            changed = known.exceptAll(before).select(*[F.col(k).alias(f"_changed_{k}") for k in key]).distinct().persist()
-            if changed.isEmpty():
-                known.unpersist()
-                return
-            same = [F.col(k).eqNullSafe(F.col(f"_changed_{k}")) for k in key]
-            rebuilt = scd2.history_from_batches(known.join(changed, same, "left_semi"), self.dim, "batch")
-            history = history.join(changed, same, "left_anti").unionByName(rebuilt)
-        self._save(history, known, [*self.applied(), *batches])
+            self._save(_by_closing_month(scd2.history_from_batches(known, self.dim, "batch")), None, known, None, batches)
+            known.unpersist()
+            return
+        before = (self.store.read(f"{self.name}_rows", self._state()["rows"])
+                  .withColumn("batch", F.col("batch").cast("date")).select(*fresh.columns))
+        known = scd2.representatives(before.unionByName(fresh), self.dim, ["batch"]).persist()
+        moved = known.exceptAll(before).persist()
+        months = _values(moved, "batch")
+        if months:
+            changed = moved.select(*[F.col(k).alias(f"_changed_{k}") for k in self.dim.key]).distinct()
+            same = [F.col(k).eqNullSafe(F.col(f"_changed_{k}")) for k in self.dim.key]
+            rebuilt = _by_closing_month(
+                scd2.history_from_batches(known.join(changed, same, "left_semi"), self.dim, "batch")).persist()
+            # Versions stored before by whole folders have no month of ending yet; all are then stored anew.
+            stored = self.store.read(self.name)
+            by_month = "closed" in stored.columns
+            history = stored if by_month else _by_closing_month(stored)
+            history = history.withColumn("closed", F.col("closed").cast("date")).select(*rebuilt.columns)
+            earlier = history.join(changed, same, "left_semi")
+            signed = earlier.withColumn("_sign", F.lit(-1)).unionByName(rebuilt.withColumn("_sign", F.lit(1)))
+            ended = _values(signed.groupBy(*rebuilt.columns).agg(F.sum("_sign").alias("_sign")).where("_sign <> 0"), "closed")
+            rows_by_month = self.store.version(f"{self.name}_rows", self._state()["rows"]).parts is not None
+            self._save(history.join(changed, same, "left_anti").unionByName(rebuilt), ended if by_month else None,
+                       known, months if rows_by_month else None, batches)
+            rebuilt.unpersist()
+        moved.unpersist()
         known.unpersist()
 
 

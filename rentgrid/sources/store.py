@@ -76,6 +76,9 @@ class TableStore:
 
     def version(self, name: str, number: int | None = None) -> Version | None:
         """A committed version by number (default: the newest), or None."""
+        seen = self._latest.get(name)
+        if seen is not None and seen.number == number:
+            return seen
         manifest = self.manifest(name)
         if manifest is None:
             return None
@@ -134,12 +137,13 @@ class TableStore:
         return self._grown(name, [*((found and found.parts) or ()), self._add_folder(name, df, [])], tag)
 
     def replace_partitions(self, name: str, df: DataFrame, column: str, values: Sequence | None = None,
-                           tag: str | None = None) -> DataFrame:
+                           tag: str | None = None, base: int | None = None) -> DataFrame:
         """Replace the partitions of ``column`` (a date) named in ``values``, or all of them, by the rows of ``df``.
 
-        Partitions that get no rows disappear, all others keep their files. Only for tables written by this method alone.
+        Partitions that get no rows disappear, all others keep the files they have in version ``base`` (default: the
+        newest). Only for tables written by this method alone.
         """
-        found, kept = self.latest(name), []
+        found, kept = self.latest(name) if base is None else self.version(name, base), []
         if values is not None:
             wanted = {f"{column}={v.isoformat() if v is not None else '__HIVE_DEFAULT_PARTITION__'}" for v in values}
             kept = [part for part in (found and found.parts) or () if part.rsplit("/", 1)[-1] not in wanted]
@@ -149,7 +153,8 @@ class TableStore:
         # One small value per partition reaches the driver.
         present = [f"{folder}/{f.getPath().getName()}" for f in self._list(folder) if f.isDirectory()]
         if not kept and not present:
-            return self._record(name, Version(found.number + 1 if found else 1, self._empty(name, df), tag))
+            newest = self.latest(name)
+            return self._record(name, Version(newest.number + 1 if newest else 1, self._empty(name, df), tag))
         return self._grown(name, [*kept, *present], tag)
 
     def _empty(self, name: str, df: DataFrame) -> str:

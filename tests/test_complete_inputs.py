@@ -65,16 +65,16 @@ def test_a_stop_between_the_writes_of_a_history_loses_nothing(spark, tmp_path, m
         return [r.valid_from.day for r in table.apply(rows, batches=[str(day)], persist_each=False).orderBy("valid_from").collect()]
 
     assert run(days[0]) == [1]
-    write = TableStore.replace
+    write = TableStore.replace_partitions
     for stopped_at in ("lga_rows", "lga"):
         def stop(store, name, df, *args, **kwargs):
             if name == stopped_at:
                 raise KeyboardInterrupt
             return write(store, name, df, *args, **kwargs)
-        monkeypatch.setattr(TableStore, "replace", stop)
+        monkeypatch.setattr(TableStore, "replace_partitions", stop)
         with pytest.raises(KeyboardInterrupt):
             run(days[1])
-        monkeypatch.setattr(TableStore, "replace", write)
+        monkeypatch.setattr(TableStore, "replace_partitions", write)
     assert run(days[2]) == [1, 3]
     assert run(days[1]) == [1, 2, 3]
 

@@ -81,6 +81,51 @@ def test_timestamp_rule_versions_every_month_and_keeps_absent_keys_open(spark, t
     assert table.applied() == ["2020-05-01", "2020-06-01"]
 
 
+def _parts(store, name):
+    return {part.rsplit("=", 1)[-1]: part for part in store.latest(name).parts}
+
+
+def test_a_new_month_writes_open_versions_and_those_it_ends(spark, tmp_path):
+    data = [("2020-05-10", "f"), ("2020-06-10", "t"), ("2020-07-10", "f"), ("2020-08-10", "t")]
+    store = TableStore(spark, str(tmp_path))
+    table = history.HistoryTable(store, "h", history.HOST)
+    table.apply(_host_rows(spark, data[:3]), persist_each=False)
+    before, rows_before = _parts(store, "h"), _parts(store, "h_rows")
+    got = table.apply(_host_rows(spark, data), persist_each=False)
+    after, rows_after = _parts(store, "h"), _parts(store, "h_rows")
+    assert set(after) == {"2020-06-01", "2020-07-01", "2020-08-01", "__HIVE_DEFAULT_PARTITION__"}
+    assert {month for month in before if after[month] == before[month]} == {"2020-06-01", "2020-07-01"}
+    assert all(rows_after[month] == rows_before[month] for month in rows_before)
+    assert _canon(got) == _canon(history.one_shot(_host_rows(spark, data), history.HOST))
+    # A late row rewrites the months whose versions it changes, and no other.
+    late = [*data, ("2020-06-20", "f")]
+    got = table.apply(_host_rows(spark, late), persist_each=False)
+    assert _canon(got) == _canon(history.one_shot(_host_rows(spark, late), history.HOST))
+    assert set(_parts(store, "h")) == {"2020-08-01", "__HIVE_DEFAULT_PARTITION__"}
+    assert _parts(store, "h_rows")["2020-05-01"] == rows_before["2020-05-01"]
+
+
+def test_rows_of_a_run_that_stopped_before_its_history_are_not_taken_over(spark, tmp_path, monkeypatch):
+    may, june, july = ("2020-05-10", "f"), ("2020-06-10", "t"), ("2020-07-10", "f")
+    root = str(tmp_path)
+    history.HistoryTable(TableStore(spark, root), "h", history.HOST).apply(_host_rows(spark, [may]), persist_each=False)
+    stopped = TableStore(spark, root)
+    write = stopped.replace_partitions
+
+    def stop_at_history(name, *args, **kwargs):
+        if name == "h":
+            raise InterruptedError(name)
+        return write(name, *args, **kwargs)
+
+    monkeypatch.setattr(stopped, "replace_partitions", stop_at_history)
+    with pytest.raises(InterruptedError):
+        history.HistoryTable(stopped, "h", history.HOST).apply(_host_rows(spark, [may, june]), persist_each=False)
+    for rows in ([may, july], [may, june, july]):
+        table = history.HistoryTable(TableStore(spark, root), "h", history.HOST)
+        got = table.apply(_host_rows(spark, rows), persist_each=False)
+        assert _canon(got) == _canon(history.one_shot(_host_rows(spark, rows), history.HOST))
+
+
 def test_state_as_of_picks_the_version_in_force(spark):
     data = [("2020-05-10", "f"), ("2021-01-10", "t")]
     hist = history.one_shot(_host_rows(spark, data), history.HOST)
