@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rentgrid.plans import (
     activity,
     approx,
+    cube,
     diagnostics,
     erasure,
     file_load,
@@ -227,6 +228,11 @@ def census_weighted_area_rollup(spark: SparkSession, base_dir: str) -> DataFrame
     return market.census_weighted_area_rollup(summary, read_table(spark, base_dir, "lga_regions"))
 
 
+def market_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every subtotal by place, month and room type, with distinct hosts and medians."""
+    return cube.market_cube(_clean(spark, base_dir), _mapping(spark, base_dir), read_table(spark, base_dir, "lga_regions"))
+
+
 def _facts_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
     return price_moves.facts_by_area(_clean(spark, base_dir), _mapping(spark, base_dir))
 

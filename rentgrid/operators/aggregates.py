@@ -35,23 +35,34 @@ def quantile_columns(counts: DataFrame, keys: Sequence[str], value: str, weight:
               .withColumn("_q_end", F.sum(weight).over(running))
               .withColumn("_q_n", F.sum(weight).over(whole))
               .withColumn("_q_start", F.col("_q_end") - F.col(weight)))
+    return _with_positions(ranked, percentiles), _values_at_positions(value, percentiles, as_double)
+
+
+def _with_positions(df: DataFrame, percentiles: Mapping[str, float]) -> DataFrame:
+    """Add each percentile's lower position among ``_q_n`` values, and the remainder of its division."""
+    for i, p in enumerate(percentiles.values()):
+        share = Fraction(str(p))
+        scaled = f"(CAST({share.numerator} AS BIGINT) * (_q_n - 1))"
+        df = (df.withColumn(f"_q_lo{i}", F.expr(f"{scaled} div {share.denominator}"))
+              .withColumn(f"_q_rem{i}", F.expr(f"{scaled} % {share.denominator}")))
+    return df
+
+
+def _upper_position(i: int) -> Column:
+    return F.col(f"_q_lo{i}") + F.when(F.col(f"_q_rem{i}") > 0, 1).otherwise(0)
+
+
+def _covers(position: Column) -> Column:
+    return (F.col("_q_start") <= position) & (position < F.col("_q_end"))
+
+
+def _values_at_positions(value: str, percentiles: Mapping[str, float], as_double: bool) -> list[Column]:
     exprs = []
     for i, (name, p) in enumerate(percentiles.items()):
-        share = Fraction(str(p))
-        num, den = share.numerator, share.denominator
-        scaled = f"(CAST({num} AS BIGINT) * (_q_n - 1))"
-        ranked = (ranked.withColumn(f"_q_lo{i}", F.expr(f"{scaled} div {den}"))
-                  .withColumn(f"_q_rem{i}", F.expr(f"{scaled} % {den}")))
-        lo_idx = F.col(f"_q_lo{i}")
-        hi_idx = lo_idx + F.when(F.col(f"_q_rem{i}") > 0, 1).otherwise(0)
-
-        def at(idx):
-            return F.max(F.when((F.col("_q_start") <= idx) & (idx < F.col("_q_end")), F.col(value)))
-
-        lo_val, hi_val = at(lo_idx), at(hi_idx)
-        result = lo_val + (hi_val - lo_val) * F.max(f"_q_rem{i}") / F.lit(den)
+        low, high = (F.max(F.when(_covers(at), F.col(value))) for at in (F.col(f"_q_lo{i}"), _upper_position(i)))
+        result = low + (high - low) * F.max(f"_q_rem{i}") / F.lit(Fraction(str(p)).denominator)
         exprs.append((result.cast("double") if as_double else result).alias(name))
-    return ranked, exprs
+    return exprs
 
 
 def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str,
@@ -63,8 +74,35 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str,
     """
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_q_rows")))
-    ranked, exprs = quantile_columns(counts, keys, value, "_q_rows", percentiles, as_double)
-    return ranked.groupBy(*keys).agg(*exprs, F.sum("_q_rows").alias("n_values"))
+    return percentiles_of_counts(counts, keys, value, "_q_rows", percentiles, as_double)
+
+
+def percentiles_of_counts(counts: DataFrame, keys: Sequence[str], value: str, weight: str,
+                          percentiles: Mapping[str, float], as_double: bool = True) -> DataFrame:
+    """``exact_percentiles`` from value counts, for groups too large to be ordered in one task.
+
+    A first step counts rows in narrow value ranges (a thousandth of a decade each) and finds the ranges that hold
+    the wanted positions. Only values in those ranges are then ordered, each range on its own.
+    """
+    number = F.col(value).cast("double")
+    # The logarithm never falls as values grow, so ranges follow the order of the values.
+    ranged = counts.withColumn("_q_range", (F.signum(number) * F.floor(F.log10(F.abs(number) + 1) * 1000)).cast("bigint"))
+    whole = Window.partitionBy(*keys)
+    up_to = whole.orderBy("_q_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sizes = (ranged.groupBy(*keys, "_q_range").agg(F.sum(weight).alias("_q_size"))
+             .withColumn("_q_end", F.sum("_q_size").over(up_to)).withColumn("_q_n", F.sum("_q_size").over(whole))
+             .withColumn("_q_start", F.col("_q_end") - F.col("_q_size")))
+    wanted = F.lit(False)
+    for i in range(len(percentiles)):
+        wanted = wanted | _covers(F.col(f"_q_lo{i}")) | _covers(_upper_position(i))
+    chosen = _with_positions(sizes, percentiles).where(wanted).drop("_q_end", "_q_size")
+    names = [*keys, "_q_range"]
+    chosen = chosen.select(*[F.col(c).alias(f"_chosen_{c}") if c in names else F.col(c) for c in chosen.columns])
+    inside = (Window.partitionBy(*names).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = (ranged.join(chosen, [F.col(c).eqNullSafe(F.col(f"_chosen_{c}")) for c in names])
+              .withColumn("_q_end", F.col("_q_start") + F.sum(weight).over(inside))
+              .withColumn("_q_start", F.col("_q_end") - F.col(weight)))
+    return ranked.groupBy(*keys).agg(*_values_at_positions(value, percentiles, as_double), F.max("_q_n").alias("n_values"))
 
 
 def pearson(y, x) -> Column:

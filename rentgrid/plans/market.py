@@ -37,15 +37,19 @@ def lga_price_trend(summary_exact: DataFrame) -> DataFrame:
                     change.cast("double").alias("pct_change")))
 
 
+def region_names(regions: DataFrame) -> DataFrame:
+    """The region of each area code: names without case and outer spaces, the smallest of several."""
+    return (regions.select(fold_key("lga_code").alias("_code"), fold_key("region_name").alias("region"))
+            .where("region <> ''").groupBy("_code").agg(F.min("region").alias("region")))
+
+
 def census_weighted_area_rollup(summary: DataFrame, regions: DataFrame) -> DataFrame:
     """Area-month figures rolled up to regions, with means weighted by population.
 
     Region names are compared without case and outer spaces; of several names for one area the
     smallest counts. Areas without a region form the NULL group.
     """
-    names = (regions.select(fold_key("lga_code").alias("_code"), fold_key("region_name").alias("region"))
-             .where("region <> ''").groupBy("_code").agg(F.min("region").alias("region")))
-    rows = summary.join(checked_broadcast(names), fold_key("lga_code") == F.col("_code"), "left")
+    rows = summary.join(checked_broadcast(region_names(regions)), fold_key("lga_code") == F.col("_code"), "left")
     weight = F.col("avg_population")
 
     def weighted(measure: str) -> Column:
