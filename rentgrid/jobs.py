@@ -19,6 +19,7 @@ from rentgrid.plans import (
     approx,
     cube,
     diagnostics,
+    drift,
     erasure,
     file_load,
     gold,
@@ -228,6 +229,11 @@ def census_weighted_area_rollup(spark: SparkSession, base_dir: str) -> DataFrame
     return market.census_weighted_area_rollup(summary, read_table(spark, base_dir, "lga_regions"))
 
 
+def scrape_distribution_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each scraped column's values have moved since the month before."""
+    return drift.scrape_distribution_drift(read_table(spark, base_dir, "listings_raw"))
+
+
 def market_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every subtotal by place, month and room type, with distinct hosts and medians."""
     return cube.market_cube(_clean(spark, base_dir), _mapping(spark, base_dir), read_table(spark, base_dir, "lga_regions"))

@@ -65,6 +65,15 @@ def _values_at_positions(value: str, percentiles: Mapping[str, float], as_double
     return exprs
 
 
+def value_range(number: Column) -> Column:
+    """A number's range, a thousandth of a decade wide.
+
+    The logarithm never falls as numbers grow, so ranges follow the order of the numbers.
+    """
+    number = number.cast("double")
+    return (F.signum(number) * F.floor(F.log10(F.abs(number) + 1) * 1000)).cast("bigint")
+
+
 def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str,
                       percentiles: Mapping[str, float], as_double: bool = True) -> DataFrame:
     """Exact, linearly interpolated percentiles of ``value`` per group (nulls ignored).
@@ -81,12 +90,9 @@ def percentiles_of_counts(counts: DataFrame, keys: Sequence[str], value: str, we
                           percentiles: Mapping[str, float], as_double: bool = True) -> DataFrame:
     """``exact_percentiles`` from value counts, for groups too large to be ordered in one task.
 
-    A first step counts rows in narrow value ranges (a thousandth of a decade each) and finds the ranges that hold
-    the wanted positions. Only values in those ranges are then ordered, each range on its own.
+    A first step counts rows in narrow value ranges and finds those that hold the wanted positions. Only values in those ranges are then ordered, each range on its own.
     """
-    number = F.col(value).cast("double")
-    # The logarithm never falls as values grow, so ranges follow the order of the values.
-    ranged = counts.withColumn("_q_range", (F.signum(number) * F.floor(F.log10(F.abs(number) + 1) * 1000)).cast("bigint"))
+    ranged = counts.withColumn("_q_range", value_range(F.col(value)))
     whole = Window.partitionBy(*keys)
     up_to = whole.orderBy("_q_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sizes = (ranged.groupBy(*keys, "_q_range").agg(F.sum(weight).alias("_q_size"))
