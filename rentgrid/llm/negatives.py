@@ -88,7 +88,8 @@ def _best_rows(anchors: DataFrame, rows: DataFrame, same_label: bool, count: int
     anchor_blocks = -(-n_anchors // _BLOCK) or 1
 
     def dealt(table: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        return (table.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(blocks)))
+        # Both tables need block numbers of one type, or equal ones would hash to different partitions.
+        return (table.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))))
 
     def search(some: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:

@@ -55,3 +55,14 @@ def test_bounds_hold_every_inner_product():
         middle, spread = means @ means.T, deviations @ deviations.T
         exact = vectors @ vectors.T
         assert (np.abs(exact - middle) <= spread + 1e-6).all()
+
+
+def test_no_rows_are_lost_over_several_partitions(spark, small_dir):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # small tables would else meet in one partition
+    try:
+        found = {tuple(row) for row in negatives.embedding_negatives(spark, small_dir).collect()}
+    finally:
+        spark.conf.set(setting, before)
+    assert found == wanted(spark.read.parquet(f"{small_dir}/embeddings.parquet").select("vec_id", "embedding", "label").collect())
