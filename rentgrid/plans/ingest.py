@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from rentgrid.operators.joins import checked_broadcast
 from rentgrid.plans.silver import type_listings
 from rentgrid.sources import landing as L
 from rentgrid.sources.tables import LISTING_COLUMNS
@@ -37,15 +36,15 @@ FIXED_FILES = {
 def landing_object_inventory(landing: DataFrame) -> DataFrame:
     """Every upload: whether loaders take it, whether a later upload supersedes it, and for
     loadable ones the header width, record count and whether every record fits the header."""
-    rows = L.parsed(L.with_superseded(landing))
+    # Only the shapes meet in the window over each name, not the contents.
+    rows = L.with_superseded(L.parsed(landing).drop("body"))
     loadable = L.is_loadable(F.col("object_name"))
     width = F.size("header")
-    fits = F.forall("data", lambda r: F.size(r) == width)
-    well_formed = (width > 0) & ~F.col("unterminated") & fits
+    well_formed = (width > 0) & ~F.col("unterminated") & F.col("fits")
     return rows.select(
         "object_name", "uploaded_at", loadable.alias("loadable"), "superseded",
         F.when(loadable, width).cast("int").alias("header_fields"),
-        F.when(loadable, F.size("data")).cast("bigint").alias("records"),
+        F.when(loadable, F.col("records")).alias("records"),
         F.when(loadable, well_formed).alias("well_formed"),
     )
 
@@ -103,32 +102,27 @@ def infer_csv_column_types(landing: DataFrame) -> DataFrame:
     """Per listing object and kept column: the type an inferring loader gives it, its missing
     cells, and the cells whose text the inferred type would print differently."""
     objects = listing_objects(landing).withColumn("_names", L.kept_header(F.col("header")))
-    cells = (objects.select("object_name", "_names", F.explode("data").alias("_cells"))
-             .select("object_name", F.posexplode(F.arrays_zip("_names", "_cells")).alias("_i", "_z"))
+    cells = (L.raw_records(objects, ["object_name", "_names"], L.every_position(F.col("header")))
+             .select("object_name", F.explode(F.arrays_zip("_names", "cells")).alias("_z"))
              .where(F.col("_z._names").isNotNull())
-             .select("object_name", F.col("_z._names").alias("column_name"), F.col("_z._cells").alias("cell")))
+             .select("object_name", F.col("_z._names").alias("column_name"), F.col("_z.cells").alias("cell"))
+             .withColumn("_double", printed_as_double(F.col("cell"))))
     # Columns of the header with no data records still get a row.
     header_cols = (objects.select("object_name", F.explode("columns").alias("column_name")).distinct())
     missing = F.col("cell").isNull() | F.col("cell").isin(*MISSING_TOKENS)
-    stats = cells.groupBy("object_name", "column_name").agg(
-        F.count_if(missing).alias("missing_cells"),
-        F.count_if(~missing & ~F.col("cell").rlike(INTEGER_TEXT)).alias("_not_int"),
-        F.count_if(~missing & ~F.col("cell").rlike(DECIMAL_TEXT)).alias("_not_num"))
-    typed = header_cols.join(stats, ["object_name", "column_name"], "left").fillna(0, ["missing_cells", "_not_int", "_not_num"])
+    as_int = F.col("cell").try_cast("decimal(38,0)").cast("string")
+    counts = {"missing_cells": missing, "_not_int": ~missing & ~F.col("cell").rlike(INTEGER_TEXT),
+              "_not_num": ~missing & ~F.col("cell").rlike(DECIMAL_TEXT),
+              # What either type would alter is counted at once, before the column's type is known.
+              "_int_alters": ~missing & (F.col("cell") != as_int), "_double_alters": ~missing & (F.col("cell") != F.col("_double"))}
+    stats = cells.groupBy("object_name", "column_name").agg(*[F.count_if(found).alias(name) for name, found in counts.items()])
+    typed = header_cols.join(stats, ["object_name", "column_name"], "left").fillna(0, [*counts])
     inferred = (F.when((F.col("missing_cells") == 0) & (F.col("_not_int") == 0), "bigint")
                 .when(F.col("_not_num") == 0, "double").otherwise("string"))
-    types = typed.select("object_name", "column_name", inferred.alias("inferred"), "missing_cells")
-    # Altered cells need the column's type: one row per object and column, broadcast after a size check.
-    typed_cells = cells.where(~missing).join(checked_broadcast(types.select("object_name", "column_name", "inferred")),
-                                        ["object_name", "column_name"])
-    as_int = F.col("cell").try_cast("decimal(38,0)").cast("string")
-    altered = (F.when(F.col("inferred") == "bigint", F.col("cell") != as_int)
-               .when(F.col("inferred") == "double", F.col("cell") != printed_as_double(F.col("cell")))
-               .otherwise(F.lit(False)))
-    changed = typed_cells.groupBy("object_name", "column_name").agg(F.count_if(altered).alias("altered_cells"))
-    return (types.join(changed, ["object_name", "column_name"], "left")
-            .select("object_name", "column_name", "inferred", F.col("missing_cells").cast("bigint"),
-                    F.coalesce("altered_cells", F.lit(0)).cast("bigint").alias("altered_cells")))
+    altered = (F.when(F.col("inferred") == "bigint", F.col("_int_alters"))
+               .when(F.col("inferred") == "double", F.col("_double_alters")).otherwise(0))
+    return (typed.withColumn("inferred", inferred)
+            .select("object_name", "column_name", "inferred", "missing_cells", altered.cast("bigint").alias("altered_cells")))
 
 
 def _missing_to_null(c: Column) -> Column:
@@ -160,8 +154,8 @@ def bronze_load_prefix(landing: DataFrame, prefix: str = L.LISTING_PREFIX,
     report_rows = objects.join(decided.select("object_name", "status", "_kept"), "object_name", "left")
     report = report_rows.select(
         "object_name", "load_order", F.coalesce("status", F.lit("rejected")).alias("status"),
-        F.when(F.col("status").isNotNull(), F.size("data")).cast("bigint").alias("rows_loaded"),
-        F.when(F.col("_kept"), F.size("data")).otherwise(0).cast("bigint").alias("rows_kept"))
+        F.when(F.col("status").isNotNull(), F.col("records")).alias("rows_loaded"),
+        F.when(F.col("_kept"), F.col("records")).otherwise(0).cast("bigint").alias("rows_kept"))
     kept = objects.join(decided.where(F.col("_kept")).select("object_name"), "object_name", "left_semi")
     final_cols = [r["c"] for r in kept.orderBy(F.col("load_order").desc()).limit(1)
                   .select(F.explode(F.array_distinct("columns")).alias("c")).collect()]
@@ -186,10 +180,10 @@ def bronze_load_fixed_files(landing: DataFrame, listing_object: str | None = Non
         raise LookupError("no listing object under the landing prefix")
     files = {"listings": listing_object, **files}
     chosen = L.latest_uploads(landing, F.col("object_name").isin(*files.values()))
-    objects = L.parsed(chosen).select("object_name", "header", "data")
+    objects = L.parsed(chosen)
     # Only each object's header and record count reach the driver.
     found = {r["object_name"]: r for r in objects.select(
-        "object_name", "header", F.size("data").alias("n")).collect()}
+        "object_name", "header", F.col("records").alias("n")).collect()}
     missing = [name for name in files.values() if name not in found]
     if missing:
         raise LookupError(f"landing objects not found: {missing}")
@@ -197,8 +191,8 @@ def bronze_load_fixed_files(landing: DataFrame, listing_object: str | None = Non
     for table, name in files.items():
         header = list(found[name]["header"])
         names = [h if h.strip() else f"_c{i}" for i, h in enumerate(header)]
-        rows = objects.where(F.col("object_name") == name).select(F.explode("data").alias("_r"))
-        tables[table] = rows.select(*[F.coalesce(F.try_element_at("_r", F.lit(i + 1)), F.lit(""))
+        rows = L.raw_records(objects.where(F.col("object_name") == name), [], L.every_position(F.col("header")))
+        tables[table] = rows.select(*[F.coalesce(F.get("cells", F.lit(i)), F.lit(""))
                                       .alias(n) for i, n in enumerate(names)])
         report.append((table, name, int(found[name]["n"]), len(header)))
     spark = landing.sparkSession

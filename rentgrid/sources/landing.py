@@ -1,11 +1,11 @@
 """The landing area: uploaded objects (name, upload time, size, body text) and their CSV content.
 
-Objects arrive as rows of an object-store listing with contents. Their bodies are parsed by a
+Objects arrive as rows of an object-store listing with contents. Their bodies are read by a
 small Arrow-batched helper around Python's C-implemented ``csv`` module (quote-aware: commas,
-doubled quotes and line breaks inside quoted fields, LF or CRLF record ends). Everything after
-that (header normalisation, binding by name, selection of the latest upload, load order) is
-Spark DataFrame work, so the objects are spread over tasks and no object passes through the
-driver.
+doubled quotes and line breaks inside quoted fields, LF or CRLF record ends), record by record:
+first for each object's shape, then for the cells that a job needs. Everything else (header
+normalisation, binding by name, selection of the latest upload, load order) is Spark DataFrame
+work, so the objects are spread over tasks and no object passes through the driver.
 """
 
 from __future__ import annotations
@@ -13,44 +13,67 @@ from __future__ import annotations
 import csv
 import io
 import sys
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from rentgrid.sources.tables import LISTING_COLUMNS
 
 LISTING_PREFIX = "landing/listings/"
 _MARK = "end"
 
-PARSED = StructType([
-    StructField("records", ArrayType(ArrayType(StringType()))),
-    StructField("unterminated", BooleanType()),
+SHAPE = StructType([
+    StructField("header", ArrayType(StringType())), StructField("records", LongType()),
+    StructField("fits", BooleanType()), StructField("unterminated", BooleanType()),
 ])
+_CHUNK = 4096
+"""Most records that leave Python at once."""
 
 
-def _parse_one(body: str | None) -> tuple[list[list[str]], bool]:
-    """Non-empty records of one body, and whether the body ends inside a quoted field.
+def _records(body: str | None) -> Iterator[tuple[list[str], bool]]:
+    """Non-empty records of one body, one at a time, each with whether the body ends inside its last field.
 
     A record appended to the body becomes part of its last field exactly when that field is
     still open; the open field runs to the end of the body. Cells may have any length.
     """
     if not body:
-        return [], False
+        return
     csv.field_size_limit(sys.maxsize)
-    *records, last = csv.reader(io.StringIO(f"{body}\n{_MARK}", newline=""))
-    unterminated = last != [_MARK]
-    if unterminated:
-        records.append([*last[:-1], last[-1].removesuffix(f"\n{_MARK}")])
-    return [r for r in records if r], unterminated
+    records = csv.reader(io.StringIO(f"{body}\n{_MARK}", newline=""))
+    last = next(records)
+    for record in records:
+        if last:
+            yield last, False
+        last = record
+    if last != [_MARK]:
+        yield [*last[:-1], last[-1].removesuffix(f"\n{_MARK}")], True
+
+
+def _parse_one(body: str | None) -> tuple[list[list[str]], bool]:
+    """All non-empty records of one body, and whether the body ends inside a quoted field."""
+    found = list(_records(body))
+    return [record for record, _ in found], bool(found) and found[-1][1]
+
+
+def _shape(body: str | None) -> tuple[list[str], int, bool, bool]:
+    header, count, fits, unterminated = [], 0, True, False
+    for i, (record, unterminated) in enumerate(_records(body)):
+        if i == 0:
+            header = record
+        else:
+            count, fits = count + 1, fits and len(record) == len(header)
+    return header, count, fits, unterminated
 
 
-@F.pandas_udf(PARSED)
-def parse_csv_body(bodies: pd.Series) -> pd.DataFrame:
-    """CSV body text to its non-empty records (header first) and whether it ends inside quotes."""
-    parsed = [_parse_one(b) for b in bodies]
-    return pd.DataFrame({"records": [p[0] for p in parsed], "unterminated": [p[1] for p in parsed]})
+@F.pandas_udf(SHAPE)
+def csv_shape(bodies: pd.Series) -> pd.DataFrame:
+    """Of each CSV body: header fields, number of records after it, whether all have as many fields, and whether it ends inside quotes."""
+    return pd.DataFrame([_shape(body) for body in bodies], columns=["header", "records", "fits", "unterminated"])
 
 
 def is_loadable(name: Column) -> Column:
@@ -93,14 +116,16 @@ def latest_uploads(landing: DataFrame, condition: Column | None = None) -> DataF
 
 
 def parsed(landing: DataFrame) -> DataFrame:
-    """Adds ``header`` (raw fields), ``data`` (records after the header) and ``unterminated``."""
-    p = landing.withColumn("_p", parse_csv_body(F.col("body")))
-    records = F.col("_p.records")
-    return (p.withColumn("header", F.when(F.size(records) > 0, records[0]).otherwise(F.array().cast("array<string>")))
-            .withColumn("data", F.when(F.size(records) > 1, F.slice(records, 2, F.size(records)))
-                        .otherwise(F.array().cast("array<array<string>>")))
-            .withColumn("unterminated", F.col("_p.unterminated"))
-            .drop("_p"))
+    """Adds ``header`` (raw fields), ``records`` (how many follow it), ``fits`` (all are as wide) and ``unterminated``.
+
+    The records themselves stay in the body until ``records_by_name`` or ``raw_records`` reads them.
+    """
+    return landing.withColumn("_p", csv_shape(F.col("body"))).select(*landing.columns, "_p.*")
+
+
+def every_position(header: Column) -> Column:
+    """The positions of all header fields."""
+    return F.transform(header, lambda _, i: i + 1)
 
 
 def kept_header(header: Column) -> Column:
@@ -108,17 +133,45 @@ def kept_header(header: Column) -> Column:
     return F.transform(header, lambda h: F.when(is_kept_name(h), normalise_name(h)))
 
 
-def records_by_name(objects: DataFrame, columns: list[str] = LISTING_COLUMNS, keep_empty: bool = False) -> DataFrame:
+def raw_records(objects: DataFrame, keep: Sequence[str], positions: Column, keep_empty: bool = False) -> DataFrame:
+    """One row per data record: the object's ``keep`` columns, ``record_no`` and its ``cells`` at ``positions``.
+
+    Positions count from 1; a cell at position 0 or past the record's end is NULL. With ``keep_empty``, an object
+    without records gives one row of NULLs. Records leave Python in small batches, so memory does not grow with
+    the number or size of the uploads.
+    """
+    n = len(keep)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                wanted = [p - 1 for p in batch.column(n)[i].as_py()]
+                records, first = islice(_records(batch.column(n + 1)[i].as_py()), 1, None), 1
+                while chunk := list(islice(records, _CHUNK)):
+                    yield rows(batch, i, range(first, first + len(chunk)),
+                               [[record[p] if 0 <= p < len(record) else None for p in wanted] for record, _ in chunk])
+                    first += len(chunk)
+                if keep_empty and first == 1:
+                    yield rows(batch, i, [None], [[None] * len(wanted)])
+
+    def rows(batch: pa.RecordBatch, i: int, numbers: Sequence[int | None], cells: list[list[str | None]]) -> pa.RecordBatch:
+        own = [column.take(pa.array([i] * len(numbers))) for column in batch.columns[:n]]
+        return pa.RecordBatch.from_arrays([*own, pa.array(numbers, pa.int32()), pa.array(cells, pa.list_(pa.string()))],
+                                          names=[*keep, "record_no", "cells"])
+
+    schema = StructType([*objects.select(*keep).schema.fields, StructField("record_no", IntegerType()),
+                         StructField("cells", ArrayType(StringType()))])
+    return objects.select(*keep, positions.cast("array<int>").alias("_positions"), "body").mapInArrow(read, schema)
+
+
+def records_by_name(objects: DataFrame, columns: Sequence[str] = LISTING_COLUMNS, keep_empty: bool = False) -> DataFrame:
     """One row per data record with ``record_no`` and the cells of ``columns`` bound by name.
 
     Each record is matched to its object's normalised header, never by position; a column the
     object lacks is NULL. ``objects`` must come from ``parsed``. With ``keep_empty``, an object without
     records gives one row of NULLs.
     """
-    named = objects.withColumn("_names", kept_header(F.col("header")))
-    exploded = named.select("object_name", "uploaded_at", "_names",
-                            (F.posexplode_outer if keep_empty else F.posexplode)("data").alias("_pos", "_cells"))
-    cells = [F.when(F.array_position("_names", c) > 0,
-                    F.try_element_at("_cells", F.array_position("_names", c).cast("int"))).alias(c)
-             for c in columns]
-    return exploded.select("object_name", "uploaded_at", (F.col("_pos") + 1).cast("int").alias("record_no"), *cells)
+    names = kept_header(F.col("header"))
+    positions = F.array(*[F.array_position(names, c) for c in columns])
+    return (raw_records(objects, ["object_name", "uploaded_at"], positions, keep_empty)
+            .select("object_name", "uploaded_at", "record_no", *[F.get("cells", F.lit(i)).alias(c) for i, c in enumerate(columns)]))

@@ -143,7 +143,7 @@ def upload_quality(uploads: DataFrame, grace_days: int = GRACE_DAYS) -> DataFram
     month = L.file_month(F.col("object_name"))
     late = F.datediff(F.to_date("uploaded_at"), F.last_day(month)) > grace_days
     per_upload = parsed.select("object_name", "uploaded_at", month.alias("file_month"),
-                               F.when(F.col("unterminated"), 0).otherwise(F.size("data")).cast("bigint").alias("records"),
+                               F.when(F.col("unterminated"), 0).otherwise(F.col("records")).cast("bigint").alias("records"),
                                F.coalesce(late, F.lit(False)).alias("_late"))
     return per_upload.join(failing, list(upload), "left").select(
         "file_month", "records", F.coalesce("_fail", F.lit(0)).cast("bigint").alias("failing_cells"), "_late")
