@@ -13,6 +13,7 @@ from rentgrid.sources import landing as L
 JOBS = {
     "landing_object_inventory": ingest.landing_object_inventory,
     "csv_header_catalog": ingest.csv_header_catalog,
+    "infer_csv_column_types": ingest.infer_csv_column_types,
 }
 
 
