@@ -14,6 +14,7 @@ JOBS = {
     "landing_object_inventory": ingest.landing_object_inventory,
     "csv_header_catalog": ingest.csv_header_catalog,
     "infer_csv_column_types": ingest.infer_csv_column_types,
+    "bronze_load_prefix": lambda landing: ingest.bronze_load_prefix(landing)[1],
 }
 
 
