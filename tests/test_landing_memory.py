@@ -15,6 +15,7 @@ JOBS = {
     "csv_header_catalog": ingest.csv_header_catalog,
     "infer_csv_column_types": ingest.infer_csv_column_types,
     "bronze_load_prefix": lambda landing: ingest.bronze_load_prefix(landing)[1],
+    "quarantine_landing_records": lambda landing: ingest.record_failures(ingest.listing_upload_records(landing)),
 }
 
 
