@@ -7,7 +7,7 @@ import tracemalloc
 
 import pytest
 
-from rentgrid.plans import ingest
+from rentgrid.plans import ingest, restatement
 from rentgrid.sources import landing as L
 
 JOBS = {
@@ -16,6 +16,7 @@ JOBS = {
     "infer_csv_column_types": ingest.infer_csv_column_types,
     "bronze_load_prefix": lambda landing: ingest.bronze_load_prefix(landing)[1],
     "quarantine_landing_records": lambda landing: ingest.record_failures(ingest.listing_upload_records(landing)),
+    "late_data_restatement": restatement.late_data_restatement,
 }
 
 
