@@ -17,6 +17,7 @@ JOBS = {
     "bronze_load_prefix": lambda landing: ingest.bronze_load_prefix(landing)[1],
     "quarantine_landing_records": lambda landing: ingest.record_failures(ingest.listing_upload_records(landing)),
     "late_data_restatement": restatement.late_data_restatement,
+    "incremental_landing_ingest": lambda landing: L.latest_uploads(L.parsed(landing)),
 }
 
 
