@@ -9,6 +9,7 @@ import pytest
 
 from rentgrid.plans import ingest, restatement
 from rentgrid.sources import landing as L
+from rentgrid.streaming import landing as streams
 
 JOBS = {
     "landing_object_inventory": ingest.landing_object_inventory,
@@ -18,6 +19,7 @@ JOBS = {
     "quarantine_landing_records": lambda landing: ingest.record_failures(ingest.listing_upload_records(landing)),
     "late_data_restatement": restatement.late_data_restatement,
     "incremental_landing_ingest": lambda landing: L.latest_uploads(L.parsed(landing)),
+    "stream_landing_quality_counts": streams.upload_quality,
 }
 
 
