@@ -94,8 +94,13 @@ def census_coverage_gaps(g01: DataFrame, g02: DataFrame, lga_codes: DataFrame) -
 
 
 def duplicate_scrape_rows(listings: DataFrame) -> DataFrame:
-    """Raw listing rows loaded more than once, with the number of copies."""
-    return (listings.groupBy(*LISTING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Raw listing rows loaded more than once, with the number of copies.
+
+    Copies share a hash, so rows whose hash occurs once are left out before whole rows are compared.
+    """
+    hashed = listings.select(*LISTING_COLUMNS, F.xxhash64(*LISTING_COLUMNS).alias("_hash"))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).where("_rows >= 2").select("_hash")
+    return (hashed.join(repeated, "_hash", "left_semi").groupBy(*LISTING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
 
 

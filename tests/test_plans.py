@@ -4,6 +4,7 @@ Python, column pruning at the scan and a per-task limit before ranking."""
 from __future__ import annotations
 
 import pytest
+from rows import listings
 
 from rentgrid.plans import activity, approx, diagnostics, gold, history, market, reconcile, reports, silver
 from rentgrid.sources.tables import load_raw_inputs
@@ -60,3 +61,9 @@ def test_ranking_limits_each_task_before_the_shuffle(plans):
 def test_aggregations_combine_map_side(plans):
     for name in ["lga_month_summary", "host_concentration", "latest_listing_state", "heavy_hitter_hosts"]:
         assert "partial_" in plans[name], name
+
+
+def test_only_rows_with_a_repeated_hash_are_compared_whole(spark):
+    found = diagnostics.duplicate_scrape_rows(listings(spark, {}, {}, {"price": None}, {"price": None}, {"price": ""}))
+    assert sorted((r.price or "none", r.copies) for r in found.collect()) == [("100", 2), ("none", 2)]
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
