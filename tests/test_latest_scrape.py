@@ -14,6 +14,7 @@ def _monthly(clean, mapping):
 
 QUERIES = {
     "listing_month_fact": _monthly,
+    "listing_price_volatility": lambda *tables: price_moves.listing_price_volatility(price_moves.facts_by_area(*tables)),
 }
 
 
