@@ -16,6 +16,7 @@ QUERIES = {
     "listing_month_fact": _monthly,
     "listing_price_volatility": lambda *tables: price_moves.listing_price_volatility(price_moves.facts_by_area(*tables)),
     "matched_price_index": lambda *tables: price_moves.matched_price_index(price_moves.facts_by_area(*tables)),
+    "price_change_distribution": lambda *tables: price_moves.price_change_distribution(price_moves.facts_by_area(*tables)),
 }
 
 
