@@ -37,7 +37,7 @@ def landing_object_inventory(landing: DataFrame) -> DataFrame:
     """Every upload: whether loaders take it, whether a later upload supersedes it, and for
     loadable ones the header width, record count and whether every record fits the header."""
     # Only the shapes meet in the window over each name, not the contents.
-    rows = L.with_superseded(L.parsed(landing).drop("body"))
+    rows = L.with_superseded(L.shapes(landing))
     loadable = L.is_loadable(F.col("object_name"))
     width = F.size("header")
     well_formed = (width > 0) & ~F.col("unterminated") & F.col("fits")
@@ -52,7 +52,7 @@ def landing_object_inventory(landing: DataFrame) -> DataFrame:
 def csv_header_catalog(landing: DataFrame) -> DataFrame:
     """Every header field of every loadable upload, with its normalised name, whether it is
     kept, and whether another kept field of the upload normalises to the same name."""
-    rows = L.parsed(landing.where(L.is_loadable(F.col("object_name"))))
+    rows = L.shapes(landing.where(L.is_loadable(F.col("object_name"))))
     fields = rows.select("object_name", "uploaded_at", F.posexplode("header").alias("_pos", "raw_name"))
     named = fields.select("object_name", "uploaded_at", (F.col("_pos") + 1).cast("int").alias("position"),
                           "raw_name", L.normalise_name(F.col("raw_name")).alias("normalised"),

@@ -1,9 +1,10 @@
 """The landing area: uploaded objects (name, upload time, size, body text) and their CSV content.
 
-Objects arrive as rows of an object-store listing with contents. Their bodies are read by a
-small Arrow-batched helper around Python's C-implemented ``csv`` module (quote-aware: commas,
-doubled quotes and line breaks inside quoted fields, LF or CRLF record ends), record by record:
-first for each object's shape, then for the cells that a job needs. Everything else (header
+Objects arrive as rows of an object-store listing with contents. Spark splits their bodies into
+lines, which a small Arrow-batched helper around Python's C-implemented ``csv`` module reads
+(quote-aware: commas, doubled quotes and line breaks inside quoted fields, LF or CRLF record ends),
+first for each object's shape, then for the cells that a job needs. Python holds a few thousand
+lines at a time, however many or large the objects are. Everything else (header
 normalisation, binding by name, selection of the latest upload, load order) is Spark DataFrame
 work, so the objects are spread over tasks and no object passes through the driver.
 """
@@ -14,9 +15,9 @@ import csv
 import io
 import sys
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,16 +36,19 @@ _CHUNK = 4096
 """Most records that leave Python at once."""
 
 
-def _records(body: str | None) -> Iterator[tuple[list[str], bool]]:
+def _records(body: str | Iterator[str] | None) -> Iterator[tuple[list[str], bool]]:
     """Non-empty records of one body, one at a time, each with whether the body ends inside its last field.
 
-    A record appended to the body becomes part of its last field exactly when that field is
+    ``body`` is the text or an iterator over what lies between its line feeds. A record appended to the body becomes part of its last field exactly when that field is
     still open; the open field runs to the end of the body. Cells may have any length.
     """
-    if not body:
-        return
     csv.field_size_limit(sys.maxsize)
-    records = csv.reader(io.StringIO(f"{body}\n{_MARK}", newline=""))
+    if body is None or isinstance(body, str):
+        text = io.StringIO(f"{body or ''}\n{_MARK}", newline="")
+    else:
+        # A line can hold carriage returns, which end records too.
+        text = chain(chain.from_iterable(io.StringIO(f"{line}\n", newline="") for line in body), [_MARK])
+    records = csv.reader(text)
     last = next(records)
     for record in records:
         if last:
@@ -60,7 +64,7 @@ def _parse_one(body: str | None) -> tuple[list[list[str]], bool]:
     return [record for record, _ in found], bool(found) and found[-1][1]
 
 
-def _shape(body: str | None) -> tuple[list[str], int, bool, bool]:
+def _shape(body: str | Iterator[str] | None) -> tuple[list[str], int, bool, bool]:
     header, count, fits, unterminated = [], 0, True, False
     for i, (record, unterminated) in enumerate(_records(body)):
         if i == 0:
@@ -70,10 +74,26 @@ def _shape(body: str | None) -> tuple[list[str], int, bool, bool]:
     return header, count, fits, unterminated
 
 
-@F.pandas_udf(SHAPE)
-def csv_shape(bodies: pd.Series) -> pd.DataFrame:
-    """Of each CSV body: header fields, number of records after it, whether all have as many fields, and whether it ends inside quotes."""
-    return pd.DataFrame([_shape(body) for body in bodies], columns=["header", "records", "fits", "unterminated"])
+def by_line(objects: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The lines of each body in order; an object's ``keep`` columns stand beside its first line alone."""
+    lines = objects.select(*keep, F.posexplode(F.split(F.coalesce("body", F.lit("")), "\n")).alias("_no", "_line"))
+    first = F.col("_no") == 0
+    return lines.select(*[F.when(first, F.col(c)).alias(c) for c in keep], first.alias("_first"), "_line")
+
+
+def read_objects(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Iterator[str]]]:
+    """Each object of ``by_line``: the row of its first line, and all its lines."""
+    def numbered() -> Iterator[tuple[int, pa.RecordBatch, str]]:
+        number, own = 0, None
+        for batch in batches:
+            for i, (first, line) in enumerate(zip(batch.column("_first").to_pylist(), batch.column("_line").to_pylist())):
+                if first:
+                    number, own = number + 1, batch.slice(i, 1)
+                yield number, own, line
+
+    for _, lines in groupby(numbered(), itemgetter(0)):
+        _, own, line = next(lines)
+        yield own, chain([line], map(itemgetter(2), lines))
 
 
 def is_loadable(name: Column) -> Column:
@@ -115,12 +135,30 @@ def latest_uploads(landing: DataFrame, condition: Column | None = None) -> DataF
     return with_superseded(rows).where(~F.col("superseded")).drop("superseded")
 
 
+def shapes(landing: DataFrame) -> DataFrame:
+    """Each upload without its body, with ``header`` (raw fields), ``records`` (how many follow it), ``fits`` (all are as
+    wide) and ``unterminated`` (the body ends inside quotes)."""
+    keep = [c for c in landing.columns if c != "body"]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own, lines in read_objects(batches):
+            found = [pa.array([value]) for value in _shape(lines)]
+            found[0] = found[0].cast(pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([*own.columns[:len(keep)], *found], names=[*keep, *SHAPE.names])
+
+    return by_line(landing, keep).mapInArrow(read, StructType([*landing.select(*keep).schema.fields, *SHAPE.fields]))
+
+
 def parsed(landing: DataFrame) -> DataFrame:
-    """Adds ``header`` (raw fields), ``records`` (how many follow it), ``fits`` (all are as wide) and ``unterminated``.
+    """Each upload with its body and the columns of ``shapes``.
 
     The records themselves stay in the body until ``records_by_name`` or ``raw_records`` reads them.
     """
-    return landing.withColumn("_p", csv_shape(F.col("body"))).select(*landing.columns, "_p.*")
+    # The bodies stay in Spark and meet their shapes again; copies of an upload have one shape.
+    own = {"_name": F.col("object_name"), "_at": F.col("uploaded_at"), "_text": F.xxhash64("body")}
+    found = shapes(landing.select(*[c.alias(name) for name, c in own.items()], "body")).dropDuplicates([*own])
+    same = [c.eqNullSafe(found[name]) for name, c in own.items()]
+    return landing.join(found, same).select(*[landing[c] for c in landing.columns], *SHAPE.names)
 
 
 def every_position(header: Column) -> Column:
@@ -143,25 +181,25 @@ def raw_records(objects: DataFrame, keep: Sequence[str], positions: Column, keep
     n = len(keep)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                wanted = [p - 1 for p in batch.column(n)[i].as_py()]
-                records, first = islice(_records(batch.column(n + 1)[i].as_py()), 1, None), 1
-                while chunk := list(islice(records, _CHUNK)):
-                    yield rows(batch, i, range(first, first + len(chunk)),
-                               [[record[p] if 0 <= p < len(record) else None for p in wanted] for record, _ in chunk])
-                    first += len(chunk)
-                if keep_empty and first == 1:
-                    yield rows(batch, i, [None], [[None] * len(wanted)])
-
-    def rows(batch: pa.RecordBatch, i: int, numbers: Sequence[int | None], cells: list[list[str | None]]) -> pa.RecordBatch:
-        own = [column.take(pa.array([i] * len(numbers))) for column in batch.columns[:n]]
-        return pa.RecordBatch.from_arrays([*own, pa.array(numbers, pa.int32()), pa.array(cells, pa.list_(pa.string()))],
+        for own, lines in read_objects(batches):
+            wanted = [p - 1 for p in own.column(n)[0].as_py()]
+            records, first = islice(_records(lines), 1, None), 1
+            while chunk := list(islice(records, _CHUNK)):
+                yield rows(own, range(first, first + len(chunk)),
+                           [[record[p] if 0 <= p < len(record) else None for p in wanted] for record, _ in chunk])
+                first += len(chunk)
+            if keep_empty and first == 1:
+                yield rows(own, [None], [[None] * len(wanted)])
+
+    def rows(own: pa.RecordBatch, numbers: Sequence[int | None], cells: list[list[str | None]]) -> pa.RecordBatch:
+        repeated = [column.take(pa.array([0] * len(numbers))) for column in own.columns[:n]]
+        return pa.RecordBatch.from_arrays([*repeated, pa.array(numbers, pa.int32()), pa.array(cells, pa.list_(pa.string()))],
                                           names=[*keep, "record_no", "cells"])
 
     schema = StructType([*objects.select(*keep).schema.fields, StructField("record_no", IntegerType()),
                          StructField("cells", ArrayType(StringType()))])
-    return objects.select(*keep, positions.cast("array<int>").alias("_positions"), "body").mapInArrow(read, schema)
+    placed = objects.select(*keep, positions.cast("array<int>").alias("_positions"), "body")
+    return by_line(placed, [*keep, "_positions"]).mapInArrow(read, schema)
 
 
 def records_by_name(objects: DataFrame, columns: Sequence[str] = LISTING_COLUMNS, keep_empty: bool = False) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tracemalloc
 
 import pytest
@@ -33,9 +34,25 @@ def test_the_shape_of_a_body_needs_no_list_of_its_records():
         tracemalloc.stop()
 
 
-@pytest.mark.parametrize("job", JOBS)
-def test_no_row_holds_all_records_of_an_upload(spark, job):
+def _plan(spark, job):
     landing = spark.createDataFrame([("landing/listings/01_2020_a.csv", dt.datetime(2020, 1, 1), 7, "a,b\n1,2")],  # made up
                                     "object_name string, uploaded_at timestamp_ntz, size_bytes bigint, body string")
-    plan = JOBS[job](landing)._jdf.queryExecution().analyzed().toJSON()
+    return JOBS[job](landing)._jdf.queryExecution().analyzed()
+
+
+@pytest.mark.parametrize("job", ["csv_header_catalog"])
+def test_python_gets_lines_and_no_whole_body(spark, job):
+    nodes = re.findall(r"(?:MapInArrow|csv_shape)[^(]*\(([^)]*)\)", _plan(spark, job).toString())
+    assert nodes and not [columns for columns in nodes if "body#" in columns]
+
+
+def test_lines_give_the_records_of_the_text():
+    # Made-up text: both line ends, a break inside quotes, blank lines, a lone carriage return and an open quote.
+    for body in ["", "a", "a,b\r\n1,2\r\n", 'a\n"x\ny"\n\n', "a\rb\n", 'a\n"open\n', "a\r"]:
+        assert list(L._records(iter(body.split("\n")))) == list(L._records(body))
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_no_row_holds_all_records_of_an_upload(spark, job):
+    plan = _plan(spark, job).toJSON()
     assert '"elementType":{"type":"array"' not in plan
