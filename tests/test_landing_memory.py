@@ -40,7 +40,7 @@ def _plan(spark, job):
     return JOBS[job](landing)._jdf.queryExecution().analyzed()
 
 
-@pytest.mark.parametrize("job", ["csv_header_catalog", "bronze_load_prefix", "infer_csv_column_types", "quarantine_landing_records", "late_data_restatement", "incremental_landing_ingest"])
+@pytest.mark.parametrize("job", ["csv_header_catalog", "bronze_load_prefix", "infer_csv_column_types", "quarantine_landing_records", "late_data_restatement", "incremental_landing_ingest", "stream_landing_quality_counts"])
 def test_python_gets_lines_and_no_whole_body(spark, job):
     nodes = re.findall(r"(?:MapInArrow|csv_shape)[^(]*\(([^)]*)\)", _plan(spark, job).toString())
     assert nodes and not [columns for columns in nodes if "body#" in columns]
