@@ -45,30 +45,47 @@ def _subtotals(rows: DataFrame, keep: list[str], *sums) -> DataFrame:
         F.grouping("month").alias("_every_month"), F.grouping("room_type").alias("_every_room"), *sums)
 
 
+def _distinct_ids(ids: DataFrame, column: str, name: str, by: list[str], wider: list[list[str]]) -> list[DataFrame]:
+    """Number of distinct ids of every place, grouped by ``by`` and by each of the ``wider`` choices among these columns.
+
+    ``ids`` are distinct for ``by`` and counted as they are; only the wider groups compare ids again.
+    """
+    flags = {"_every_month": "month", "_every_room": "room_type"}
+    again = ids.groupingSets([[*PLACE, column, *more] for more in wider], *PLACE, column, *by).agg(
+        *[(F.grouping(c) if c in by else F.lit(1).cast("tinyint")).alias(flag) for flag, c in flags.items()])
+    once = ids.withColumns({flag: F.lit(int(c not in by)).cast("tinyint") for flag, c in flags.items()})
+    return [rows.groupBy(*PLACE, *by, *flags).agg(F.count(F.lit(1)).alias(name)) for rows in (once, again)]
+
+
 def market_cube(listings: DataFrame, mapping: DataFrame, regions: DataFrame) -> DataFrame:
     """Listings, hosts, mean and median price of every place, month and room type, and of all of them together.
 
-    Distinct hosts and medians can't be added up from smaller groups. So each group gets its distinct ids and its
-    price counts, both reduced on every task before they meet, and no group has to fit into one task.
+    Distinct hosts and medians can't be added up from smaller groups. So each group gets its distinct hosts and its
+    price counts, both reduced on every task before they meet, and no group has to fit into one task. A listing has one
+    fact a month, so its ids are compared only where all months come together.
     """
     # Ids and prices both start from the facts, means and medians both from the price counts; each is computed once.
     monthly = listing_month_fact(listings, keep=["host_id", "room_type", "suburb"])
     facts = _in_every_place(monthly.select("month", "room_type", "suburb", "listing_id", "host_id", "price").checkpoint(),
                             suburb_places(mapping, regions))
-    ids = facts.select(*PLACE, "month", "room_type", F.inline(F.array(
-        F.struct(F.lit("listing").alias("kind"), F.col("listing_id").alias("id")),
-        F.struct(F.lit("host").alias("kind"), F.col("host_id").alias("id"))))).where("id IS NOT NULL").distinct()
-    members = _subtotals(ids, ["kind", "id"]).groupBy(*GROUP).agg(
-        F.count_if(F.col("kind") == "listing").alias("listings"), F.count_if(F.col("kind") == "host").alias("hosts"))
-    prices = facts.groupBy(*PLACE, "month", "room_type", "price").agg(F.count(F.lit(1)).alias("rows")).checkpoint()
-    counts = _subtotals(prices, ["price"], F.sum("rows").alias("rows"))
-    means = counts.groupBy(*GROUP).agg(decimal_mean(F.sum(F.col("price") * F.col("rows")), F.sum("rows")).cast("double").alias("avg_price"))
-    medians = percentiles_of_counts(counts, GROUP, "price", "rows", {"median_price": 0.5}).drop("n_values")
+    ids = facts.select(*PLACE, "month", "room_type", "host_id").where("host_id IS NOT NULL").distinct()
+    hosts = _distinct_ids(ids, "host_id", "hosts", ["month", "room_type"], [["month"], ["room_type"], []])
+    ever = facts.select(*PLACE, "room_type", "listing_id").where("listing_id IS NOT NULL").distinct()
+    listings_ever = _distinct_ids(ever, "listing_id", "listings", ["room_type"], [[]])
+    prices = facts.groupBy(*PLACE, "month", "room_type", "price").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("listing_id").alias("listings")).checkpoint()
+    counts = _subtotals(prices, ["price"], F.sum("rows").alias("rows"), F.sum("listings").alias("listings"))
+    means = counts.groupBy(*GROUP).agg(
+        decimal_mean(F.sum(F.col("price") * F.col("rows")), F.sum("rows")).cast("double").alias("avg_price"),
+        F.when(F.col("_every_month") == 0, F.sum("listings")).alias("listings"))
+    medians = percentiles_of_counts(counts.drop("listings"), GROUP, "price", "rows", {"median_price": 0.5}).drop("n_values")
     # The parts hold one row per group each; grouping them, unlike a join, matches missing names too.
-    parts = members.unionByName(means, allowMissingColumns=True).unionByName(medians, allowMissingColumns=True)
+    parts = means
+    for more in (medians, *hosts, *listings_ever):
+        parts = parts.unionByName(more, allowMissingColumns=True)
     measures = ["listings", "hosts", "avg_price", "median_price"]
     return (parts.groupBy(*GROUP).agg(*[F.max(c).alias(c) for c in measures])
-            .select(*PLACE, "month", "room_type", *measures))
+            .fillna(0, ["listings", "hosts"]).select(*PLACE, "month", "room_type", *measures))
 
 
 # Reference SQL (DuckDB).

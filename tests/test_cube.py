@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import statistics
 from decimal import Decimal
 
@@ -11,7 +12,8 @@ from compare import assert_same_rows, duck_over
 
 from rentgrid import jobs
 from rentgrid.operators.aggregates import exact_percentiles
-from rentgrid.plans.cube import MARKET_CUBE_SQL
+from rentgrid.plans.cube import MARKET_CUBE_SQL, market_cube
+from rentgrid.plans.silver import CLEAN_LISTING_COLUMNS
 
 
 def test_percentiles_by_ranges_equal_those_of_sorted_values(spark):
@@ -35,3 +37,14 @@ def test_percentiles_by_ranges_equal_those_of_sorted_values(spark):
 def test_market_cube_matches_reference_sql(spark, data_root, folder):
     base = str(data_root / folder)
     assert_same_rows(jobs.market_cube(spark, base), duck_over(base), MARKET_CUBE_SQL)
+
+
+def test_only_hosts_are_compared_within_a_month(spark):
+    listings = spark.createDataFrame([], ", ".join(f"{c} {kind}" for c, kind in {
+        **dict.fromkeys(CLEAN_LISTING_COLUMNS, "string"), "listing_id": "bigint", "host_id": "bigint", "price": "decimal(18,4)",
+        "scraped_date": "date"}.items()))
+    mapping = spark.createDataFrame([], "suburb string, lga_code string, lga_name string")
+    plan = market_cube(listings, mapping, spark.createDataFrame([], "lga_code string, region_name string"))._jdf.queryExecution().optimizedPlan()
+    grouped = re.findall(r"Aggregate \[([^\]]*)\]", plan.toString())
+    assert any("host_id#" in keys and "month#" in keys for keys in grouped)
+    assert not [keys for keys in grouped if "listing_id#" in keys and "month#" in keys or " id#" in keys]
