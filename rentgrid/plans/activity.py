@@ -1,9 +1,9 @@
 """Listing and host activity over time: monthly facts, latest state, lifespans, churn, growth
 and host portfolios.
 
-Choosing "the latest row" is done with ``max`` over a struct of the ordering columns, which
-Spark combines map-side; a listing or host with many rows therefore never forms one large
-window partition. Windows only run over one row per key and month.
+Choosing "the latest row" is done with ``max`` over a struct of the ordering columns. Listing rows are
+first dealt out by listing, so that a task sorts its share of the listings and not a whole input file.
+Windows only run over one row per key and month.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def listing_month_fact(listings: DataFrame, keep: Sequence[str] = ()) -> DataFra
 
 def latest_listing_state(listings: DataFrame) -> DataFrame:
     """Each listing's latest cleaned scrape (all silver columns) and its number of scrapes."""
-    return dedupe_latest(listings.select(*CLEAN_LISTING_COLUMNS), ["listing_id"], LATEST_ORDER,
+    return dedupe_latest(listings.select(*CLEAN_LISTING_COLUMNS).repartition("listing_id"), ["listing_id"], LATEST_ORDER,
                          extra=[F.count(F.lit(1)).alias("scrape_count")])
 
 

@@ -27,3 +27,15 @@ def test_columns_that_cannot_change_a_fact_are_not_compared(spark, name):
     plan = QUERIES[name](clean, mapping)._jdf.queryExecution().optimizedPlan().toString()
     latest = [line for line in plan.splitlines() if "Aggregate" in line and "struct(scraped_date" in line]
     assert latest and not any("property_type" in line for line in latest)
+
+
+@pytest.mark.parametrize("name", ["latest_listing_state"])
+def test_rows_are_dealt_out_by_listing_before_they_are_sorted(spark, name):
+    clean = silver.clean_listings(listings(spark, {}))
+    mapping = suburb_lgas(spark, ("Alpha", "Northvale")).selectExpr("suburb_name AS suburb", "lga_name")
+    found = activity.latest_listing_state(clean) if name == "latest_listing_state" else QUERIES[name](clean, mapping)
+    # From the scan upwards: a sort below the exchange would hold a whole input file.
+    steps = [line for line in reversed(found._jdf.queryExecution().sparkPlan().toString().splitlines()) if "listing_id" in line]
+    dealt = next(i for i, line in enumerate(steps) if "hashpartitioning(listing_id" in line or "RepartitionByExpression" in line)
+    picked = next(i for i, line in enumerate(steps) if "Aggregate" in line and "struct(scraped_date" in line)
+    assert dealt < picked
