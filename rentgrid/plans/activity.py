@@ -43,8 +43,10 @@ def listing_month_fact(listings: DataFrame, keep: Sequence[str] = ()) -> DataFra
     """
     # Columns after the last one taken can only decide between rows that give the same fact, so they stay out.
     taken = LATEST_ORDER[:max(LATEST_ORDER.index(c) for c in [*_LATEST_FIRST, *keep] if c in LATEST_ORDER) + 1]
-    per_month = (_dated(listings).groupBy("listing_id", "month")
-                 .agg(_latest(taken).alias("_r")))
+    # Few scrapes share a listing and month, so combining them file by file would sort much and save little. Dealt out
+    # by listing once, rows stay in place for the window too.
+    rows = _dated(listings).select("listing_id", "month", *taken).repartition("listing_id")
+    per_month = rows.groupBy("listing_id", "month").agg(_latest(taken).alias("_r"))
     w = Window.partitionBy("listing_id").orderBy("month")
     facts = (per_month.select("listing_id", "month", "_r.scraped_date", "_r.price", "_r.availability_30",
                               "_r.num_reviews", *[f"_r.{c}" for c in keep])
