@@ -29,7 +29,7 @@ def test_columns_that_cannot_change_a_fact_are_not_compared(spark, name):
     assert latest and not any("property_type" in line for line in latest)
 
 
-@pytest.mark.parametrize("name", ["listing_month_fact", "listing_price_volatility", "matched_price_index", "latest_listing_state"])
+@pytest.mark.parametrize("name", [*QUERIES, "latest_listing_state"])
 def test_rows_are_dealt_out_by_listing_before_they_are_sorted(spark, name):
     clean = silver.clean_listings(listings(spark, {}))
     mapping = suburb_lgas(spark, ("Alpha", "Northvale")).selectExpr("suburb_name AS suburb", "lga_name")
