@@ -44,9 +44,11 @@ def star_facts(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFra
 
     ``facts`` should be stored: they are read once for each dimension and once more for the result.
     """
+    stored = facts
     for name, versions in dimensions.items():
         key = list(history.DIMENSIONS[name].key)
-        held = versions_in_force(facts, versions, key).select(*[F.col(c).alias(f"_{c}") for c in (*key, "month")], "version")
+        # Asked of the stored facts: those joined so far would repeat every earlier join.
+        held = versions_in_force(stored, versions, key).select(*[F.col(c).alias(f"_{c}") for c in (*key, "month")], "version")
         same = [facts[c].eqNullSafe(held[f"_{c}"]) for c in (*key, "month")]
         found = [F.col("version.valid_from").alias(f"{name}_valid_from"), *[F.col(f"version.{c}").alias(c) for c in ATTRIBUTES[name]]]
         facts = facts.join(held, same, "left").select(*[facts[c] for c in facts.columns], *found)

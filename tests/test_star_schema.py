@@ -39,3 +39,15 @@ def test_each_fact_takes_the_version_of_its_month(spark):
     assert [(r.listing_id, r.host_name, r.host_valid_from, r.accommodates, r.property_valid_from, r.lga_code) for r in found] == [
         (1, "Anna", day(5, 20), 2, day(5, 20), "10200"), (2, "Anna", day(5, 20), None, day(6, 1), "10200"),
         (1, "Annie", day(7, 9), 2, day(7, 9), "10200")]
+
+
+def test_facts_are_read_once_for_each_dimension_and_once_for_the_result(spark, tmp_path):
+    clean = silver.clean_listings(listings(spark, {}))
+    raw = raw_inputs(spark, [{}])
+    mapping = silver.build_suburb_lga_mapping(raw.suburb_lgas, raw.lga_codes)
+    versions = {"host": history.one_shot(history.host_rows(clean), history.HOST),
+                "property": history.one_shot(history.property_rows(clean), history.PROPERTY),
+                "suburb": history.one_shot(history.suburb_rows(clean, mapping), history.SUBURB)}
+    star.listing_facts(clean).write.parquet(str(tmp_path / "facts"))
+    plan = star.star_facts(spark.read.parquet(str(tmp_path / "facts")), versions)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == len(versions) + 1
